@@ -8,6 +8,7 @@ fixed-size reference tables and are broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,20 +114,37 @@ def kept_token_stream(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     return toks.join(stop_list(stop_words), "token", "left_anti")
 
 
+def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
+                 keep: list | None = None) -> DataFrame:
+    """(doc_id, tpos, lemma): the lemma of every kept token.
+
+    Distinct tokens are tagged and lemmatized once; the token-to-lemma table
+    is broadcast when a count proves it small, else joined by shuffle.  When
+    ``keep`` is a list, the token stream and the lemma table are persisted
+    (so the text is tokenized once) and appended to it for the caller to
+    release after use.
+    """
+    stream = kept_token_stream(docs, lex.stop_words)
+    if keep is not None:
+        stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
+        keep.append(stream)
+    if not lemmatize_terms:
+        return stream.select("doc_id", "tpos", F.col("token").alias("lemma"))
+    lemma_map = token_lemmas(stream.select("token").distinct(), lex).select("token", "lemma")
+    if keep is not None:
+        lemma_map = lemma_map.persist(StorageLevel.MEMORY_AND_DISK)
+        keep.append(lemma_map)
+    return stream.join(broadcast_if_small(lemma_map), "token").select("doc_id", "tpos", "lemma")
+
+
 def normalize_documents(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
-                        keep_columns: tuple[str, ...] = ("category",)) -> DataFrame:
+                        keep_columns: tuple[str, ...] = ("category",), keep: list | None = None) -> DataFrame:
     """(doc_id, *keep_columns, terms): each document's lemmas in text order with repeats.
 
     Documents without any kept token get an empty array.  With
     ``lemmatize_terms=False`` the terms are the kept tokens themselves.
     """
-    stream = kept_token_stream(docs, lex.stop_words)
-    if lemmatize_terms:
-        vocab = stream.select("token").distinct()
-        lemma_map = token_lemmas(vocab, lex).select("token", "lemma")
-        stream = stream.join(broadcast_if_small(lemma_map), "token").select("doc_id", "tpos", "lemma")
-    else:
-        stream = stream.select("doc_id", "tpos", F.col("token").alias("lemma"))
+    stream = lemma_stream(docs, lex, lemmatize_terms, keep)
     grouped = (stream.groupBy("doc_id")
                .agg(F.array_sort(F.collect_list(F.struct("tpos", "lemma"))).alias("seq"))
                .select("doc_id", F.col("seq.lemma").alias("terms")))

@@ -180,6 +180,7 @@ def term_cooccurrence(normalized: DataFrame, vocab: DataFrame, window: int = 5)
 
 def ppmi(cooc: DataFrame) -> DataFrame:
     """(term_a, term_b, count, ppmi) with ``max(0, ln(p_ab / (p_a p_b)))``."""
+    cooc = cooc.persist()
     total = cooc.agg(F.sum("count")).first()[0] or 0
     if total == 0:
         return cooc.select("term_a", "term_b", "count", F.lit(0.0).alias("ppmi"))

@@ -41,6 +41,11 @@ def _input_signature(data_dir: str, names: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def release(frames: list) -> None:
+    for df in frames:
+        df.unpersist()
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a finished copy is there; return the stored table."""
     spark = df.sparkSession
@@ -88,8 +93,11 @@ class Study:
     def normalized(self) -> DataFrame:
         """(doc_id, category, terms)."""
         if "normalized" not in self._cache:
-            norm = normalize_documents(self.corpus().select("doc_id", "category", "text"), self.lexicons())
+            keep: list = []
+            norm = normalize_documents(self.corpus().select("doc_id", "category", "text"), self.lexicons(),
+                                       keep=keep)
             self._cache["normalized"] = write_once(norm, f"{self.store}/normalized")
+            release(keep)
         return self._cache["normalized"]
 
     def n_docs(self) -> int:

@@ -277,10 +277,8 @@ def term_pairs_least_similar(spark: SparkSession, data_dir: str, n: int | None =
     return _term_pairs(spark, data_dir, n, True)
 
 
-def _resolved_term_pairs(spark, data_dir):
-    st = _study(spark, data_dir)
-    model = st.model(M, K)
-    req = st.table("term_pair_requests")
+def resolve_term_pairs(req: DataFrame, model) -> DataFrame:
+    """Requests with both sides matched to vocabulary terms (trimmed, lower-cased, exact)."""
     vocab = model.vocabulary.select("term", "term_id")
     va = F.broadcast(vocab.select(F.col("term").alias("ka"), F.col("term_id").alias("term_id_a")))
     vb = F.broadcast(vocab.select(F.col("term").alias("kb"), F.col("term_id").alias("term_id_b")))
@@ -293,12 +291,23 @@ def _resolved_term_pairs(spark, data_dir):
     return r.join(ta, "term_id_a", "left").join(tb, "term_id_b", "left")
 
 
-def term_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = _resolved_term_pairs(spark, data_dir)
+def score_term_pairs(req: DataFrame, model) -> DataFrame:
+    """(request_id, term_a, term_b, term_id_a, term_id_b, score) for a table of term-pair requests."""
+    r = resolve_term_pairs(req, model)
     return r.select("request_id", "term_a", "term_b", F.col("term_id_a").cast("int"),
                     F.col("term_id_b").cast("int"), cosine(F.col("va"), F.col("vb")).alias("score"))
 
 
+def _resolved_term_pairs(spark, data_dir):
+    st = _study(spark, data_dir)
+    return resolve_term_pairs(st.table("term_pair_requests"), st.model(M, K))
+
+
+def term_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _study(spark, data_dir)
+    return score_term_pairs(st.table("term_pair_requests"), st.model(M, K))
+
+
 def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _resolved_term_pairs(spark, data_dir)
     ok = F.col("va").isNotNull() & F.col("vb").isNotNull()
@@ -451,15 +460,19 @@ def request_terms(st: Study, requests: DataFrame, id_col: str = "request_id",
     return norm_ops.normalize_documents(docs, st.lexicons(), keep_columns=()).withColumnRenamed("doc_id", id_col)
 
 
-def keyword_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    st = _study(spark, data_dir)
-    model = st.model(M, K)
-    q = request_terms(st, st.table("search_requests"))
+def answer_search_requests(st: Study, requests: DataFrame, model, n: int) -> DataFrame:
+    """(request_id, rank, doc_id, title, score): each request folded into the model and ranked."""
+    q = request_terms(st, requests)
     hits = rank_documents(model, q, model.doc_vectors(), n, id_col="request_id")
     return hits.join(st.corpus().select("doc_id", "title"), "doc_id").select(
         "request_id", "rank", "doc_id", "title", "score")
 
 
+def keyword_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    st = _study(spark, data_dir)
+    return answer_search_requests(st, st.table("search_requests"), st.model(M, K), n)
+
+
 def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | None = None,
                          m: int = M, k: int = K) -> DataFrame:
     """Rank documents against one request by refitting a new model with the request as a document.
