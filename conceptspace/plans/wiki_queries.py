@@ -574,3 +574,13 @@ def study_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def xml_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports as wiki XML (one folder per category) and read them back into page-revision rows."""
+    from conceptspace.session import new_work_dir
+    from conceptspace.sources.wiki_xml import page_revision_rows, read_exports, write_exports
+    st = _study(spark, data_dir)
+    path = new_work_dir(spark, "xml-exports")
+    write_exports(st.table("wiki_pages"), st.table("wiki_revisions"), path)
+    return page_revision_rows(read_exports(spark, path))
