@@ -174,7 +174,7 @@ def doc_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> Dat
 
 # -- importance --------------------------------------------------------------------------
 
-def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int = 100) -> DataFrame:
+def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int | None = 100) -> DataFrame:
     model = _study(spark, data_dir).model(M, K)
     top = ranking.top_by_norm(model.term_vectors(c), n, "term_id")
     return top.join(model.vocabulary.select("term_id", "term"), "term_id").select(
