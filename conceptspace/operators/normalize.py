@@ -35,14 +35,19 @@ def tokenize(clauses: DataFrame) -> DataFrame:
                           F.posexplode(token_array(F.col("clause"))).alias("token_no", "token"))
 
 
-def stop_list(stop_words: DataFrame) -> DataFrame:
-    return F.broadcast(stop_words.select(F.col("word").alias("token")).where(F.col("token").isNotNull())
-                       .distinct())
+def join_side(df: DataFrame, small: bool) -> DataFrame:
+    """Broadcast a lexicon side only when its size was checked."""
+    return F.broadcast(df) if small else df
 
 
-def stopword_filter(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
+def stop_list(stop_words: DataFrame, small: bool = False) -> DataFrame:
+    words = stop_words.select(F.col("word").alias("token")).where(F.col("token").isNotNull()).distinct()
+    return join_side(words, small)
+
+
+def stopword_filter(tokens: DataFrame, stop_words: DataFrame, small: bool = False) -> DataFrame:
     """Drop tokens equal to a stop word; positions of kept tokens are unchanged."""
-    return tokens.join(stop_list(stop_words), "token", "left_anti").select(*tokens.columns)
+    return tokens.join(stop_list(stop_words, small), "token", "left_anti").select(*tokens.columns)
 
 
 def word_class(tag: F.Column) -> F.Column:
@@ -50,7 +55,7 @@ def word_class(tag: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(mapping, F.upper(tag)), F.lit(DEFAULT_CLASS))
 
 
-def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame) -> DataFrame:
+def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame, small: bool = False) -> DataFrame:
     """(token, tag, pos) for each distinct token, without context.
 
     The tag is the lexicon's most frequent one for the token, ties by the
@@ -59,7 +64,7 @@ def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame) -> DataFrame:
     best = (pos_lexicon.groupBy("token")
             .agg(F.min(F.struct((-F.col("freq")).alias("nf"), F.col("tag").alias("tag"))).alias("b"))
             .select("token", F.col("b.tag").alias("lex_tag")))
-    tagged = distinct_tokens.join(F.broadcast(best), "token", "left")
+    tagged = distinct_tokens.join(join_side(best, small), "token", "left")
     tag = F.coalesce(F.col("lex_tag"), F.lit(DEFAULT_TAG))
     return tagged.select("token", tag.alias("tag"), word_class(tag).alias("pos"))
 
@@ -73,11 +78,13 @@ def lemmatize(token_pos: DataFrame, lex: Lexicons) -> DataFrame:
     wins, ties by code point, and the token stands when none counts.
     """
     tp = token_pos.select("token", "pos").distinct()
-    exc = F.broadcast(lex.lemma_exceptions.select("token", "pos", "lemma").distinct())
-    rules = F.broadcast(lex.suffix_rules.select(
+    exc = join_side(lex.lemma_exceptions.select("token", "pos", "lemma").distinct(),
+                    lex.is_small("lemma_exceptions"))
+    rules = join_side(lex.suffix_rules.select(
         F.col("pos").alias("r_pos"), "suffix", F.coalesce(F.col("replacement"), F.lit("")).alias("replacement"))
-        .distinct())
-    dictionary = F.broadcast(lex.lemma_dictionary.select(F.col("lemma").alias("cand"), "pos").distinct())
+        .distinct(), lex.is_small("suffix_rules"))
+    dictionary = join_side(lex.lemma_dictionary.select(F.col("lemma").alias("cand"), "pos").distinct(),
+                           lex.is_small("lemma_dictionary"))
 
     own = tp.select("token", "pos", F.col("token").alias("cand"))
     from_exc = tp.join(exc, ["token", "pos"]).select("token", "pos", F.col("lemma").alias("cand"))
@@ -99,19 +106,19 @@ def lemmatize(token_pos: DataFrame, lex: Lexicons) -> DataFrame:
 
 def token_lemmas(distinct_tokens: DataFrame, lex: Lexicons) -> DataFrame:
     """(token, tag, pos, lemma) for each distinct kept token."""
-    tagged = pos_tag(distinct_tokens, lex.pos_lexicon)
+    tagged = pos_tag(distinct_tokens, lex.pos_lexicon, lex.is_small("pos_lexicon"))
     lemmas = lemmatize(tagged.select("token", "pos"), lex)
     return tagged.join(lemmas, ["token", "pos"]).select("token", "tag", "pos", "lemma")
 
 
-def kept_token_stream(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
+def kept_token_stream(docs: DataFrame, stop_words: DataFrame, small: bool = False) -> DataFrame:
     """(doc_id, pos, token): every non-stop-word token of the whole text, in order.
 
     Clause cuts never change tokens when the tail is kept, so tokens are taken
     from the whole text at once.
     """
     toks = docs.select("doc_id", F.posexplode(token_array(F.col("text"))).alias("tpos", "token"))
-    return toks.join(stop_list(stop_words), "token", "left_anti")
+    return toks.join(stop_list(stop_words, small), "token", "left_anti")
 
 
 def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
@@ -124,7 +131,7 @@ def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
     (so the text is tokenized once) and appended to it for the caller to
     release after use.
     """
-    stream = kept_token_stream(docs, lex.stop_words)
+    stream = kept_token_stream(docs, lex.stop_words, lex.is_small("stop_words"))
     if keep is not None:
         stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
         keep.append(stream)

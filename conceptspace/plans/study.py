@@ -81,7 +81,9 @@ class Study:
         return read_table(self.spark, self.data_dir, name)
 
     def lexicons(self) -> Lexicons:
-        return Lexicons.read(self.spark, self.data_dir)
+        if "lexicons" not in self._cache:
+            self._cache["lexicons"] = Lexicons.read(self.spark, self.data_dir)
+        return self._cache["lexicons"]
 
     def corpus(self) -> DataFrame:
         """(doc_id, page_id, category, title, rev_id, body, text)."""

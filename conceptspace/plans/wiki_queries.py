@@ -55,19 +55,20 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _study(spark, data_dir)
-    return norm_ops.stopword_filter(tokenize(spark, data_dir), st.table("stop_words"))
+    lex = _study(spark, data_dir).lexicons()
+    return norm_ops.stopword_filter(tokenize(spark, data_dir), lex.stop_words, lex.is_small("stop_words"))
 
 
 def _distinct_kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _study(spark, data_dir)
+    lex = st.lexicons()
     docs = st.corpus().select("doc_id", "text")
-    return norm_ops.kept_token_stream(docs, st.table("stop_words")).select("token").distinct()
+    return norm_ops.kept_token_stream(docs, lex.stop_words, lex.is_small("stop_words")).select("token").distinct()
 
 
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = _study(spark, data_dir)
-    return norm_ops.pos_tag(_distinct_kept_tokens(spark, data_dir), st.table("pos_lexicon"))
+    lex = _study(spark, data_dir).lexicons()
+    return norm_ops.pos_tag(_distinct_kept_tokens(spark, data_dir), lex.pos_lexicon, lex.is_small("pos_lexicon"))
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ class Lexicons:
         self.lemma_exceptions = lemma_exceptions
         self.suffix_rules = suffix_rules
         self.lemma_dictionary = lemma_dictionary
+        self._small: dict[str, bool] = {}
+
+    def is_small(self, name: str) -> bool:
+        """Whether a count (taken once per table) proves the table small enough to broadcast."""
+        from conceptspace.session import BROADCAST_ROW_LIMIT
+        if name not in self._small:
+            self._small[name] = getattr(self, name).count() <= BROADCAST_ROW_LIMIT
+        return self._small[name]
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Lexicons":
