@@ -77,12 +77,13 @@ class ConceptModel:
         k_eff = min(k, m_eff)
         weights = tfidf_weights(counts, vocab)
         rows = sparse_rows(weights).persist()
+        n_rows = rows.count()
         if k_eff == 0:
             fac = Factorization(np.zeros(0), np.zeros((m_eff, 0)), 0.0)
         elif method == "randomized":
-            fac = randomized_svd(rows, m_eff, k_eff)
+            fac = randomized_svd(rows, m_eff, k_eff, n_rows=n_rows)
         else:
-            fac = exact_svd(rows, m_eff, k_eff)
+            fac = exact_svd(rows, m_eff, k_eff, n_rows=n_rows)
         sigma, v = fac.sigma, fac.v
         r = sigma.size
         concepts = spark.createDataFrame(

@@ -28,8 +28,12 @@ from pyspark.sql import functions as F
 
 # Relative cut below which singular values are treated as zero.
 RELATIVE_CUTOFF = 1e-6
-ROWS_PER_CHUNK = 2048
+ROWS_PER_CHUNK = 8192
 FAN_IN = 8
+# Rows each task reduces to one R factor (or one partial product).  Fewer,
+# fuller tasks mean fewer m x m factors to merge; at scale there are still
+# as many tasks as the data needs.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -109,10 +113,20 @@ def _tree_reduce(level: DataFrame, n_groups: int, combine) -> DataFrame:
     return level
 
 
-def tsqr(rows: DataFrame, m: int) -> tuple[np.ndarray, float]:
-    """The R factor (<= m x m) of the matrix given by sparse rows, and its squared norm."""
+def _task_inputs(rows: DataFrame, n_rows: int | None) -> tuple[DataFrame, int]:
+    """Merge small partitions (no shuffle) so each task reduces about ROWS_PER_TASK rows."""
     parts = max(1, rows.rdd.getNumPartitions())
-    level = rows.select("term_ids", "weights").mapInPandas(_partition_r(m), FACTOR_SCHEMA)
+    if n_rows is not None:
+        want = max(1, -(-n_rows // ROWS_PER_TASK))
+        if want < parts:
+            return rows.coalesce(want), want
+    return rows, parts
+
+
+def tsqr(rows: DataFrame, m: int, n_rows: int | None = None) -> tuple[np.ndarray, float]:
+    """The R factor (<= m x m) of the matrix given by sparse rows, and its squared norm."""
+    rows, parts = _task_inputs(rows.select("term_ids", "weights"), n_rows)
+    level = rows.mapInPandas(_partition_r(m), FACTOR_SCHEMA)
     final = _tree_reduce(level, parts, _combine_r)
     pdf = final.toPandas()
     if pdf.empty:
@@ -130,11 +144,11 @@ def keep_concepts(sigma: np.ndarray, k: int) -> int:
     return min(k, keep)
 
 
-def exact_svd(rows: DataFrame, m: int, k: int) -> Factorization:
+def exact_svd(rows: DataFrame, m: int, k: int, n_rows: int | None = None) -> Factorization:
     """Top-k singular values and right singular vectors of the sparse-row matrix."""
     if k > m:
         raise ValueError(f"k={k} concepts exceed the m={m} columns of the matrix")
-    r, frob2 = tsqr(rows, m)
+    r, frob2 = tsqr(rows, m, n_rows)
     if r.shape[0] == 0:
         return Factorization(np.zeros(0), np.zeros((m, 0)), frob2)
     _, s, vt = np.linalg.svd(r, full_matrices=False)
@@ -169,9 +183,10 @@ def _sum_factors(pdf: pd.DataFrame) -> pd.DataFrame:
                          "vals": list(summed.to_numpy()), "frob2": np.full(len(summed), frob2)})
 
 
-def _distributed_gram_times(rows: DataFrame, m: int, q: np.ndarray) -> tuple[np.ndarray, float]:
-    parts = max(1, rows.rdd.getNumPartitions())
-    level = rows.select("term_ids", "weights").mapInPandas(_gram_times(m, q), FACTOR_SCHEMA)
+def _distributed_gram_times(rows: DataFrame, m: int, q: np.ndarray,
+                            n_rows: int | None = None) -> tuple[np.ndarray, float]:
+    rows, parts = _task_inputs(rows.select("term_ids", "weights"), n_rows)
+    level = rows.mapInPandas(_gram_times(m, q), FACTOR_SCHEMA)
     pdf = _tree_reduce(level, parts, _sum_factors).toPandas()
     if pdf.empty:
         return np.zeros((m, q.shape[1])), 0.0
@@ -182,7 +197,7 @@ def _distributed_gram_times(rows: DataFrame, m: int, q: np.ndarray) -> tuple[np.
 
 
 def randomized_svd(rows: DataFrame, m: int, k: int, oversample: int | None = None,
-                   power_iters: int = 4, seed: int = 7) -> Factorization:
+                   power_iters: int = 4, seed: int = 7, n_rows: int | None = None) -> Factorization:
     """Approximate top-k SVD by randomized subspace iteration on ``AᵀA``.
 
     Each iteration is one distributed pass computing ``Aᵀ(A Q)`` (m x l);
@@ -196,9 +211,9 @@ def randomized_svd(rows: DataFrame, m: int, k: int, oversample: int | None = Non
     q, _ = np.linalg.qr(rng.standard_normal((m, l)))
     frob2 = 0.0
     for _ in range(power_iters):
-        z, frob2 = _distributed_gram_times(rows, m, q)
+        z, frob2 = _distributed_gram_times(rows, m, q, n_rows)
         q, _ = np.linalg.qr(z)
-    z, frob2 = _distributed_gram_times(rows, m, q)
+    z, frob2 = _distributed_gram_times(rows, m, q, n_rows)
     small = q.T @ z
     small = (small + small.T) / 2.0
     evals, evecs = np.linalg.eigh(small)

@@ -81,6 +81,16 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrived in fewer partitions than that.
+
+    Large inputs already come in many file splits and are left alone; a few
+    large files (one split per file) would otherwise tokenize on a few cores.
+    """
+    want = default_parallelism(df.sparkSession)
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 _SHIPPED: set[int] = set()
 
 
