@@ -530,8 +530,9 @@ def word2vec_vectors(spark: SparkSession, data_dir: str, size: int = 100, min_co
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
     norm = _study(spark, data_dir).normalized().select("terms")
+    parts = max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="terms", outputCol="v",
-                   maxIter=1, numPartitions=1).fit(norm)
+                   maxIter=1, numPartitions=parts).fit(norm)
     return w2v.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
 
 
