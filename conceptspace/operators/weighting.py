@@ -68,17 +68,13 @@ def vocabulary_top_n_approx(normalized: DataFrame, counts: DataFrame, n_docs: in
     k = candidates_per_partition or 3 * m
 
     def local_top(batches):
-        acc: dict[str, int] = {}
+        counts = None
         for pdf in batches:
-            for terms in pdf["terms"]:
-                if terms is None:
-                    continue
-                for t in terms:
-                    acc[t] = acc.get(t, 0) + 1
-        if acc:
-            s = pd.Series(acc)
-            s = s.sort_values(ascending=False, kind="stable").head(k)
-            yield pd.DataFrame({"term": s.index.astype(str), "local": s.values.astype("int64")})
+            vc = pdf["terms"].explode().dropna().value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is not None and len(counts):
+            top = counts.sort_values(ascending=False, kind="stable").head(k)
+            yield pd.DataFrame({"term": top.index.astype(str), "local": top.to_numpy().astype("int64")})
 
     proposals = normalized.select("terms").mapInPandas(local_top, "term string, local bigint")
     cands = (proposals.groupBy("term").agg(F.sum("local").alias("est"))

@@ -27,17 +27,38 @@ from conceptspace.sources.tables import Lexicons, read_table, table_path
 _OPEN: dict[tuple, "Study"] = {}
 
 
-def _input_signature(data_dir: str, names: list[str]) -> str:
-    h = hashlib.sha1(os.path.abspath(data_dir).encode() if "://" not in data_dir else data_dir.encode())
+def _file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """(name, size, modification time) of every file under ``path``."""
+    lp = local_path(path)
+    out = []
+    if lp is not None:
+        if os.path.isfile(lp):
+            st = os.stat(lp)
+            return [f"{os.path.basename(lp)}:{st.st_size}:{int(st.st_mtime)}"]
+        for root, _, files in os.walk(lp):
+            for f in sorted(files):
+                st = os.stat(os.path.join(root, f))
+                out.append(f"{os.path.relpath(os.path.join(root, f), lp)}:{st.st_size}:{int(st.st_mtime)}")
+        return sorted(out)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        out.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(out)
+
+
+def _input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A key for the stored stages: the input folder and its files' sizes and stamps."""
+    h = hashlib.sha1((os.path.abspath(data_dir) if local_path(data_dir) is not None else data_dir).encode())
     for name in names:
-        lp = local_path(table_path(data_dir, name))
-        if lp is not None and os.path.exists(lp):
-            for root, _, files in os.walk(lp) if os.path.isdir(lp) else [(os.path.dirname(lp), [], [os.path.basename(lp)])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{name}/{f}:{st.st_size}:{int(st.st_mtime)}".encode())
-        else:
-            h.update(name.encode())
+        h.update(name.encode())
+        for stamp in _file_stamps(spark, table_path(data_dir, name)):
+            h.update(stamp.encode())
     return h.hexdigest()[:16]
 
 
@@ -66,7 +87,7 @@ class Study:
         ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
-        key = _input_signature(data_dir, self.INPUTS)
+        key = _input_signature(spark, data_dir, self.INPUTS)
         self.store = store or f"{checkpoint_root(spark)}/conceptspace/store/{key}"
         self._cache: dict = {}
 

@@ -20,7 +20,7 @@ from conceptspace.model import ConceptModel
 from conceptspace.operators.corpus import compose_text, distinct_pages
 from conceptspace.operators.normalize import normalize_documents
 from conceptspace.operators.search import fold_in
-from conceptspace.session import path_exists
+from conceptspace.session import checkpoint_root, path_exists
 from conceptspace.sources.tables import Lexicons
 
 CORPUS_COLUMNS = ["page_id", "category", "title", "rev_id", "body", "text"]
@@ -79,17 +79,18 @@ def start_doc_fold_in(revisions: DataFrame, pages: DataFrame, model: ConceptMode
     """
     latest = latest_per_document(revisions, pages)
     k = model.n_concepts
+    checkpoint_root(revisions.sparkSession)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # A reliable checkpoint fixes the per-batch ids, so recomputing a lost partition cannot renumber rows.
         docs = batch.select(F.monotonically_increasing_id().alias("doc_id"), "page_id", "category", "rev_ts",
-                            "rev_id", compose_text(F.col("body"), F.col("title")).alias("text")).persist()
+                            "rev_id", compose_text(F.col("body"), F.col("title")).alias("text")).checkpoint(eager=True)
         terms = normalize_documents(docs.select("doc_id", "text"), lex, keep_columns=())
         vecs = fold_in(model, terms.withColumnRenamed("doc_id", "qid")).withColumnRenamed("qid", "doc_id")
         zeros = F.array_repeat(F.lit(0.0), k).cast("array<double>")
         out = docs.join(vecs, "doc_id", "left").select(
             "page_id", "category", "rev_ts", "rev_id", F.coalesce(F.col("vector"), zeros).alias("vector"))
         _write_batch(out, table_path, batch_id)
-        docs.unpersist()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
