@@ -21,6 +21,12 @@ def cosine(a: Column, b: Column) -> Column:
         F.coalesce(score, F.lit(0.0)))
 
 
+def cosine_of_pair(a: Column, b: Column, same: Column) -> Column:
+    """Cosine of two vectors, exactly 1.0 when both sides are the same nonzero item."""
+    score = cosine(a, b)
+    return F.when(same & (score != 0), F.lit(1.0)).otherwise(score)
+
+
 def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                               lambda acc, x: acc + x))

@@ -188,8 +188,13 @@ def search(queries: DataFrame, targets: DataFrame, n: int, query_col: str = "qid
     """For every query row, the n target rows with the highest cosine.
 
     Returns (qid, rank, id, score).  Queries and targets are blocked
-    separately and every query block meets every target block once.
+    separately and every query block meets every target block once.  The
+    query vectors are checkpointed first, so sizing the blocks does not
+    compute them twice.
     """
+    from conceptspace.session import checkpoint_root
+    checkpoint_root(queries.sparkSession)
+    queries = queries.checkpoint(eager=True)
     nq = _block_count(queries.count(), block_rows)
     nt = _block_count(targets.count(), block_rows)
     q = queries.select(F.col(query_col).alias("id"), "vector", F.lit(0).alias("side"))
@@ -227,6 +232,8 @@ def all_pairs(vecs: DataFrame, id_col: str = "id", both_orders: bool = True, dia
         else:
             keep = ia != ib
         lo, hi, sc = np.minimum(ia, ib)[keep], np.maximum(ia, ib)[keep], s[keep]
+        # A nonzero vector's cosine with itself is exactly 1.0.
+        sc = np.where((lo == hi) & (sc != 0), 1.0, sc)
         frames = [_pair_frame(lo, hi, sc)]
         if both_orders:
             off = lo != hi

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conceptspace.functions.text import wiki_plain_text
-from conceptspace.functions.vectors import cosine, euclidean, manhattan, unit
+from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, unit
 from conceptspace.operators import corpus as corpus_ops
 from conceptspace.operators import normalize as norm_ops
 from conceptspace.operators import ranking, similarity
@@ -295,8 +295,9 @@ def resolve_term_pairs(req: DataFrame, model) -> DataFrame:
 def score_term_pairs(req: DataFrame, model) -> DataFrame:
     """(request_id, term_a, term_b, term_id_a, term_id_b, score) for a table of term-pair requests."""
     r = resolve_term_pairs(req, model)
+    same = F.col("term_id_a") == F.col("term_id_b")
     return r.select("request_id", "term_a", "term_b", F.col("term_id_a").cast("int"),
-                    F.col("term_id_b").cast("int"), cosine(F.col("va"), F.col("vb")).alias("score"))
+                    F.col("term_id_b").cast("int"), cosine_of_pair(F.col("va"), F.col("vb"), same).alias("score"))
 
 
 def _resolved_term_pairs(spark, data_dir):
@@ -312,8 +313,9 @@ def term_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _resolved_term_pairs(spark, data_dir)
     ok = F.col("va").isNotNull() & F.col("vb").isNotNull()
+    same = F.col("term_id_a") == F.col("term_id_b")
     return r.select("request_id", F.col("term_id_a").cast("int"), F.col("term_id_b").cast("int"),
-                    cosine(F.col("va"), F.col("vb")).alias("cosine"),
+                    cosine_of_pair(F.col("va"), F.col("vb"), same).alias("cosine"),
                     F.when(ok, euclidean(F.col("va"), F.col("vb"))).alias("euclidean"),
                     F.when(ok, manhattan(F.col("va"), F.col("vb"))).alias("manhattan"))
 
@@ -385,7 +387,9 @@ def doc_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     dv = _study(spark, data_dir).model(M, K).doc_vectors()
     r = (r.join(dv.select(F.col("doc_id").alias("doc_id_a"), F.col("vector").alias("va")), "doc_id_a", "left")
          .join(dv.select(F.col("doc_id").alias("doc_id_b"), F.col("vector").alias("vb")), "doc_id_b", "left"))
-    return r.select("request_id", "doc_id_a", "doc_id_b", cosine(F.col("va"), F.col("vb")).alias("score"))
+    same = F.col("doc_id_a") == F.col("doc_id_b")
+    return r.select("request_id", "doc_id_a", "doc_id_b",
+                    cosine_of_pair(F.col("va"), F.col("vb"), same).alias("score"))
 
 
 def doc_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
