@@ -29,10 +29,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 512
+DEFAULT_BLOCK_ROWS = None
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 4096
+CHUNK_ROWS = 1024
 RANK_DECIMALS = 9
 
 
+def choose_block_rows(n_rows: int) -> int:
+    """Rows per block: about 8·sqrt(N), kept within [512, 4096].
+
+    Each row is copied to N / block_rows tasks, so larger blocks cut the
+    shuffle; tasks score in chunks of CHUNK_ROWS rows, so memory stays
+    bounded (a chunk is at most 1024 x 4096 scores).
+    """
+    return int(min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, 8 * math.ceil(math.sqrt(max(1, n_rows))))))
+
+
 def rank_key(score: F.Column) -> F.Column:
     return F.round(score, RANK_DECIMALS)
 
@@ -50,7 +62,8 @@ def _unit_rows(vectors) -> np.ndarray:
     return mat / safe[:, None] * (norms > 0)[:, None]
 
 
-def _block_count(n_rows: int, block_rows: int) -> int:
+def _block_count(n_rows: int, block_rows: int | None) -> int:
+    block_rows = block_rows or choose_block_rows(n_rows)
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
 
@@ -58,7 +71,7 @@ def _assign_blocks(vecs: DataFrame, id_col: str, n_blocks: int, offset: F.Column
     return (F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)) + offset).cast("int")
 
 
-def _self_tasks(vecs: DataFrame, id_col: str, block_rows: int) -> tuple[DataFrame, int]:
+def _self_tasks(vecs: DataFrame, id_col: str, block_rows: int | None) -> tuple[DataFrame, int]:
     """Rows tagged with (ta, tb) for every unordered block pair that contains their block."""
     n = vecs.count()
     nb = _block_count(n, block_rows)
@@ -90,26 +103,58 @@ def _pair_frame(ids_a, ids_b, scores) -> pd.DataFrame:
 PAIR_SCHEMA = "id_a bigint, id_b bigint, score double"
 
 
-def _upper_pairs(pdf: pd.DataFrame, lower_ok: bool = False):
-    """All unordered pairs of one task, oriented id_a < id_b, as flat arrays."""
+def _pair_chunks(pdf: pd.DataFrame):
+    """Unordered pairs of one task, oriented id_a < id_b, in chunks of CHUNK_ROWS rows of the first block."""
     ta, tb, a, b = _split_task(pdf)
-    s = _scores(a, b)
-    ia = a["id"].to_numpy()[:, None].repeat(len(b), axis=1)
-    ib = b["id"].to_numpy()[None, :].repeat(len(a), axis=0)
-    if ta == tb:
-        mask = ia < ib
-    else:
-        mask = ia != ib
-    lo, hi = np.minimum(ia, ib)[mask], np.maximum(ia, ib)[mask]
-    return lo, hi, s[mask]
+    ub = _unit_rows(list(b["vector"]))
+    ids_b = b["id"].to_numpy()
+    vec_a = list(a["vector"])
+    ids_a_all = a["id"].to_numpy()
+    for start in range(0, len(a), CHUNK_ROWS):
+        ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+        ids_a = ids_a_all[start:start + CHUNK_ROWS]
+        if ua.size == 0 or ub.size == 0:
+            s = np.zeros((len(ids_a), len(ids_b)))
+        else:
+            s = np.clip(ua @ ub.T, -1.0, 1.0)
+        ia = np.broadcast_to(ids_a[:, None], s.shape)
+        ib = np.broadcast_to(ids_b[None, :], s.shape)
+        mask = ia < ib if ta == tb else ia != ib
+        yield np.minimum(ia, ib)[mask], np.maximum(ia, ib)[mask], s[mask]
 
 
-def _local_top(lo, hi, sc, n: int | None, ascending: bool) -> pd.DataFrame:
+def _upper_pairs(pdf: pd.DataFrame):
+    """All unordered pairs of one task, oriented id_a < id_b, as flat arrays."""
+    parts = list(_pair_chunks(pdf))
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _select_top(lo, hi, sc, n: int | None, ascending: bool):
+    """The n best pairs by (rounded score, id_a, id_b); ties at the cut are all considered."""
     key = _np_rank_key(sc)
-    order = np.lexsort((hi, lo, key if ascending else -key))
+    key = key if ascending else -key
+    if n is not None and key.size > n:
+        kth = np.partition(key, n - 1)[n - 1]
+        cand = np.nonzero(key <= kth)[0]
+        lo, hi, sc, key = lo[cand], hi[cand], sc[cand], key[cand]
+    order = np.lexsort((hi, lo, key))
     if n is not None:
         order = order[:n]
-    return _pair_frame(lo[order], hi[order], sc[order])
+    return lo[order], hi[order], sc[order]
+
+
+def _local_top(lo, hi, sc, n: int | None, ascending: bool) -> pd.DataFrame:
+    return _pair_frame(*_select_top(lo, hi, sc, n, ascending))
+
+
+def _chunked_top(pdf: pd.DataFrame, n: int | None, ascending: bool) -> pd.DataFrame:
+    best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    for lo, hi, sc in _pair_chunks(pdf):
+        merged = tuple(np.concatenate(x) for x in zip(best, (lo, hi, sc)))
+        best = _select_top(*merged, n, ascending)
+    return _pair_frame(*best)
 
 
 def top_pairs(vecs: DataFrame, n: int | None, ascending: bool = False, id_col: str = "id",
@@ -121,8 +166,7 @@ def top_pairs(vecs: DataFrame, n: int | None, ascending: bool = False, id_col: s
     tagged, _ = _self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, sc = _upper_pairs(pdf)
-        return _local_top(lo, hi, sc, n, ascending)
+        return _chunked_top(pdf, n, ascending)
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, PAIR_SCHEMA)
     key = rank_key(F.col("score"))
@@ -140,23 +184,46 @@ NEIGHBOR_SCHEMA = "id bigint, neighbor_id bigint, score double"
 
 
 def _row_top(ids, nids, s: np.ndarray, n: int, exclude_same: bool) -> pd.DataFrame:
-    out_id, out_n, out_s = [], [], []
-    key = _np_rank_key(s)
-    for i in range(s.shape[0]):
-        cand = np.arange(s.shape[1])
-        if exclude_same:
-            cand = cand[nids[cand] != ids[i]]
-        if cand.size == 0:
-            continue
-        order = cand[np.lexsort((nids[cand], -key[i, cand]))][:n]
-        out_id.append(np.full(order.size, ids[i], dtype=np.int64))
-        out_n.append(nids[order])
-        out_s.append(s[i, order])
-    if not out_id:
+    """Per row of ``s``, the n best columns by (rounded score desc, column id asc).
+
+    ``nids`` must be ascending, so a stable sort breaks score ties by id.
+    """
+    ids, nids = np.asarray(ids), np.asarray(nids)
+    if s.size == 0:
         return pd.DataFrame({"id": np.zeros(0, np.int64), "neighbor_id": np.zeros(0, np.int64),
                              "score": np.zeros(0)})
-    return pd.DataFrame({"id": np.concatenate(out_id), "neighbor_id": np.concatenate(out_n).astype(np.int64),
-                         "score": np.concatenate(out_s)})
+    key = -_np_rank_key(s)
+    if exclude_same:
+        key = np.where(ids[:, None] == nids[None, :], np.inf, key)
+    take = min(s.shape[1], n + (1 if exclude_same else 0))
+    order = np.argsort(key, axis=1, kind="stable")[:, :take]
+    rows = np.repeat(np.arange(s.shape[0]), take)
+    cols = order.ravel()
+    if exclude_same:
+        keep = ids[rows] != nids[cols]
+        rows, cols = rows[keep], cols[keep]
+    # at most n per row once the row itself is dropped
+    first = np.searchsorted(rows, rows)
+    keep = (np.arange(rows.size) - first) < n
+    rows, cols = rows[keep], cols[keep]
+    return pd.DataFrame({"id": ids[rows].astype(np.int64), "neighbor_id": nids[cols].astype(np.int64),
+                         "score": s[rows, cols]})
+
+
+def _chunked_row_top(a: pd.DataFrame, b: pd.DataFrame, n: int, exclude_same: bool) -> pd.DataFrame:
+    """Per row of ``a``, its n best rows of ``b``, scoring CHUNK_ROWS rows of ``a`` at a time."""
+    ub = _unit_rows(list(b["vector"]))
+    ids_b = b["id"].to_numpy()
+    vec_a, ids_a = list(a["vector"]), a["id"].to_numpy()
+    parts = []
+    for start in range(0, len(a), CHUNK_ROWS):
+        ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+        chunk_ids = ids_a[start:start + CHUNK_ROWS]
+        s = np.zeros((len(chunk_ids), len(ids_b))) if ua.size == 0 or ub.size == 0 else np.clip(ua @ ub.T, -1, 1)
+        parts.append(_row_top(chunk_ids, ids_b, s, n, exclude_same))
+    if not parts:
+        return _row_top(ids_a, ids_b, np.zeros((0, 0)), n, exclude_same)
+    return pd.concat(parts, ignore_index=True)
 
 
 def _rank_neighbors(local: DataFrame, n: int) -> DataFrame:
@@ -172,11 +239,9 @@ def neighbors(vecs: DataFrame, n: int, id_col: str = "id",
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ta, tb, a, b = _split_task(pdf)
-        s = _scores(a, b)
-        ida, idb = a["id"].to_numpy(), b["id"].to_numpy()
-        parts = [_row_top(ida, idb, s, n, True)]
+        parts = [_chunked_row_top(a, b, n, True)]
         if ta != tb:
-            parts.append(_row_top(idb, ida, s.T, n, True))
+            parts.append(_chunked_row_top(b, a, n, True))
         return pd.concat(parts, ignore_index=True)
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, NEIGHBOR_SCHEMA)
@@ -206,11 +271,7 @@ def search(queries: DataFrame, targets: DataFrame, n: int, query_col: str = "qid
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         a = pdf[pdf["side"] == 0].sort_values("id")
         b = pdf[pdf["side"] == 1].sort_values("id")
-        if a.empty or b.empty:
-            return pd.DataFrame({"id": np.zeros(0, np.int64), "neighbor_id": np.zeros(0, np.int64),
-                                 "score": np.zeros(0)})
-        s = _scores(a, b)
-        return _row_top(a["id"].to_numpy(), b["id"].to_numpy(), s, n, False)
+        return _chunked_row_top(a, b, n, False)
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, NEIGHBOR_SCHEMA)
     ranked = _rank_neighbors(local, n)
@@ -271,13 +332,18 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
         ta, tb = int(pdf["ta"].iloc[0]), int(pdf["tb"].iloc[0])
         a = pdf[pdf["blk"] == ta].sort_values("id")
         b = pdf[pdf["blk"] == tb].sort_values("id")
-        s = _scores(a, b)
-        ia = a["id"].to_numpy()[:, None].repeat(len(b), axis=1).ravel()
-        ib = b["id"].to_numpy()[None, :].repeat(len(a), axis=0).ravel()
-        sc = s.ravel()
-        key = _np_rank_key(sc)
-        order = np.lexsort((ib, ia, -key))[:n]
-        out = _pair_frame(ia[order], ib[order], sc[order])
+        ub, ids_b = _unit_rows(list(b["vector"])), b["id"].to_numpy()
+        vec_a, ids_a = list(a["vector"]), a["id"].to_numpy()
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        for start in range(0, len(a), CHUNK_ROWS):
+            ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+            chunk_ids = ids_a[start:start + CHUNK_ROWS]
+            sc = np.zeros((len(chunk_ids), len(ids_b))) if ua.size == 0 or ub.size == 0 else np.clip(ua @ ub.T, -1, 1)
+            ia = np.broadcast_to(chunk_ids[:, None], sc.shape).ravel()
+            ib = np.broadcast_to(ids_b[None, :], sc.shape).ravel()
+            merged = tuple(np.concatenate(x) for x in zip(best, (ia, ib, sc.ravel())))
+            best = _select_top(*merged, n, False)
+        out = _pair_frame(*best)
         out.insert(0, "group_b", b["grp"].iloc[0] if len(b) else None)
         out.insert(0, "group_a", a["grp"].iloc[0] if len(a) else None)
         return out
@@ -300,15 +366,18 @@ def _pair_histogram(vecs: DataFrame, id_col: str, lo: float, hi: float, bins: in
     width = (hi - lo) / bins
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        _, _, sc = _upper_pairs(pdf)
-        sc = sc[(sc >= lo) & (sc <= hi)]
-        if sc.size == 0:
-            return pd.DataFrame({"bucket": np.zeros(0, np.int64), "n": np.zeros(0, np.int64),
-                                 "lo": np.zeros(0), "hi": np.zeros(0)})
-        b = np.minimum(((sc - lo) / width).astype(np.int64), bins - 1) if width > 0 else np.zeros(sc.size, np.int64)
-        g = pd.DataFrame({"bucket": b, "s": sc}).groupby("bucket")["s"].agg(["count", "min", "max"])
-        return pd.DataFrame({"bucket": g.index.to_numpy(np.int64), "n": g["count"].to_numpy(np.int64),
-                             "lo": g["min"].to_numpy(), "hi": g["max"].to_numpy()})
+        counts = np.zeros(bins, np.int64)
+        mins, maxs = np.full(bins, np.inf), np.full(bins, -np.inf)
+        for _, _, sc in _pair_chunks(pdf):
+            sc = sc[(sc >= lo) & (sc <= hi)]
+            if sc.size == 0:
+                continue
+            b = np.minimum(((sc - lo) / width).astype(np.int64), bins - 1) if width > 0 else np.zeros(sc.size, np.int64)
+            counts += np.bincount(b, minlength=bins)
+            np.minimum.at(mins, b, sc)
+            np.maximum.at(maxs, b, sc)
+        used = np.nonzero(counts)[0]
+        return pd.DataFrame({"bucket": used.astype(np.int64), "n": counts[used], "lo": mins[used], "hi": maxs[used]})
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, HIST_SCHEMA)
     return local.groupBy("bucket").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
@@ -394,9 +463,10 @@ def pairs_in_range(vecs: DataFrame, lo: float, hi: float, id_col: str = "id",
     return tagged.groupBy("ta", "tb").applyInPandas(run, PAIR_SCHEMA)
 
 
-def _grouped_self_tasks(vecs: DataFrame, block_rows: int) -> DataFrame:
+def _grouped_self_tasks(vecs: DataFrame, block_rows: int | None) -> DataFrame:
     """Like the plain block tasks, but blocks never mix rows of different ``grp`` values."""
     from conceptspace.session import broadcast_if_small
+    block_rows = block_rows or MIN_BLOCK_ROWS
     sizes = vecs.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select("grp", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("nb"))
     j = vecs.join(broadcast_if_small(sizes), "grp")
@@ -436,7 +506,8 @@ def lsh_signatures(vecs: DataFrame, tables: int, bits: int, seed: int = 17) -> D
     return vecs.select("id", "vector").mapInPandas(run, "id bigint, vector array<double>, grp string")
 
 
-def _lsh_bits(n: int, block_rows: int) -> int:
+def _lsh_bits(n: int, block_rows: int | None) -> int:
+    block_rows = block_rows or MIN_BLOCK_ROWS
     return max(0, math.ceil(math.log2(max(1, n) / block_rows))) if n > block_rows else 0
 
 
@@ -446,8 +517,7 @@ def approx_top_pairs(vecs: DataFrame, n: int, tables: int = 6, block_rows: int =
     tagged = _grouped_self_tasks(lsh_signatures(vecs, tables, bits), block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, sc = _upper_pairs(pdf)
-        return _local_top(lo, hi, sc, n, False)
+        return _chunked_top(pdf, n, False)
 
     local = tagged.groupBy("grp", "ta", "tb").applyInPandas(run, PAIR_SCHEMA).dropDuplicates(["id_a", "id_b"])
     order = [rank_key(F.col("score")).desc(), F.col("id_a").asc(), F.col("id_b").asc()]
@@ -462,11 +532,9 @@ def approx_neighbors(vecs: DataFrame, n: int, tables: int = 6, block_rows: int =
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ta, tb, a, b = _split_task(pdf)
-        s = _scores(a, b)
-        ida, idb = a["id"].to_numpy(), b["id"].to_numpy()
-        parts = [_row_top(ida, idb, s, n, True)]
+        parts = [_chunked_row_top(a, b, n, True)]
         if ta != tb:
-            parts.append(_row_top(idb, ida, s.T, n, True))
+            parts.append(_chunked_row_top(b, a, n, True))
         return pd.concat(parts, ignore_index=True)
 
     local = tagged.groupBy("grp", "ta", "tb").applyInPandas(run, NEIGHBOR_SCHEMA).dropDuplicates(["id", "neighbor_id"])

@@ -179,3 +179,24 @@ def test_checked_pairs_handle_bad_rows(spark):
     assert got[(1, 5)] is None
     assert got[(5, 8)] == pytest.approx(1.0)
     assert got[(1, 7)] == 0.0
+
+
+def test_large_blocks_are_scored_in_chunks(spark):
+    rng = np.random.default_rng(21)
+    x = rng.standard_normal((3000, 5))
+    x[100] = 0
+    x[200] = x[201]
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in enumerate(x)],
+                               "id bigint, vector array<double>")
+    s = _cos_matrix(x)
+    iu = np.triu_indices(3000, 1)
+    order = np.lexsort((iu[1], iu[0], -np.round(s[iu], 9)))[:30]
+    got = sim.top_pairs(df, 30, block_rows=2048).orderBy("rank").collect()
+    assert [(r["id_a"], r["id_b"]) for r in got] == [(int(iu[0][k]), int(iu[1][k])) for k in order]
+    nb = sim.neighbors(df, 3, block_rows=2048).where("id < 40").collect()
+    got = {}
+    for r in nb:
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"]))
+    for i in range(40):
+        exp = sorted((j for j in range(3000) if j != i), key=lambda j: (-round(s[i, j], 9), j))[:3]
+        assert [j for _, j in sorted(got[i])] == exp
