@@ -7,7 +7,7 @@ once per data folder and reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.functions.text import wiki_plain_text
@@ -15,7 +15,7 @@ from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, ma
 from conceptspace.operators import corpus as corpus_ops
 from conceptspace.operators import normalize as norm_ops
 from conceptspace.operators import ranking, similarity
-from conceptspace.operators.factorize import exact_svd, fix_signs
+from conceptspace.operators.factorize import exact_svd
 from conceptspace.operators.numbering import dense_number
 from conceptspace.operators.search import rank_documents
 from conceptspace.operators.weighting import (hashing_tf as hashing_tf_op, ppmi as ppmi_op, ppmi_rows,
@@ -590,3 +590,24 @@ def xml_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "xml-exports")
     write_exports(st.table("wiki_pages"), st.table("wiki_revisions"), path)
     return page_revision_rows(read_exports(spark, path))
+
+
+def category_concepts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Per category, the n concepts its documents lean on most, with each concept's top term.
+
+    weight is the mean, over the category's documents, of the concept's
+    coordinate in the document's unit vector (zero vectors count as zeros).
+    It is one partial aggregation per (category, concept) and a per-category
+    group limit; no document pairs are formed.
+    """
+    from pyspark.sql import Window
+    st = _study(spark, data_dir)
+    model = st.model(M, K)
+    dv = st.titled_doc_vectors(model)
+    long = dv.select("category", F.posexplode(unit(F.col("vector"))).alias("concept", "x"))
+    means = long.groupBy("category", "concept").agg(F.avg("x").alias("weight"))
+    w = Window.partitionBy("category").orderBy(similarity.rank_key(F.col("weight")).desc(), F.col("concept").asc())
+    ranked = means.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    top_term = concept_top_terms(spark, data_dir, n=1).select("concept", F.col("term").alias("top_term"))
+    return ranked.join(F.broadcast(top_term), "concept", "left").select(
+        "category", "rank", F.col("concept").cast("int"), "weight", "top_term")

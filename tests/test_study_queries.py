@@ -142,3 +142,19 @@ def test_cross_category_pairs(spark, ref):
         for cb in names[i + 1:]:
             cand = sorted((-round(c[x, y], 9), x, y) for x in cats if cats[x] == ca for y in cats if cats[y] == cb)[:20]
             assert [(x, y) for _, x, y in sorted(got[(ca, cb)])] == [(x, y) for _, x, y in cand]
+
+
+def test_category_concepts(spark, ref):
+    dv = ref["dv"]
+    nrm = np.linalg.norm(dv, axis=1)
+    un = dv / np.where(nrm > 0, nrm, 1)[:, None]
+    cats = {d: r["category"] for d, r in ref["corpus"].items()}
+    got = {}
+    for r in wq.category_concepts(spark, ref["dir"]).collect():
+        got.setdefault(r["category"], []).append((r["rank"], r["concept"], r["weight"]))
+    for cat in set(cats.values()):
+        rows = [d for d in cats if cats[d] == cat]
+        mean = un[rows].mean(axis=0)
+        exp = sorted(range(len(mean)), key=lambda c: (-round(mean[c], 9), c))[:5]
+        assert [c for _, c, _ in sorted(got[cat])] == exp
+        assert [w for *_, w in sorted(got[cat])] == pytest.approx([mean[c] for c in exp], abs=1e-9)
