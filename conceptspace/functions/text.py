@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 # A token is a maximal run of Unicode letters, Unicode numbers (any N
 # category) and the underscore; everything else separates tokens.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
+NON_TOKEN_PATTERN = r"[^\p{L}\p{N}_]+"
 # Clause delimiters: every occurrence of one of these characters cuts.
 CLAUSE_DELIMITERS = r"[.,!?]"
 # Unicode white space (the White_Space property, not only ASCII blanks).
@@ -53,8 +54,10 @@ def token_array(text: Column) -> Column:
     Runs are found first and then lower-cased by full Unicode rules, so a
     letter whose lower case form gains a combining mark stays in its token.
     """
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    return F.transform(runs, lambda t: F.lower(t))
+    # Splitting on runs of non-token characters yields exactly the token runs
+    # (plus empty pieces at the ends, dropped), and is cheaper than extracting them.
+    pieces = F.split(F.coalesce(text, F.lit("")), NON_TOKEN_PATTERN)
+    return F.transform(F.filter(pieces, lambda t: t != ""), lambda t: F.lower(t))
 
 
 def has_clause_delimiter(text: Column) -> Column:

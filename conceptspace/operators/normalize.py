@@ -132,12 +132,19 @@ def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
     release after use.
     """
     stream = kept_token_stream(docs, lex.stop_words, lex.is_small("stop_words"))
+    distinct_tokens = stream.select("token").distinct()
     if keep is not None:
+        # Fill the caches before the lemma plan's branches run concurrently,
+        # so the text is tokenized once rather than once per branch.
         stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
         keep.append(stream)
+        stream.count()
+        distinct_tokens = stream.select("token").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        keep.append(distinct_tokens)
+        distinct_tokens.count()
     if not lemmatize_terms:
         return stream.select("doc_id", "tpos", F.col("token").alias("lemma"))
-    lemma_map = token_lemmas(stream.select("token").distinct(), lex).select("token", "lemma")
+    lemma_map = token_lemmas(distinct_tokens, lex).select("token", "lemma")
     if keep is not None:
         lemma_map = lemma_map.persist(StorageLevel.MEMORY_AND_DISK)
         keep.append(lemma_map)
