@@ -33,6 +33,12 @@ class ConceptModel:
     doc_factors: DataFrame     # doc_id, vector (unit left singular vectors)
     sigma: np.ndarray          # (k,) descending
     v: np.ndarray              # (m, k), row i is term_id i
+    cached: tuple = ()         # fit intermediates held in memory until release()
+
+    def release(self) -> None:
+        """Unpersist the fit's cached intermediates (call after the model is saved)."""
+        for df in self.cached:
+            df.unpersist()
 
     @property
     def n_concepts(self) -> int:
@@ -96,7 +102,7 @@ class ConceptModel:
         zeros = F.array_repeat(F.lit(0.0), r).cast("array<double>")
         doc_factors = (doc_ids.select("doc_id").join(u, "doc_id", "left")
                        .select("doc_id", F.coalesce(F.col("vector"), zeros).alias("vector")))
-        return cls(vocab, concepts, term_factors, doc_factors, sigma, v)
+        return cls(vocab, concepts, term_factors, doc_factors, sigma, v, (vocab, rows))
 
     # -- persistence ---------------------------------------------------------------------
     def save(self, path: str) -> "ConceptModel":

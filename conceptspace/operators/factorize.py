@@ -175,6 +175,7 @@ def _gram_times(m: int, q: np.ndarray):
 
 
 def _sum_factors(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["src", "row"])  # fixed summation order, so retries give the same bits
     grp = int(pdf["grp"].iloc[0])
     frob2 = float(pdf.groupby("src")["frob2"].first().sum())
     summed = pdf.groupby("row")["vals"].apply(lambda s: np.sum(np.vstack(s.to_numpy()), axis=0))

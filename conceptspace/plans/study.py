@@ -146,6 +146,7 @@ class Study:
                     model = fitted.save(path)
                 except FileExistsError:
                     model = ConceptModel.load(self.spark, path)
+                fitted.release()
             self._cache[key] = model
         return self._cache[key]
 
