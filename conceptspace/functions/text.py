@@ -117,10 +117,10 @@ def html_visible_text(raw: Column) -> Column:
     since scripts may contain tag-like text; then comments, then every
     remaining tag; entities are decoded once and white space collapsed.
     """
-    t = F.regexp_replace(raw, r"(?is)<script\b[^>]*>.*?</script\s*>", " ")
-    t = F.regexp_replace(t, r"(?is)<style\b[^>]*>.*?</style\s*>", " ")
-    t = F.regexp_replace(t, r"(?s)<!--.*?-->", " ")
-    t = F.regexp_replace(t, r"(?s)<[^>]*>", " ")
+    t = F.regexp_replace(raw, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
+    t = F.regexp_replace(t, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
+    t = F.regexp_replace(t, r"(?s)<!--.*?-->", "")
+    t = F.regexp_replace(t, r"(?s)<[^>]*>", "")
     t = decode_entities_once(t)
     return collapse_white_space(t)
 

@@ -115,9 +115,10 @@ def test_wiki_markup(spark):
 def test_html_text(spark):
     html = ("<html><head><style>p {}</style><SCRIPT>var s='</p>';</script></head>"
             "<body><!-- c --><p>Caf&eacute;&nbsp;au   lait</p>\n<div>x &amp;amp; y</div></body></html>")
-    df = spark.createDataFrame([(1, html), (2, None), (3, "<p></p>")], "page_id bigint, html string")
+    df = spark.createDataFrame([(1, html), (2, None), (3, "<p></p>"), (4, "<p>a</p><p>b</p> &lt;i&gt;")],
+                               "page_id bigint, html string")
     got = {r["page_id"]: r["t"] for r in df.select("page_id", html_visible_text(F.col("html")).alias("t")).collect()}
-    assert got == {1: "Café au lait x &amp; y", 2: None, 3: ""}
+    assert got == {1: "Café au lait x &amp; y", 2: None, 3: "", 4: "ab <i>"}
 
 
 def test_hashing_matches_spark_ml(spark):
