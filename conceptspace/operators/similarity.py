@@ -356,31 +356,43 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
     return ranked.select("group_a", "group_b", "rank", "id_a", "id_b", "score")
 
 
-HIST_SCHEMA = "bucket bigint, n bigint, lo double, hi double"
+HIST_SCHEMA = "window int, bucket bigint, n bigint, lo double, hi double"
 
 
-def _pair_histogram(vecs: DataFrame, id_col: str, lo: float, hi: float, bins: int,
-                    block_rows: int) -> DataFrame:
-    """Counts, min and max of pair scores (id_a < id_b) in ``bins`` buckets of [lo, hi]."""
+def _pair_histograms(vecs: DataFrame, id_col: str, windows: list[tuple[float, float]], bins: int,
+                     block_rows: int | None) -> dict[int, list]:
+    """Per score window [lo, hi]: counts, min and max of pair scores (id_a < id_b) in ``bins`` buckets.
+
+    All windows are filled in one pass over the pairs; only the histograms
+    (at most ``bins`` rows per window) reach the driver.
+    """
     tagged, _ = _self_tasks(vecs, id_col, block_rows)
-    width = (hi - lo) / bins
+    spec = [(float(lo), float(hi), (hi - lo) / bins) for lo, hi in windows]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(bins, np.int64)
-        mins, maxs = np.full(bins, np.inf), np.full(bins, -np.inf)
+        counts = np.zeros((len(spec), bins), np.int64)
+        mins, maxs = np.full((len(spec), bins), np.inf), np.full((len(spec), bins), -np.inf)
         for _, _, sc in _pair_chunks(pdf):
-            sc = sc[(sc >= lo) & (sc <= hi)]
-            if sc.size == 0:
-                continue
-            b = np.minimum(((sc - lo) / width).astype(np.int64), bins - 1) if width > 0 else np.zeros(sc.size, np.int64)
-            counts += np.bincount(b, minlength=bins)
-            np.minimum.at(mins, b, sc)
-            np.maximum.at(maxs, b, sc)
-        used = np.nonzero(counts)[0]
-        return pd.DataFrame({"bucket": used.astype(np.int64), "n": counts[used], "lo": mins[used], "hi": maxs[used]})
+            for w, (lo, hi, width) in enumerate(spec):
+                x = sc[(sc >= lo) & (sc <= hi)]
+                if x.size == 0:
+                    continue
+                b = np.minimum(((x - lo) / width).astype(np.int64), bins - 1) if width > 0 else np.zeros(x.size, np.int64)
+                counts[w] += np.bincount(b, minlength=bins)
+                np.minimum.at(mins[w], b, x)
+                np.maximum.at(maxs[w], b, x)
+        ws, bs = np.nonzero(counts)
+        return pd.DataFrame({"window": ws.astype(np.int32), "bucket": bs.astype(np.int64), "n": counts[ws, bs],
+                             "lo": mins[ws, bs], "hi": maxs[ws, bs]})
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, HIST_SCHEMA)
-    return local.groupBy("bucket").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    rows = (local.groupBy("window", "bucket")
+            .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            .orderBy("window", "bucket").collect())
+    out: dict[int, list] = {w: [] for w in range(len(spec))}
+    for r in rows:
+        out[r["window"]].append(r)
+    return out
 
 
 def pair_count(vecs: DataFrame) -> int:
@@ -411,8 +423,10 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
         if not pending:
             break
         nxt = []
-        for (lo, hi) in sorted({(lo, hi) for _, _, lo, hi in pending}):
-            hist = _pair_histogram(vecs, id_col, lo, hi, bins, block_rows).orderBy("bucket").collect()
+        windows = sorted({(lo, hi) for _, _, lo, hi in pending})
+        hists = _pair_histograms(vecs, id_col, windows, bins, block_rows)
+        for w, (lo, hi) in enumerate(windows):
+            hist = hists[w]
             cum = 0
             rows = []
             for r in hist:
