@@ -43,18 +43,22 @@ def export_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: documents, null and empty bodies, token counts and text character checks."""
     return corpus_ops.corpus_text_profile(_study(spark, data_dir).corpus())
 
 
 def clause_split(spark: SparkSession, data_dir: str, keep_tail: bool = True) -> DataFrame:
+    """Trimmed clauses of every corpus text, cut at '.', ',', '!' and '?'."""
     return norm_ops.clause_split(_study(spark, data_dir).corpus().select("doc_id", "text"), keep_tail)
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case word tokens of every clause."""
     return norm_ops.tokenize(clause_split(spark, data_dir, True))
 
 
 def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens without stop words, positions unchanged."""
     lex = _study(spark, data_dir).lexicons()
     return norm_ops.stopword_filter(tokenize(spark, data_dir), lex.stop_words, lex.is_small("stop_words"))
 
@@ -67,20 +71,24 @@ def _distinct_kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag and word class of every distinct kept token, from the part-of-speech lexicon."""
     lex = _study(spark, data_dir).lexicons()
     return norm_ops.pos_tag(_distinct_kept_tokens(spark, data_dir), lex.pos_lexicon, lex.is_small("pos_lexicon"))
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base form of every distinct (token, word class) from the lemma lexicons."""
     st = _study(spark, data_dir)
     return norm_ops.lemmatize(pos_tag(spark, data_dir).select("token", "pos"), st.lexicons())
 
 
 def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lemmas in text order, stop words removed."""
     return _study(spark, data_dir).normalized()
 
 
 def wiki_markup_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision texts with wiki and HTML markup removed."""
     revs = _study(spark, data_dir).table("wiki_revisions").select("rev_id", "text").dropDuplicates(["rev_id"])
     return revs.select("rev_id", wiki_plain_text(F.col("text")).alias("clean_text"))
 
@@ -100,36 +108,43 @@ def distinct_terms_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 # -- weighting ---------------------------------------------------------------------------
 
 def vocabulary_top_n(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+    """The m most frequent terms with counts, document frequencies and IDF."""
     st = _study(spark, data_dir)
     return vocab_op(st.counts(), st.n_docs(), m)
 
 
 def vocabulary_pruned(spark: SparkSession, data_dir: str, m: int = M, min_df: int = 2,
                       max_df: float = 0.9) -> DataFrame:
+    """Vocabulary after dropping terms found in too few or too many documents."""
     st = _study(spark, data_dir)
     return vocab_op(st.counts(), st.n_docs(), m, min_df=min_df, max_df=max_df)
 
 
 def vocabulary_top_n_approx(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+    """Approximate vocabulary from per-partition heavy hitters, with exact counts."""
     st = _study(spark, data_dir)
     return vocab_approx_op(st.normalized(), st.counts(), st.n_docs(), m)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+    """Raw count and TF-IDF weight of each vocabulary term in each document."""
     st = _study(spark, data_dir)
     return tfidf_op(st.counts(), st.model(m, K).vocabulary)
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, buckets: int = 262144) -> DataFrame:
+    """Term counts per document in MurmurHash3 buckets, without a vocabulary."""
     return hashing_tf_op(_study(spark, data_dir).counts(), buckets)
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
+    """Counts of vocabulary term pairs within a few positions of each other."""
     st = _study(spark, data_dir)
     return cooc_op(st.normalized(), st.model(M, K).vocabulary, window)
 
 
 def ppmi(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
+    """Positive pointwise mutual information of co-occurring vocabulary term pairs."""
     return ppmi_op(term_cooccurrence(spark, data_dir, window))
 
 
@@ -149,26 +164,32 @@ def ppmi_svd_term_vectors(spark: SparkSession, data_dir: str, k: int = K, window
 # -- model -------------------------------------------------------------------------------
 
 def fit_concept_model(spark: SparkSession, data_dir: str, m: int = M, k: int = K) -> DataFrame:
+    """Fit (or reuse) the saved concept model; returns its concepts with strengths and energy."""
     return _study(spark, data_dir).model(m, k).concepts
 
 
 def fit_concept_model_randomized(spark: SparkSession, data_dir: str, m: int = M, k: int = K) -> DataFrame:
+    """Fit the concept model with randomized subspace iteration; returns its concepts."""
     return _study(spark, data_dir).model(m, k, method="randomized").concepts
 
 
 def svd_term_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The term factor matrix V of the saved model, one sign fixed per concept."""
     return _study(spark, data_dir).model(M, K).term_factors
 
 
 def svd_doc_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document factor matrix U of the saved model."""
     return _study(spark, data_dir).model(M, K).doc_factors
 
 
 def term_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> DataFrame:
+    """Term vectors in concept space (V·S)."""
     return _study(spark, data_dir).model(M, K).term_vectors(c)
 
 
 def doc_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> DataFrame:
+    """Document vectors in concept space (U·S), with titles."""
     st = _study(spark, data_dir)
     return st.titled_doc_vectors(st.model(M, K), c).select("doc_id", "title", "vector")
 
@@ -176,6 +197,7 @@ def doc_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> Dat
 # -- importance --------------------------------------------------------------------------
 
 def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int | None = 100) -> DataFrame:
+    """Terms with the longest concept-space vectors over the first c concepts."""
     model = _study(spark, data_dir).model(M, K)
     top = ranking.top_by_norm(model.term_vectors(c), n, "term_id")
     return top.join(model.vocabulary.select("term_id", "term"), "term_id").select(
@@ -183,6 +205,7 @@ def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int | None =
 
 
 def top_docs(spark: SparkSession, data_dir: str, n: int = 50, c: int = 100) -> DataFrame:
+    """Documents with the longest concept-space vectors over the first c concepts."""
     st = _study(spark, data_dir)
     top = ranking.top_by_norm(st.model(M, K).doc_vectors(c), n, "doc_id")
     return top.join(st.corpus().select("doc_id", "title", "category"), "doc_id").select(
@@ -190,6 +213,7 @@ def top_docs(spark: SparkSession, data_dir: str, n: int = 50, c: int = 100) -> D
 
 
 def concept_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each concept, the terms with the largest signed loading."""
     model = _study(spark, data_dir).model(M, K)
     top = ranking.concept_top(model.term_factors.select("term_id", "vector"), n, "term_id")
     return top.join(F.broadcast(model.vocabulary.select("term_id", "term")), "term_id").select(
@@ -197,6 +221,7 @@ def concept_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 def concept_top_docs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each concept, the documents with the largest signed loading, with titles."""
     st = _study(spark, data_dir)
     top = ranking.concept_top(st.model(M, K).doc_factors, n, "doc_id")
     return top.join(st.corpus().select("doc_id", "title", "category"), "doc_id").select(
@@ -205,6 +230,7 @@ def concept_top_docs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 
 def max_loading_importance(spark: SparkSession, data_dir: str, c: int = 100, n_terms: int = 200,
                            n_docs: int = 50) -> DataFrame:
+    """Terms and documents ranked by their largest concept-space coordinate."""
     st = _study(spark, data_dir)
     model = st.model(M, K)
     terms = ranking.top_by_max(model.term_vectors(c), n_terms, "term_id").join(
@@ -217,6 +243,7 @@ def max_loading_importance(spark: SparkSession, data_dir: str, c: int = 100, n_t
 
 
 def docs_for_term(spark: SparkSession, data_dir: str, term_id: int = 60, n: int = 100) -> DataFrame:
+    """Documents most tied to one term through the concept space (reconstructed weight / sigma_0)."""
     st = _study(spark, data_dir)
     model = st.model(M, K)
     if not 0 <= term_id < model.v.shape[0]:
@@ -233,6 +260,7 @@ DEFAULT_DOC = (3271905, "air_and_weather")
 
 def terms_for_doc(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_DOC[0],
                   category: str = DEFAULT_DOC[1], n: int = 20) -> DataFrame:
+    """Terms most tied to one document through the concept space."""
     st = _study(spark, data_dir)
     model = st.model(M, K)
     doc = st.find_doc(page_id, category)
@@ -252,6 +280,7 @@ def _term_names(model, side: str) -> DataFrame:
 
 
 def term_similarity_matrix(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """Cosines between every two of the first n vocabulary terms, both orders and the diagonal."""
     model = _study(spark, data_dir).model(M, K)
     vecs = model.term_vectors().where(F.col("term_id") < n).select(F.col("term_id").alias("id"), "vector")
     pairs = similarity.all_pairs(vecs)
@@ -271,10 +300,12 @@ def _term_pairs(spark, data_dir, n, ascending):
 
 
 def term_pairs_most_similar(spark: SparkSession, data_dir: str, n: int | None = 200) -> DataFrame:
+    """The most similar vocabulary term pairs."""
     return _term_pairs(spark, data_dir, n, False)
 
 
 def term_pairs_least_similar(spark: SparkSession, data_dir: str, n: int | None = 200) -> DataFrame:
+    """The least similar vocabulary term pairs, most negative first."""
     return _term_pairs(spark, data_dir, n, True)
 
 
@@ -306,11 +337,13 @@ def _resolved_term_pairs(spark, data_dir):
 
 
 def term_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept-space cosine of the two terms of each pair request."""
     st = _study(spark, data_dir)
     return score_term_pairs(st.table("term_pair_requests"), st.model(M, K))
 
 
 def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine, Euclidean and Manhattan distance of the two terms of each pair request."""
     r = _resolved_term_pairs(spark, data_dir)
     ok = F.col("va").isNotNull() & F.col("vb").isNotNull()
     same = F.col("term_id_a") == F.col("term_id_b")
@@ -321,6 +354,7 @@ def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every vocabulary term's most similar other terms."""
     model = _study(spark, data_dir).model(M, K)
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector")
     nb = similarity.neighbors(vecs, n)
@@ -331,6 +365,7 @@ def term_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 def similarity_percentile_band(spark: SparkSession, data_dir: str, p_lo: float = 0.49,
                                p_hi: float = 0.51) -> DataFrame:
+    """Term pairs whose cosine lies between two percentiles of all pair cosines."""
     model = _study(spark, data_dir).model(M, K)
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector").persist()
     (_, lo), (_, hi) = similarity.pair_quantiles(vecs, [p_lo, p_hi], exact=True)
@@ -351,6 +386,7 @@ def _titles(st: Study, side: str) -> DataFrame:
 
 
 def doc_similarity_matrix(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Cosines between every two of the first n documents, both orders and the diagonal."""
     pairs = similarity.all_pairs(_doc_vecs(spark, data_dir).where(F.col("id") < n))
     return pairs.select(F.col("id_a").alias("doc_id_a"), F.col("id_b").alias("doc_id_b"), "score")
 
@@ -364,10 +400,12 @@ def _doc_pairs(spark, data_dir, n, ascending):
 
 
 def doc_pairs_most_similar(spark: SparkSession, data_dir: str, n: int | None = 100) -> DataFrame:
+    """The most similar document pairs of the whole corpus."""
     return _doc_pairs(spark, data_dir, n, False)
 
 
 def doc_pairs_least_similar(spark: SparkSession, data_dir: str, n: int | None = 100) -> DataFrame:
+    """The least similar document pairs of the corpus, most negative first."""
     return _doc_pairs(spark, data_dir, n, True)
 
 
@@ -383,6 +421,7 @@ def _resolved_doc_pairs(spark, data_dir):
 
 
 def doc_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept-space cosine of the two documents of each pair request."""
     r = _resolved_doc_pairs(spark, data_dir)
     dv = _study(spark, data_dir).model(M, K).doc_vectors()
     r = (r.join(dv.select(F.col("doc_id").alias("doc_id_a"), F.col("vector").alias("va")), "doc_id_a", "left")
@@ -393,6 +432,7 @@ def doc_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard overlap of the lemma sets of the two documents of each pair request."""
     r = _resolved_doc_pairs(spark, data_dir)
     sets = _study(spark, data_dir).normalized().select("doc_id", F.array_distinct("terms").alias("s"))
     r = (r.join(sets.select(F.col("doc_id").alias("doc_id_a"), F.col("s").alias("sa")), "doc_id_a", "left")
@@ -406,6 +446,7 @@ def doc_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_neighbors(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_DOC[0],
                   category: str = DEFAULT_DOC[1]) -> DataFrame:
+    """All other documents ranked by cosine to one chosen document."""
     st = _study(spark, data_dir)
     doc = st.find_doc(page_id, category)
     dv = st.model(M, K).doc_vectors()
@@ -418,6 +459,7 @@ def doc_neighbors(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_DOC
 
 
 def doc_knn_graph(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every document's most similar other documents (exact)."""
     nb = similarity.neighbors(_doc_vecs(spark, data_dir), n)
     return nb.select(F.col("id").alias("doc_id"), "rank", "neighbor_id", "score")
 
@@ -448,6 +490,7 @@ def category_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_category_doc_pairs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """For every two categories, the most similar document pairs spanning them."""
     st = _study(spark, data_dir)
     dv = st.titled_doc_vectors(st.model(M, K)).select(F.col("doc_id").alias("id"), "vector",
                                                       F.col("category").alias("grp"))
@@ -474,6 +517,7 @@ def answer_search_requests(st: Study, requests: DataFrame, model, n: int) -> Dat
 
 
 def keyword_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The best documents for every keyword request, folded into the saved model."""
     st = _study(spark, data_dir)
     return answer_search_requests(st, st.table("search_requests"), st.model(M, K), n)
 
@@ -512,16 +556,19 @@ def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | N
 
 
 def doc_pairs_most_similar_approx(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Most similar document pairs from LSH buckets, with exact scores (approximate)."""
     top = similarity.approx_top_pairs(_doc_vecs(spark, data_dir), n)
     return top.select("rank", F.col("id_a").alias("doc_id_a"), F.col("id_b").alias("doc_id_b"), "score")
 
 
 def doc_knn_graph_approx(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every document's most similar other documents, from LSH buckets (approximate)."""
     nb = similarity.approx_neighbors(_doc_vecs(spark, data_dir), n)
     return nb.select(F.col("id").alias("doc_id"), "rank", "neighbor_id", "score")
 
 
 def doc_score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of all document-pair cosines."""
     vecs = _doc_vecs(spark, data_dir).persist()
     ps = [round(i / 100, 2) for i in range(1, 100)]
     qs = similarity.pair_quantiles(vecs, ps, exact=False)
