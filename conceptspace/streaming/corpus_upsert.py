@@ -12,6 +12,8 @@ document over all batch folders (merge on read).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +22,7 @@ from conceptspace.model import ConceptModel
 from conceptspace.operators.corpus import compose_text, distinct_pages
 from conceptspace.operators.normalize import normalize_documents
 from conceptspace.operators.search import fold_in
-from conceptspace.session import checkpoint_root, path_exists
+from conceptspace.session import checkpoint_root, list_dirs, path_exists, rename_path
 from conceptspace.sources.tables import Lexicons
 
 CORPUS_COLUMNS = ["page_id", "category", "title", "rev_id", "body", "text"]
@@ -54,21 +56,65 @@ def start_corpus_upsert(revisions: DataFrame, pages: DataFrame, table_path: str,
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Merge on read: the newest row per (page_id, category) over all batch folders."""
+def _snapshots(table_path: str) -> str:
+    return table_path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    ids = [int(d.split("=", 1)[1]) for d in list_dirs(spark, _snapshots(table_path)) if d.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def _changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Change rows to merge: the latest snapshot plus every batch after it."""
     if not path_exists(spark, table_path):
         raise FileNotFoundError(table_path)
-    changes = spark.read.parquet(table_path)
-    best = changes.groupBy("page_id", "category").agg(F.max(F.struct("rev_ts", "rev_id", *[
-        c for c in columns if c not in ("page_id", "category", "rev_id")])).alias("r"))
-    return best.select("page_id", "category", *[F.col(f"r.{c}").alias(c) for c in columns
-                                                 if c not in ("page_id", "category")])
+    batches = spark.read.parquet(table_path)
+    upto = _latest_snapshot(spark, table_path)
+    if upto is None:
+        return batches.drop("batch")
+    snap = spark.read.parquet(f"{_snapshots(table_path)}/upto={upto}")
+    return batches.where(F.col("batch") > upto).drop("batch").unionByName(snap)
+
+
+def _merge(changes: DataFrame, columns: list[str]) -> DataFrame:
+    rest = [c for c in columns if c not in ("page_id", "category", "rev_id")]
+    best = changes.groupBy("page_id", "category").agg(F.max(F.struct("rev_ts", "rev_id", *rest)).alias("r"))
+    return best.select("page_id", "category", F.col("r.rev_ts").alias("rev_ts"),
+                       *[F.col(f"r.{c}").alias(c) for c in columns if c not in ("page_id", "category")])
+
+
+def read_upserted(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    """Merge on read: the newest row per (page_id, category) over the snapshot and later batches."""
+    return _merge(_changes(spark, table_path), columns).select(*columns)
+
+
+def compact(spark: SparkSession, table_path: str, columns: list[str]) -> int:
+    """Write the merged table up to the newest batch as a snapshot; returns that batch id.
+
+    Later reads start from the snapshot and skip the batches it covers.  No
+    batch folder is removed: dropping covered batches is a retention choice
+    left to the owner of the table.
+    """
+    upto = spark.read.parquet(table_path).agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, table_path):
+        return upto
+    merged = _merge(_changes(spark, table_path), columns)
+    target = f"{_snapshots(table_path)}/upto={upto}"
+    tmp = f"{target}.writing-{os.urandom(6).hex()}"
+    merged.write.parquet(tmp)
+    rename_path(spark, tmp, target)
+    return upto
 
 
 def read_corpus(spark: SparkSession, table_path: str) -> DataFrame:
     return read_upserted(spark, table_path, CORPUS_COLUMNS)
 
 
+def compact_corpus(spark: SparkSession, table_path: str) -> int:
+    return compact(spark, table_path, CORPUS_COLUMNS)
+
+
 def start_doc_fold_in(revisions: DataFrame, pages: DataFrame, model: ConceptModel, lex: Lexicons,
                       table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep document vectors current: each updated document's text folded into the frozen model.
@@ -97,5 +143,12 @@ def start_doc_fold_in(revisions: DataFrame, pages: DataFrame, model: ConceptMode
     return writer.start()
 
 
+VECTOR_COLUMNS = ["page_id", "category", "rev_id", "vector"]
+
+
 def read_doc_vectors(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path, ["page_id", "category", "rev_id", "vector"])
+    return read_upserted(spark, table_path, VECTOR_COLUMNS)
+
+
+def compact_doc_vectors(spark: SparkSession, table_path: str) -> int:
+    return compact(spark, table_path, VECTOR_COLUMNS)

@@ -83,6 +83,22 @@ def test_upsert_survives_restart_and_replay(spark, pages, scratch):
     assert [r[3] for r in got] == [3, 3, 8, 5]
 
 
+def test_compaction_keeps_the_table(spark, pages, scratch):
+    feed = os.path.join(scratch, "feed")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _write_feed(spark, feed, REVISION_FILES[:3])
+    cu.start_corpus_upsert(parquet_stream(spark, feed, "wiki_revisions", 1), pages, table, ckpt).awaitTermination()
+    before = _corpus_rows(cu.read_corpus(spark, table))
+    upto = cu.compact_corpus(spark, table)
+    assert upto == 2
+    assert _corpus_rows(cu.read_corpus(spark, table)) == before
+    assert cu.compact_corpus(spark, table) == 2  # nothing new: no second snapshot
+    _write_feed(spark, feed, REVISION_FILES, start=3)
+    cu.start_corpus_upsert(parquet_stream(spark, feed, "wiki_revisions", 1), pages, table, ckpt).awaitTermination()
+    all_revs = spark.createDataFrame([r for f in REVISION_FILES for r in f], SCHEMAS["wiki_revisions"])
+    assert _corpus_rows(cu.read_corpus(spark, table)) == _corpus_rows(build_corpus(pages, all_revs))
+
+
 def test_search_stream_answers_each_request_once(spark, scratch, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     st = Study.open(spark, data_dir)
