@@ -52,9 +52,27 @@ def _file_stamps(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+_CODE_STAMP: list[str] = []
+
+
+def _code_stamp() -> str:
+    """Hash of this package's source, so stored stages never outlive the code that built them."""
+    if not _CODE_STAMP:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        for root, _, files in sorted(os.walk(pkg)):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    with open(os.path.join(root, f), "rb") as fh:
+                        h.update(f.encode() + fh.read())
+        _CODE_STAMP.append(h.hexdigest())
+    return _CODE_STAMP[0]
+
+
 def _input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """A key for the stored stages: the input folder and its files' sizes and stamps."""
+    """A key for the stored stages: the code version, the input folder and its files' sizes and stamps."""
     h = hashlib.sha1((os.path.abspath(data_dir) if local_path(data_dir) is not None else data_dir).encode())
+    h.update(_code_stamp().encode())
     for name in names:
         h.update(name.encode())
         for stamp in _file_stamps(spark, table_path(data_dir, name)):
