@@ -546,7 +546,10 @@ def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | N
     counts = term_counts(normalized).persist()
     doc_ids = normalized.select("doc_id")
     model = ConceptModel.fit(counts, doc_ids, st.n_docs() + 1, m=m, k=k)
-    dv = model.doc_vectors()
+    # Project once: the query's vector and every document's score read the same checkpoint.
+    dv = model.doc_vectors().checkpoint(eager=True)
+    model.release()
+    counts.unpersist()
     qvec = dv.where(F.col("doc_id") == new_id).first()["vector"]
     lit = F.array(*[F.lit(float(x)) for x in qvec]).cast("array<double>")
     scored = dv.where(F.col("doc_id") != new_id).select("doc_id", cosine(F.col("vector"), lit).alias("score"))
