@@ -67,8 +67,8 @@ def _block_count(n_rows: int, block_rows: int | None) -> int:
     return max(1, math.ceil(n_rows / max(1, block_rows)))
 
 
-def _assign_blocks(vecs: DataFrame, id_col: str, n_blocks: int, offset: F.Column | int = 0) -> F.Column:
-    return (F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)) + offset).cast("int")
+def _assign_blocks(vecs: DataFrame, id_col: str, n_blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
 
 
 def _self_tasks(vecs: DataFrame, id_col: str, block_rows: int | None) -> tuple[DataFrame, int]:
@@ -145,10 +145,6 @@ def _select_top(lo, hi, sc, n: int | None, ascending: bool):
     return lo[order], hi[order], sc[order]
 
 
-def _local_top(lo, hi, sc, n: int | None, ascending: bool) -> pd.DataFrame:
-    return _pair_frame(*_select_top(lo, hi, sc, n, ascending))
-
-
 def _chunked_top(pdf: pd.DataFrame, n: int | None, ascending: bool) -> pd.DataFrame:
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     for lo, hi, sc in _pair_chunks(pdf):
