@@ -549,9 +549,13 @@ def approx_neighbors(vecs: DataFrame, n: int, tables: int = 6, block_rows: int =
 
     local = tagged.groupBy("grp", "ta", "tb").applyInPandas(run, NEIGHBOR_SCHEMA).dropDuplicates(["id", "neighbor_id"])
     from conceptspace.functions.vectors import norm
-    zero = vecs.where(~(norm(F.col("vector")) > 0)).select("id")
-    first_ids = vecs.select(F.col("id").alias("neighbor_id")).orderBy("neighbor_id").limit(n + 1)
-    zero_nb = (zero.join(F.broadcast(first_ids), F.col("id") != F.col("neighbor_id"))
+    # A zero vector scores 0.0 with everything, so its neighbours are the n smallest other ids:
+    # the n + 1 smallest ids (a bounded list) cover every such row without a join.
+    first_ids = [r[0] for r in vecs.select("id").orderBy("id").limit(n + 1).collect()]
+    candidates = F.array(*[F.lit(int(i)) for i in first_ids]).cast("array<bigint>")
+    zero_nb = (vecs.where(~(norm(F.col("vector")) > 0))
+               .select("id", F.explode(F.slice(F.filter(candidates, lambda x: x != F.col("id")), 1, n))
+                       .alias("neighbor_id"))
                .select("id", "neighbor_id", F.lit(0.0).alias("score")))
     return _rank_neighbors(local.unionByName(zero_nb), n)
 

@@ -482,8 +482,8 @@ def category_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("category_a", "category_b").agg(F.sum(F.col("xa") * F.col("xb")).alias("dot")))
     ca = counts.select(F.col("category").alias("category_a"), F.col("n").alias("na"))
     cb = counts.select(F.col("category").alias("category_b"), F.col("n").alias("nb"))
-    pairs = ca.join(cb, F.col("category_a") < F.col("category_b"))
-    out = pairs.join(dots, ["category_a", "category_b"], "left")
+    # Every category has a row per concept, so the concept-index join already yields every category pair.
+    out = dots.join(ca, "category_a").join(cb, "category_b")
     total = (F.col("na") * F.col("nb")).cast("bigint")
     return out.select("category_a", "category_b", total.alias("pairs"),
                       F.coalesce(F.col("dot") / total, F.lit(0.0)).alias("mean_cosine"))
