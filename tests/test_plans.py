@@ -35,3 +35,15 @@ def test_revision_scan_prunes_and_pushes(spark, data_root):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(page_id)]" in plan
     assert "ReadSchema: struct<rev_id:bigint,page_id:bigint,rev_ts:timestamp,text:string>" in plan
+
+
+BATCH_JOBS = sorted(n for n in __import__("conceptspace.jobs", fromlist=["all_jobs"]).all_jobs()
+                    if not n.startswith(("stream_", "incremental_", "xml_", "word2vec_")))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_pairwise_joins(spark, data_root, name):
+    from conceptspace.jobs import all_jobs
+    plan = _plan(all_jobs()[name](spark, os.path.join(data_root, "odd")))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert node not in plan, node
