@@ -3,7 +3,7 @@
 Tagging and lemmatizing are lexicon joins rather than per-row library calls:
 every distinct token is tagged and lemmatized once, and the resulting
 token-to-lemma table is joined back onto the token stream.  The lexicons are
-fixed-size reference tables and are broadcast.
+fixed-size lookup tables and are broadcast.
 """
 
 from __future__ import annotations

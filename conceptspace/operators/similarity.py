@@ -397,7 +397,7 @@ def pair_count(vecs: DataFrame) -> int:
 
 
 def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact: bool = False,
-                   tolerance: float = 0.001, bins: int = 4096, max_rounds: int = 6,
+                   tolerance: float = 0.001, bins: int = 4096, max_passes: int = 6,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> list[tuple[float, float]]:
     """Scores at 1-based ascending positions ``max(1, ceil(p * P))`` of all P pair cosines.
 
@@ -415,7 +415,7 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
     results: dict[float, float] = {}
     # Each pending target: (p, position within window, lo, hi)
     pending = [(p, targets[p], -1.0, 1.0) for p in ps]
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         if not pending:
             break
         nxt = []

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the study jobs that plain SQL can state.
+"""Plain SQL statements (DuckDB dialect) of the study jobs that SQL can state.
 
 Each constant computes the same rows as the Spark job of the same name over
 the input tables registered as views under their table names.  They serve as

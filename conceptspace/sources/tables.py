@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Lexicons:
     """The stop list and the lexicons that stand in for a tagger and lemmatizer.
 
-    All five tables are fixed-size reference data (a few thousand rows), so
+    All five tables are fixed-size lookup data (a few thousand rows), so
     joins against them are broadcast.
     """
 

@@ -1,4 +1,4 @@
-"""Contract checks of the remaining study and table jobs."""
+"""Checks of the remaining study and table jobs against their stated behaviour."""
 
 import math
 import os
@@ -103,7 +103,7 @@ def test_similarity_matrices(spark, ref):
         assert r["score"] == pytest.approx(d[r["doc_id_a"], r["doc_id_b"]], abs=1e-9)
 
 
-def test_keyword_search_refit_contract(spark, ref):
+def test_keyword_search_refit_ranks_every_document(spark, ref):
     rows = wq.keyword_search_refit(spark, ref["dir"]).orderBy("rank").collect()
     assert len(rows) == len(ref["corpus"])
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
