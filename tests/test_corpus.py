@@ -13,6 +13,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def exports(spark):
+    # Pages and revisions made up for the test, with repeats, late rows and ties.
     pages = spark.createDataFrame([
         (1, 0, "Smog", None, "air", T(2025, 1, 1)),
         (1, 0, "Smog", None, "air", T(2025, 1, 1)),          # exact repeat

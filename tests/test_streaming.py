@@ -24,6 +24,7 @@ def _rev(rev_id, page_id, ts, text, loaded):
     return (rev_id, page_id, None, ts, None, None, False, None, None, text, loaded)
 
 
+# Made up for the test.
 REVISION_FILES = [
     [_rev(1, 10, T(2021, 1, 1), "first body", T(2021, 1, 1)), _rev(2, 11, T(2021, 1, 2), None, T(2021, 1, 2))],
     [_rev(3, 10, T(2021, 2, 1), "second body", T(2021, 2, 1)), _rev(3, 10, T(2021, 2, 1), "second body", T(2021, 2, 1))],

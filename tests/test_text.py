@@ -8,6 +8,7 @@ from conceptspace.operators import normalize as N
 from conceptspace.operators.weighting import _murmur3_x86_32, hashing_tf, term_counts
 from conceptspace.sources.tables import Lexicons
 
+# Made up for the test.
 F2 = [
     (1, "Dust, smog. Bad air"),
     (2, "no delimiter"),
