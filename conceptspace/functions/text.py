@@ -71,15 +71,16 @@ def has_non_ascii(text: Column) -> Column:
 @F.pandas_udf(T.StringType())
 def decode_entities_once(s: pd.Series) -> pd.Series:
     """Decode HTML character references one time (HTML5 entity table)."""
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+    return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
 def _decode_until_stable(v: str) -> str:
-    while True:
+    while "&" in v:
         d = html.unescape(v)
         if d == v:
             return d
         v = d
+    return v
 
 
 @F.pandas_udf(T.StringType())
@@ -101,11 +102,12 @@ def strip_templates(s: pd.Series) -> pd.Series:
     def strip(v):
         if not isinstance(v, str):
             return v
-        while True:
+        while "{{" in v:
             w = pat.sub("", v)
             if w == v:
                 return w
             v = w
+        return v
 
     return s.map(strip)
 
