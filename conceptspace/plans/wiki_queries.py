@@ -623,6 +623,9 @@ def study_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
         sec("docs_for_term", docs_for_term(spark, data_dir), F.col("title")),
         sec("category_relatedness", category_relatedness(spark, data_dir).withColumn("rank", F.lit(0)),
             F.concat_ws(" ~ ", "category_a", "category_b"), score="mean_cosine"),
+        sec("category_concepts", category_concepts(spark, data_dir),
+            F.concat_ws(": ", "category", F.concat(F.lit("concept "), F.col("concept").cast("string")),
+                        "top_term"), score="weight"),
         sec("keyword_search", keyword_search_fold_in(spark, data_dir, n=10),
             F.concat_ws(": ", F.col("request_id").cast("string"), "title")),
     ]
