@@ -23,6 +23,7 @@ from conceptspace.operators.weighting import (hashing_tf as hashing_tf_op, ppmi
                                               vocabulary_top_n as vocab_op, vocabulary_top_n_approx as vocab_approx_op)
 from conceptspace.plans.study import Study
 
+# Vocabulary size and number of concepts of the study's model.
 M, K = 1000, 100
 
 
