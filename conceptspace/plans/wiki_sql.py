@@ -192,3 +192,6 @@ SELECT a.vec_id AS vec_id_a, b.vec_id AS vec_id_b,
        ELSE greatest(-1.0, least(1.0, list_dot_product(a.v, b.v)
             / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))))) END AS score
 FROM e a JOIN e b ON a.vec_id < b.vec_id"""
+
+INCREMENTAL_CORPUS_UPSERT_SQL = "WITH " + CORPUS_CTE + """
+SELECT page_id, category, title, rev_id, body, text FROM corpus"""
