@@ -50,3 +50,16 @@ def unit(a: Column) -> Column:
     """``a / |a|``; a zero vector stays all zeros."""
     n = norm(a)
     return F.transform(a, lambda x: F.when(n > 0, x / n).otherwise(F.lit(0.0)))
+
+
+# Named pair metrics over concept vectors.
+METRICS = {"cosine": cosine, "euclidean": euclidean, "manhattan": manhattan, "dot": dot}
+
+
+def metric_column(metric, a: Column, b: Column) -> Column:
+    """Apply a metric given by name (see METRICS) or as a ``(Column, Column) -> Column`` function."""
+    if callable(metric):
+        return metric(a, b)
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; use one of {sorted(METRICS)} or a function")
+    return METRICS[metric](a, b)

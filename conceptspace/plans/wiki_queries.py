@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.functions.text import wiki_plain_text
-from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, unit
+from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, metric_column, unit
 from conceptspace.operators import corpus as corpus_ops
 from conceptspace.operators import normalize as norm_ops
 from conceptspace.operators import ranking, similarity
@@ -324,12 +324,19 @@ def resolve_term_pairs(req: DataFrame, model) -> DataFrame:
     return r.join(ta, "term_id_a", "left").join(tb, "term_id_b", "left")
 
 
-def score_term_pairs(req: DataFrame, model) -> DataFrame:
-    """(request_id, term_a, term_b, term_id_a, term_id_b, score) for a table of term-pair requests."""
+def score_term_pairs(req: DataFrame, model, metric="cosine") -> DataFrame:
+    """(request_id, term_a, term_b, term_id_a, term_id_b, score) for a table of term-pair requests.
+
+    ``metric`` is a name from ``functions.vectors.METRICS`` or a ``(Column, Column) -> Column``
+    function of the two term vectors; unmatched sides score null.
+    """
     r = resolve_term_pairs(req, model)
     same = F.col("term_id_a") == F.col("term_id_b")
+    ok = F.col("va").isNotNull() & F.col("vb").isNotNull()
+    score = (cosine_of_pair(F.col("va"), F.col("vb"), same) if metric == "cosine"
+             else F.when(ok, metric_column(metric, F.col("va"), F.col("vb"))))
     return r.select("request_id", "term_a", "term_b", F.col("term_id_a").cast("int"),
-                    F.col("term_id_b").cast("int"), cosine_of_pair(F.col("va"), F.col("vb"), same).alias("score"))
+                    F.col("term_id_b").cast("int"), score.alias("score"))
 
 
 def _resolved_term_pairs(spark, data_dir):

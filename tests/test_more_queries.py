@@ -203,3 +203,20 @@ def test_word2vec_runs(spark, ref):
     assert all(len(r["vector"]) == 100 for r in vecs)
     nb = wq.word2vec_term_neighbors(spark, ref["dir"]).where(F.col("term_id") < 5).collect()
     assert all(r["term_id"] != r["neighbor_id"] for r in nb)
+
+
+def test_pair_metrics_by_name_or_function(spark, ref):
+    from conceptspace.plans.study import Study
+    st = Study.open(spark, ref["dir"])
+    model = st.model(wq.M, wq.K)
+    req = st.table("term_pair_requests")
+    dist = {r["request_id"]: r for r in wq.term_pair_distances(spark, ref["dir"]).collect()}
+    by_name = {r["request_id"]: r["score"] for r in wq.score_term_pairs(req, model, "euclidean").collect()}
+    by_fn = {r["request_id"]: r["score"] for r in wq.score_term_pairs(
+        req, model, lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0),
+                                             lambda acc, x: acc + x)).collect()}
+    for rid, r in dist.items():
+        assert by_name[rid] == (None if r["euclidean"] is None else pytest.approx(r["euclidean"]))
+        assert by_fn[rid] == (None if r["manhattan"] is None else pytest.approx(r["manhattan"]))
+    with pytest.raises(ValueError):
+        wq.score_term_pairs(req, model, "hamming")
