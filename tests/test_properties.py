@@ -25,7 +25,8 @@ vector_sets = st.integers(min_value=2, max_value=30).flatmap(
         st.sampled_from([2, 3, 7, 64])))
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(vector_sets)
 def test_block_engine_equals_brute_force(spark, case):
     rows, block = case
