@@ -115,9 +115,13 @@ class ConceptModel:
         self.concepts.coalesce(1).write.parquet(f"{tmp}/concepts")
         self.term_factors.write.parquet(f"{tmp}/term_factors")
         self.doc_factors.write.parquet(f"{tmp}/doc_factors")
-        if not rename_path(spark, tmp, path) and not path_exists(spark, path):
-            raise OSError(f"could not publish model at {path}")
-        return ConceptModel.load(spark, path)
+        if not rename_path(spark, tmp, path):
+            if not path_exists(spark, path):
+                raise OSError(f"could not publish model at {path}")
+            return ConceptModel.load(spark, path)  # another writer published first; read its model
+        # The saved tables with the singular values and term factors already in memory.
+        return ConceptModel(*(spark.read.parquet(f"{path}/{name}") for name in
+                              ("vocabulary", "concepts", "term_factors", "doc_factors")), self.sigma, self.v)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ConceptModel":
