@@ -220,3 +220,26 @@ def test_pair_metrics_by_name_or_function(spark, ref):
         assert by_fn[rid] == (None if r["manhattan"] is None else pytest.approx(r["manhattan"]))
     with pytest.raises(ValueError):
         wq.score_term_pairs(req, model, "hamming")
+
+
+def test_unknown_keys_are_errors(spark, ref):
+    with pytest.raises(KeyError):
+        wq.docs_for_term(spark, ref["dir"], term_id=10**6)
+    with pytest.raises(KeyError):
+        wq.doc_neighbors(spark, ref["dir"], page_id=-1, category="air_and_weather")
+    with pytest.raises(KeyError):
+        wq.terms_for_doc(spark, ref["dir"], page_id=3271905, category="no_such_category")
+
+
+def test_saved_model_is_never_overwritten(spark, ref, scratch):
+    from conceptspace.model import ConceptModel
+    from conceptspace.plans.study import Study
+    model = Study.open(spark, ref["dir"]).model(wq.M, wq.K)
+    path = os.path.join(scratch, "model")
+    saved = model.save(path)
+    before = sorted(os.listdir(path))
+    with pytest.raises(FileExistsError):
+        saved.save(path)
+    assert sorted(os.listdir(path)) == before
+    again = ConceptModel.load(spark, path)
+    assert np.allclose(again.sigma, model.sigma) and np.allclose(again.v, model.v)
