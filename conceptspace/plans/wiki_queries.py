@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conceptspace.functions.text import wiki_plain_text
+from conceptspace.functions.text import unicode_trim, wiki_plain_text
 from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, metric_column, unit
 from conceptspace.operators import corpus as corpus_ops
 from conceptspace.operators import normalize as norm_ops
@@ -316,7 +316,8 @@ def resolve_term_pairs(req: DataFrame, model) -> DataFrame:
     va = F.broadcast(vocab.select(F.col("term").alias("ka"), F.col("term_id").alias("term_id_a")))
     vb = F.broadcast(vocab.select(F.col("term").alias("kb"), F.col("term_id").alias("term_id_b")))
     r = req.select("request_id", "term_a", "term_b",
-                   F.lower(F.trim(F.col("term_a"))).alias("ka"), F.lower(F.trim(F.col("term_b"))).alias("kb"))
+                   F.lower(unicode_trim(F.col("term_a"))).alias("ka"),
+                   F.lower(unicode_trim(F.col("term_b"))).alias("kb"))
     r = r.join(va, "ka", "left").join(vb, "kb", "left")
     tv = model.term_vectors()
     ta = F.broadcast(tv.select(F.col("term_id").alias("term_id_a"), F.col("vector").alias("va")))

@@ -243,3 +243,16 @@ def test_saved_model_is_never_overwritten(spark, ref, scratch):
     assert sorted(os.listdir(path)) == before
     again = ConceptModel.load(spark, path)
     assert np.allclose(again.sigma, model.sigma) and np.allclose(again.v, model.v)
+
+
+def test_term_pair_sides_are_trimmed_and_folded(spark, ref):
+    from conceptspace.plans.study import Study
+    model = Study.open(spark, ref["dir"]).model(wq.M, wq.K)
+    term = ref["vocab"][3]["term"]
+    # Requests made up for the test: the same term with tabs, spaces and upper case.
+    req = spark.createDataFrame([(1, None, f"\t{term.upper()} ", term), (2, None, term, None)],
+                                "request_id bigint, asked_at timestamp, term_a string, term_b string")
+    got = {r["request_id"]: r for r in wq.score_term_pairs(req, model).collect()}
+    assert got[1]["term_id_a"] == got[1]["term_id_b"] == 3 and got[1]["score"] == 1.0
+    assert got[1]["term_a"] == f"\t{term.upper()} "
+    assert got[2]["term_id_b"] is None and got[2]["score"] is None
