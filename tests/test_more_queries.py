@@ -256,3 +256,10 @@ def test_term_pair_sides_are_trimmed_and_folded(spark, ref):
     assert got[1]["term_id_a"] == got[1]["term_id_b"] == 3 and got[1]["score"] == 1.0
     assert got[1]["term_a"] == f"\t{term.upper()} "
     assert got[2]["term_id_b"] is None and got[2]["score"] is None
+
+
+def test_study_report_has_every_section(spark, ref):
+    sections = {r["section"] for r in wq.study_answer_report(spark, ref["dir"]).select("section").distinct().collect()}
+    assert sections == {"important_terms", "important_docs", "similar_term_pairs", "similar_doc_pairs",
+                        "term_pair_scores", "doc_pair_scores", "docs_for_term", "category_relatedness",
+                        "category_concepts", "keyword_search"}
