@@ -378,6 +378,7 @@ def similarity_percentile_band(spark: SparkSession, data_dir: str, p_lo: float =
     model = _study(spark, data_dir).model(M, K)
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector").persist()
     (_, lo), (_, hi) = similarity.pair_quantiles(vecs, [p_lo, p_hi], exact=True)
+    vecs.unpersist()  # the band re-reads the stored term factors
     band = similarity.pairs_in_range(vecs, lo, hi)
     out = (band.select(F.col("id_a").cast("int").alias("term_id_a"), F.col("id_b").cast("int").alias("term_id_b"),
                        "score").join(_term_names(model, "a"), "term_id_a").join(_term_names(model, "b"), "term_id_b"))
@@ -584,6 +585,7 @@ def doc_score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     vecs = _doc_vecs(spark, data_dir).persist()
     ps = [round(i / 100, 2) for i in range(1, 100)]
     qs = similarity.pair_quantiles(vecs, ps, exact=False)
+    vecs.unpersist()
     return spark.createDataFrame([(float(p), float(s)) for p, s in qs], "p double, score double")
 
 
