@@ -60,3 +60,56 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in training sequences of at most 1024 tokens."""
     from conceptspace.llm.packing import pack
     return pack(documents(spark, data_dir), tokenizer_file(), most=1024, end_id=2)
+
+
+def _fold(n: int):
+    """Remainder of a hash of the document's id, which decides who may learn from its label."""
+    return F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "utf-8")) % n
+
+
+def _labelled(docs: DataFrame, data_dir: str, label: str, learns) -> DataFrame:
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+    return docs.select("doc_id", "text").where(learns).join(labels.where("label is not null"), "doc_id").select("text", "label")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four fifths of them."""
+    from conceptspace.llm.boosted_trees import fit_quality, quality_score
+    docs = documents(spark, data_dir)
+    held = _fold(5) == 0
+    model = fit_quality(_labelled(docs, data_dir, "quality", ~held))
+    return (docs.select("doc_id", held.alias("held_out"), quality_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels of three quarters of them."""
+    from conceptspace.llm.toxicity import fit_toxicity, toxicity_score
+    docs = documents(spark, data_dir)
+    held = _fold(4) == 2
+    model = fit_toxicity(_labelled(docs, data_dir, "toxic", ~held))
+    return (docs.select("doc_id", held.alias("held_out"), toxicity_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier document has."""
+    from conceptspace.llm.repeats import remove_repeats
+    found = remove_repeats(documents(spark, data_dir).select("doc_id", "text"), match=50)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
+    return found.select("doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def swap_second_half(text: str, following: str) -> str:
+    """The text with its last floor(n / 2) characters replaced by the first as many of another."""
+    half = len(text) // 2
+    return text[:len(text) - half] + following[:half]
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to a half-changed copy and to the next document."""
+    from conceptspace.llm.digests import compare_neighbours
+    found = compare_neighbours(documents(spark, data_dir), swap_second_half)
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"),
+                        F.base64("fingerprint").alias("fingerprint"), F.base64("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")

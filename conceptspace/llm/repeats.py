@@ -26,7 +26,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.llm.common import byte_texts, prepare
@@ -342,3 +342,10 @@ def split_by_any(keys: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:
     values, number = np.unique(keys, return_inverse=True)
     for i, *rest in split_by(number, *arrays):
         yield int(values[i]), *rest
+
+
+def kept_text(kept: str = "kept") -> Column:
+    """The remaining bytes as text. Parts of a character whose other bytes went go too."""
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
+    return F.arrow_udf(decode, "string")(F.col(f"`{kept}`"))

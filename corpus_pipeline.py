@@ -7,8 +7,6 @@ the last return the columns of the documents they get.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,18 @@ from conceptspace.llm.common import prepare
 from conceptspace.llm.mixing import mixed_texts
 from conceptspace.llm.packing import pack
 from conceptspace.llm.quality_rules import passes, rule_ledger
+from conceptspace.llm.repeats import kept_text, remove_repeats
 from conceptspace.llm.simhash import near_duplicates
 from conceptspace.session import new_work_dir
 
 
+def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, n_chars counted anew where there is one."""
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(*docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     prepare(spark)
@@ -33,9 +39,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
+def passage_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut out passages of 50 bytes or more that a document with a smaller doc_id has."""
+    return _with_length(remove_repeats(docs, match=50).withColumn("text", kept_text()), docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out the documents of each source until its share of words meets its weight."""
-    return mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return _with_length(mixed_texts(docs), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,6 +57,7 @@ def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_dedup", near_dedup),
+    ("passage_dedup", passage_dedup),
     ("source_mix", source_mix),
     ("packing", packing),
 ]
@@ -54,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; what each keeps is written to the shared checkpoint folder."""
     docs = jobs.documents(spark, data_dir)
-    work = new_work_dir(spark, f"corpus-{uuid.uuid4().hex[:8]}")
+    work = new_work_dir(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
