@@ -3,8 +3,8 @@
 Two strings of ``match`` bytes are equal if they share a prefix of that length in
 the sorted list of all suffixes. That list is built column by column: each round puts
 one more symbol in front of every string and updates the Burrows-Wheeler
-transform and the common prefixes of the whole collection, which lie in two files
-that are read and written from start to end. The number of rounds is the
+transform and the common prefixes of the whole collection, which lie in a file
+that is read and written anew from start to end. The number of rounds is the
 length of the longest string, so whole documents would take too many. They are cut first:
 
 1. Every window of ``match`` bytes is named by the least hash of the short grams in
@@ -112,47 +112,47 @@ def suffix_order(strings: list[bytes], folder: Path) -> tuple[np.ndarray, np.nda
     """Burrows-Wheeler transform and common prefixes of all suffixes of some short strings.
 
     Symbols are bytes plus 1, 0 stands before a string's start (valid UTF-8 has no byte 255). The first
-    ``len(strings)`` suffixes are the empty ones, in the order of the strings.
+    ``len(strings)`` suffixes are the empty ones, in the order of the strings. In the files a suffix is a
+    16-bit number: above, the prefix that it shares with the suffix before it, below, the symbol in front of it.
     """
     n, lengths = len(strings), np.array([len(s) for s in strings])
-    text = np.frombuffer(b"".join(strings), np.uint8) + np.uint8(1)
+    text = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + np.uint16(1)
     ends = np.cumsum(lengths)
-    transform, prefixes = folder / "transform", folder / "prefixes"
-    last = np.where(lengths > 0, text[np.maximum(ends - 1, 0)], 0).astype(np.uint8)
-    last.tofile(transform)
-    np.zeros(n, np.uint8).tofile(prefixes)
+    source, target = folder / "suffixes", folder / "next"
+    np.where(lengths > 0, text[np.maximum(ends - 1, 0)], 0).astype(np.uint16).tofile(source)
     live = np.flatnonzero(lengths > 0)
     rank = live.copy()  # of each live string's longest suffix so far
     for size in range(1, int(lengths.max(initial=0)) + 1):
-        before, common = np.fromfile(transform, np.uint8), np.append(np.fromfile(prefixes, np.uint8), np.uint8(0))
+        known = np.fromfile(source, np.uint16)
+        before = known.astype(np.uint8)
         # A suffix with its symbol in front comes after all smaller symbols, then in the order it had
-        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]
-        grown = np.zeros(len(before), bool)
-        grown[rank] = True
-        owner = np.empty(len(before), np.int32)
-        owner[rank] = live
-        fresh = np.append(np.zeros(n, bool), grown[order])
-        new = np.flatnonzero(fresh)
-        live = owner[order[new - n]]
-        symbol = np.where(lengths[live] > size, text[np.maximum(ends[live] - size - 1, 0)], 0).astype(np.uint8)
-        after, shared, old = np.empty(len(fresh), np.uint8), np.empty(len(fresh), np.uint8), ~fresh
-        after[new], after[old] = symbol, before
-        shared[old] = common[:-1]
+        order = np.argsort(before, kind="stable")
+        ended = int(np.searchsorted(before[order[:n]], 1))
+        latest, owner = np.zeros(len(before), bool), np.empty(len(before), np.int32)
+        latest[rank], owner[rank] = True, live
+        new = np.flatnonzero(latest.take(order))
+        live, new = owner[order[new]], new + (n - ended)  # places in the longer list, which begins with the empty suffixes
+        symbol = np.where(lengths[live] > size, text[np.maximum(ends[live] - size - 1, 0)], 0).astype(np.uint16)
+        after, old = np.empty(len(known) + len(new), np.uint16), np.ones(len(known) + len(new), bool)
+        old[new] = False
+        after[old], after[new] = known, symbol
         # Only the new suffixes and those right behind them have a new neighbour
-        fresh[n + 1:] |= fresh[n:-1].copy()
-        changed = np.flatnonzero(fresh)
-        shared[changed] = 0
+        changed = np.concatenate([new, new[np.append(np.diff(new) > 1, new[-1:] + 1 < len(after))] + 1])
+        after[changed] &= 255
         changed = changed[changed > n]
-        low, high = order[changed - n - 1], order[changed - n]
+        low, high = order[changed - n + ended - 1], order[changed - n + ended]
         same = before[low] == before[high]
         if same.any():
-            spans = np.stack([low[same] + 1, high[same] + 1], 1).ravel()
-            shared[changed[same]] = np.minimum.reduceat(common, spans)[::2] + 1
-        after.tofile(transform)
-        shared.tofile(prefixes)
+            # the least number of a stretch has the shortest prefix above; from the back, so that gaps between stretches cost nothing
+            spans = np.stack([low[same] + 1, high[same] + 1], 1)[::-1].ravel()
+            least = np.minimum.reduceat(np.append(known, np.uint16(0)), spans)[::2] >> 8
+            after[changed[same][::-1]] |= (least + np.uint16(1)) << 8
+        after.tofile(target)
+        source, target = target, source
         more = symbol > 0
         live, rank = live[more], new[more]
-    return np.fromfile(transform, np.uint8), np.fromfile(prefixes, np.uint8)
+    known = np.fromfile(source, np.uint16)
+    return known.astype(np.uint8), (known >> 8).astype(np.uint8)
 
 
 def first_owners(strings: list[bytes], owners: np.ndarray, match: int) -> list[np.ndarray]:
@@ -276,7 +276,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for b, i in split_by(np.array(sent[0], np.int64), numbers):
                 strings = [sent[1][k] for k in i]
                 rows.append((b, pack_arrays(own[i], keys[i], at[i], np.array([len(s) for s in strings], np.int64)),
-                             zstandard.compress(b"".join(strings), 3)))
+                             zstandard.compress(b"".join(strings), 1)))
         if settled:
             part = texts.column("_part")[0].as_py()
             rows.append((part % buckets, pack_arrays(*np.array(settled, np.int64).T), None))
