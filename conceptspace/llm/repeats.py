@@ -33,7 +33,7 @@ from conceptspace.llm.common import byte_texts, prepare
 
 GRAM = 20               # bytes of a gram that may name a window
 SHARE = 4 << 20         # bytes of text for each part and each bucket
-AT_ONCE = 1 << 18       # windows of a long text looked at together
+AT_ONCE = 1 << 16       # bytes of text looked at together
 NAMES_AT_ONCE = 1 << 21  # names that a task gathers before it passes them on
 FACTORS = np.random.default_rng(11).integers(1 << 62, size=(8,), dtype=np.uint64) | np.uint64(1)
 BYTE_CODES = np.random.default_rng(12).integers(1 << 62, size=(256,), dtype=np.uint64)
@@ -52,33 +52,51 @@ def _doubled(x: np.ndarray, length: int, combine) -> np.ndarray:
         x, width, step = combine(x[:-width], x[width:], step), 2 * width, step + 1
 
 
-def stretches(text: bytes, match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(name, first window, windows) of runs of neighbouring windows that share a name.
+def _joined(texts: list[bytes], match: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """(bytes, text, offset, length) of short texts side by side and of long ones in overlapping parts."""
+    held, size = [], 0
+    for i, t in enumerate(texts):
+        for at in range(0, len(t) - match + 1, AT_ONCE):
+            held.append((t[at:at + AT_ONCE + match - 1], i, at))
+            size += len(held[-1][0])
+            if size >= AT_ONCE:
+                yield b"".join(h[0] for h in held), *(np.array(x) for x in ([h[1] for h in held], [h[2] for h in held], [len(h[0]) for h in held]))
+                held, size = [], 0
+    if held:
+        yield b"".join(h[0] for h in held), *(np.array(x) for x in ([h[1] for h in held], [h[2] for h in held], [len(h[0]) for h in held]))
+
+
+def stretches(texts: list[bytes], match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, name, first window, windows) of runs of neighbouring windows that share a name.
 
     A run has at most as many windows as there are grams in one.
     """
-    names, firsts, counts = [], [], []
+    found = [[np.zeros(0, k)] for k in (np.int64, np.uint64, np.int64, np.int64)]
     grams = match - GRAM + 1
-    for at in range(0, len(text) - match + 1, AT_ONCE):
-        data = np.frombuffer(text, np.uint8)[at:at + AT_ONCE + match - 1]
-        h = _doubled(BYTE_CODES[data], GRAM, lambda a, b, s: a * FACTORS[s] + b)
+    half = 1 << (grams.bit_length() - 1)
+    for data, text, offset, length in _joined(texts, match):
+        h = _doubled(BYTE_CODES[np.frombuffer(data, np.uint8)], GRAM, lambda a, b, s: a * FACTORS[s] + b)
         h ^= h >> np.uint64(29)
         h *= FACTORS[7]
         h ^= h >> np.uint64(32)
-        least = _doubled(h, 1 << (grams.bit_length() - 1), lambda a, b, s: np.minimum(a, b))
-        least = np.minimum(least[:len(h) - grams + 1], least[grams - (1 << (grams.bit_length() - 1)):])
-        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        least = _doubled(h, half, lambda a, b, s: np.minimum(a, b))
+        least = np.minimum(least[:len(h) - grams + 1], least[grams - half:])
+        ends = np.cumsum(length)
+        edge = np.append(True, least[1:] != least[:-1])
+        edge[ends[:-1]] = True                # a text begins
+        edge[(ends - match + 1)[:-1]] = True  # windows that reach into the next text
+        first = np.flatnonzero(edge)
         n = np.diff(first, append=len(least))
+        own = np.searchsorted(ends, first, "right")
+        inside = first <= ends[own] - match
+        first, n, own = first[inside], n[inside], own[inside]
         if n.max() > grams:
             parts = -(-n // grams)
             k = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            first, n = np.repeat(first, parts) + k * grams, np.minimum(np.repeat(n, parts) - k * grams, grams)
-        names.append(least[first])
-        firsts.append(first + at)
-        counts.append(n)
-    if not names:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(names), np.concatenate(firsts), np.concatenate(counts)
+            first, n, own = np.repeat(first, parts) + k * grams, np.minimum(np.repeat(n, parts) - k * grams, grams), np.repeat(own, parts)
+        for column, value in zip(found, (text[own], least[first], first - (ends - length)[own] + offset[own], n)):
+            column.append(value)
+    return tuple(np.concatenate(c) for c in found)
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
@@ -223,14 +241,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             return _rows(rows, bucket=pa.int32(), kind=pa.int32(), found=pa.binary()).combine_chunks().to_batches()[0]
 
         for batch in batches:
-            for data, key in zip(byte_texts(batch.column(text)), batch.column("_key").to_pylist()):
-                name = np.unique(stretches(data, match)[0])
-                if len(name):
-                    held.append((name, np.full(len(name), key & 0xFFFFFFFF, np.uint32)))
-                    n += len(name)
-                if n >= NAMES_AT_ONCE:
-                    yield passed_on()
-                    held, n = [], 0
+            number, name, _, _ = stretches(byte_texts(batch.column(text)), match)
+            if len(name):
+                held.append((name, (batch.column("_key").to_numpy() & 0xFFFFFFFF).astype(np.uint32)[number]))
+                n += len(name)
+            if n >= NAMES_AT_ONCE:
+                yield passed_on()
+                held, n = [], 0
         if held:
             yield passed_on()
 
@@ -257,12 +274,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         seen: dict[bytes, int] = {}
         sent: list[list] = [[] for _ in range(5)]
         settled: list[tuple] = []
-        for own, own_key, data in documents:
-            if (own_key & 0xFFFFFFFF) not in wanted:
-                continue
-            name, first, count = stretches(data, match)
-            hit = np.isin((name >> np.uint64(32)).astype(np.uint32), wanted[own_key & 0xFFFFFFFF])
-            for b, a, n in zip((name[hit] % np.uint64(buckets)).tolist(), first[hit].tolist(), count[hit].tolist()):
+        documents = [d for d in documents if (d[1] & 0xFFFFFFFF) in wanted]
+        which, name, first, count = stretches([d[2] for d in documents], match)
+        starts = np.searchsorted(which, np.arange(len(documents) + 1))
+        short, bucket = (name >> np.uint64(32)).astype(np.uint32), (name % np.uint64(buckets)).astype(np.int64)
+        for (own, own_key, data), low, high in zip(documents, starts, starts[1:]):
+            hit = low + np.flatnonzero(np.isin(short[low:high], wanted[own_key & 0xFFFFFFFF]))
+            for b, a, n in zip(bucket[hit].tolist(), first[hit].tolist(), count[hit].tolist()):
                 string = data[a:a + n + match - 1]
                 if seen.setdefault(string, own) < own:
                     settled.append((own_key, a, a + n + match - 1))
