@@ -9,6 +9,7 @@ counts as toxic as its worst passage, so one insult in a long text is not averag
 from __future__ import annotations
 
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,40 +53,47 @@ def worst_passage(scores: np.ndarray) -> tuple[int, float]:
 def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8, rate: float = 0.5, seed: int = 5) -> WordScores:
     """Train n-gram vectors and the softmax together, with numpy.
 
-    Labels are of texts, not of passages. The first round takes all passages of a text as labelled like it; later
-    rounds take the worst passage of each toxic text, and of clean ones the worst and random others.
+    Labels are of texts, not of passages. The first round takes all passages of toxic texts as toxic and random ones of
+    clean texts; later rounds take the worst passage of each text, and a few random ones of clean texts.
     """
     if not len(texts):
         return WordScores(np.zeros(BUCKETS, np.float32), 0.0)
-    rng, number = np.random.default_rng(seed), {}
-    docs = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()], np.int64) for t in texts]
-    grams = [subwords(w) for w in number] + [[BUCKETS]]  # the last word is the filler of short passages
-    lengths = np.array([len(g) for g in grams])
-    begin, flat, filler = np.cumsum(lengths) - lengths, np.concatenate(grams), len(number)
+    rng, number, stream, edges = np.random.default_rng(seed), {}, array("i"), [0]
+    for t in texts:  # all texts in one row of word numbers, each followed by fillers (-1) for a short passage
+        stream.extend([number.setdefault(w, len(number)) for w in t.lower().split()])
+        stream.extend([-1] * PASSAGE)
+        edges.append(len(stream))
+    flat, lengths = array("i"), array("i")
+    for w in number:
+        grams = subwords(w)
+        flat.extend(grams)
+        lengths.append(len(grams))
+    filler = len(number)
+    flat, lengths = np.append(flat, BUCKETS), np.append(lengths, 1)
+    begin, words_of = np.cumsum(lengths) - lengths, np.where(np.array(stream) < 0, filler, stream)
+    del number, stream
     vectors = rng.normal(0, 0.1, (BUCKETS + 1, size))
     vectors[-1] = 0
     top, bias = rng.normal(0, 0.3, (size, 2)), np.zeros(2)
     speed_v, speed_t = np.full(BUCKETS + 1, 1e-6), 1e-6
 
-    def passage(doc: np.ndarray, at: int) -> np.ndarray:
-        part = doc[at:at + PASSAGE]
-        return np.concatenate([part, np.full(PASSAGE - len(part), filler)])
-
     for turn in range(rounds):
-        rows, labels = [], []
+        starts, labels = [], []
         word_score = np.add.reduceat((vectors @ (top[:, 1] - top[:, 0]))[flat], begin) / lengths
-        for doc, label in zip(docs, toxic.tolist()):
-            if turn == 0:
-                starts = range(0, max(1, len(doc)), PASSAGE)
+        for first, end, label in zip(edges, edges[1:], toxic.tolist()):
+            n = end - first - PASSAGE
+            worst = first + worst_passage(word_score[words_of[first:first + n]])[0]
+            if turn == 0 and label:
+                chosen = range(first, first + max(1, n), PASSAGE)
             elif label:
-                starts = [worst_passage(word_score[doc])[0]] * 3
+                chosen = [worst] * 3
             else:
-                starts = [worst_passage(word_score[doc])[0], *rng.integers(0, max(1, len(doc)), 3)]
-            rows += [passage(doc, int(a)) for a in starts]
-            labels += [int(label)] * len(starts)
-        words, y = np.array(rows), np.array(labels)
+                chosen = [worst, *(first + rng.integers(0, max(1, n), 20 if turn == 0 else 3))]
+            starts += chosen
+            labels += [int(label)] * len(chosen)
+        words, y = np.array(starts), np.array(labels)
         for batch in np.array_split(rng.permutation(len(words)), max(1, len(words) // 256)):
-            w = words[batch].ravel()
+            w = words_of[words[batch][:, None] + np.arange(PASSAGE)].ravel()
             n = lengths[w]
             row = np.repeat(np.arange(len(w)) // PASSAGE, n)
             gram = flat[np.repeat(begin[w], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
@@ -109,7 +117,7 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
     return WordScores((vectors[:-1] @ (top[:, 1] - top[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 3_000) -> WordScores:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 2_000) -> WordScores:
     """Fit on (text, label 0 or 1): at most ``most_rows`` rows of each label, those with the smallest hash of the text."""
     prepare(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == k).select(F.coalesce(text, F.lit("")).alias("text"), F.lit(k).alias("label"))
