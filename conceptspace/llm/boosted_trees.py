@@ -35,6 +35,10 @@ def text_statistics(text: bytes) -> list[float]:
             sum(a == b for a, b in zip(words, words[1:])) / w, len(set(lines)) / len(lines), len(text) / len(lines)]
 
 
+def _table(rows: list) -> np.ndarray:
+    return np.array(rows, float).reshape(len(rows), len(text_statistics(b"")))
+
+
 @dataclass
 class Trees:
     """``feature`` and ``limit`` hold one row per tree and one column per inner node, ``leaf`` one per leaf."""
@@ -100,12 +104,11 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", m
     prepare(labelled.sparkSession)
     sample = (labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(text), label).limit(most_rows)
               .select(statistics(text).alias("x"), F.col(label).cast("double").alias("y")).toPandas())
-    return grow(np.array(sample.x.to_list()).reshape(len(sample), -1), sample.y.to_numpy())
+    return grow(_table(sample.x.to_list()), sample.y.to_numpy())
 
 
 def quality_score(model: Trees, text: str = "text") -> Column:
     """Score from 0 to 1 of each text, higher for likelier label 1. Null texts score like empty ones."""
     def score(texts: pa.Array) -> pa.Array:
-        rows = np.array([text_statistics(t) for t in byte_texts(texts)]).reshape(len(texts), -1)
-        return pa.array(model.score(rows) if len(rows) else [], pa.float64())
+        return pa.array(model.score(_table([text_statistics(t) for t in byte_texts(texts)])), pa.float64())
     return F.arrow_udf(score, "double")(F.col(f"`{text}`"))
