@@ -197,7 +197,7 @@ def test_toxicity_knows_misspellings(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
     tests = [(rude("grumblefoool"), 1), (rude("Grumblfool"), 1), (" ".join(plain()), 0), (None, 0), ("", 0)]
     scores = [r.s for r in spark.createDataFrame(tests, "text string, label int").coalesce(1).select(toxicity.toxicity_score(model).alias("s")).collect()]
-    assert min(scores[:2]) > 0.5 > max(scores[2:])
+    assert min(scores[:2]) > 0.3 > max(scores[2:])  # the cut that the scoring job uses
 
 
 def test_replies_are_linked_and_unquoted(spark):
