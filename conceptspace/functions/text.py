@@ -89,21 +89,25 @@ def decode_entities_fully(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _decode_until_stable(v) if isinstance(v, str) else v)
 
 
-# Wiki markup: innermost templates have no braces inside.
-_INNER_TEMPLATE = r"\{\{[^{}]*\}\}"
+# Wiki markup: innermost templates hold no other template; single braces in them come in pairs, or else stray.
+_INNER_TEMPLATE = r"\{\{(?:[^{}]|\{[^{}]*\})*\}\}"
+_STRAY_BRACE_TEMPLATE = r"\{\{(?:(?!\{\{|\}\}).)*\}\}"
+_INNER_LINK = r"\[\[([^\[\]]*)\]\]"
 
 
 @F.pandas_udf(T.StringType())
 def strip_templates(s: pd.Series) -> pd.Series:
     """Remove ``{{...}}`` templates innermost first until none remain."""
     import re
-    pat = re.compile(_INNER_TEMPLATE, re.S)
+    pat, stray = re.compile(_INNER_TEMPLATE, re.S), re.compile(_STRAY_BRACE_TEMPLATE, re.S)
 
     def strip(v):
         if not isinstance(v, str):
             return v
         while "{{" in v:
             w = pat.sub("", v)
+            if w == v:
+                w = stray.sub("", v)
             if w == v:
                 return w
             v = w
@@ -112,6 +116,25 @@ def strip_templates(s: pd.Series) -> pd.Series:
     return s.map(strip)
 
 
+@F.pandas_udf(T.StringType())
+def unwrap_links(s: pd.Series) -> pd.Series:
+    """Replace ``[[target|label]]`` by its label and ``[[target]]`` by the target, innermost first until none
+    remain; links whose target has a namespace prefix go, with what they hold."""
+    import re
+    pat = re.compile(_INNER_LINK)
+
+    def shown(m):
+        target, bar, label = m[1].partition("|")
+        return "" if ":" in target else label if bar else target
+
+    def unwrap(v):
+        while isinstance(v, str) and (w := pat.sub(shown, v)) != v:
+            v = w
+        return v
+
+    return s.map(unwrap)
+
+
 def html_visible_text(raw: Column) -> Column:
     """Visible text of an HTML page.
 
@@ -142,9 +165,7 @@ def wiki_plain_text(raw: Column) -> Column:
     t = F.regexp_replace(t, r"(?is)<ref\b[^>]*>.*?</ref\s*>", "")
     t = F.regexp_replace(t, r"(?s)<[^>]*>", "")
     t = strip_templates(t)
-    t = F.regexp_replace(t, r"\[\[[^\[\]|]*:[^\[\]]*\]\]", "")
-    t = F.regexp_replace(t, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
-    t = F.regexp_replace(t, r"\[\[([^\[\]|]*)\]\]", "$1")
+    t = unwrap_links(t)
     t = F.regexp_replace(t, r"(?m)^[ \t]*(\{\||\|-|\|\}|\|).*$", "")
     t = F.regexp_replace(t, r"''+", "")
     t = F.regexp_replace(t, r"(?m)^[ \t]*=+|=+[ \t]*$", "")

@@ -1,4 +1,4 @@
-"""The topic-relatedness study over wiki category exports, as staged Spark jobs.
+"""How the topics of wiki category exports relate, as staged Spark jobs.
 
 Stages (each written once to a store folder and read back by later jobs):
 
@@ -21,7 +21,7 @@ from conceptspace.model import ConceptModel
 from conceptspace.operators.corpus import build_corpus
 from conceptspace.operators.normalize import normalize_documents
 from conceptspace.operators.weighting import term_counts
-from conceptspace.session import checkpoint_root, local_path, path_exists, rename_path, ship_package
+from conceptspace.session import checkpoint_root, file_system, path_exists, rename_path, ship_package
 from conceptspace.sources.tables import Lexicons, read_table, table_path
 
 _OPEN: dict[tuple, "Study"] = {}
@@ -29,20 +29,8 @@ _OPEN: dict[tuple, "Study"] = {}
 
 def _file_stamps(spark: SparkSession, path: str) -> list[str]:
     """(name, size, modification time) of every file under ``path``."""
-    lp = local_path(path)
     out = []
-    if lp is not None:
-        if os.path.isfile(lp):
-            st = os.stat(lp)
-            return [f"{os.path.basename(lp)}:{st.st_size}:{int(st.st_mtime)}"]
-        for root, _, files in os.walk(lp):
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                out.append(f"{os.path.relpath(os.path.join(root, f), lp)}:{st.st_size}:{int(st.st_mtime)}")
-        return sorted(out)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     it = fs.listFiles(hpath, True)
@@ -71,7 +59,7 @@ def _code_stamp() -> str:
 
 def _input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> str:
     """A key for the stored stages: the code version, the input folder and its files' sizes and stamps."""
-    h = hashlib.sha1((os.path.abspath(data_dir) if local_path(data_dir) is not None else data_dir).encode())
+    h = hashlib.sha1(data_dir.encode())
     h.update(_code_stamp().encode())
     for name in names:
         h.update(name.encode())
@@ -91,7 +79,8 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not path_exists(spark, path):
         tmp = f"{path}.writing-{os.urandom(6).hex()}"
         df.write.parquet(tmp)
-        rename_path(spark, tmp, path)
+        if not rename_path(spark, tmp, path) and not path_exists(spark, path):
+            raise OSError(f"could not publish {tmp} as {path}")
     return spark.read.parquet(path)
 
 
@@ -111,7 +100,8 @@ class Study:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Study":
-        key = (id(spark), os.path.abspath(data_dir))
+        """The study of a folder. One that is open is used again unless the folder's tables have changed."""
+        key = (spark.sparkContext.applicationId, data_dir, _input_signature(spark, data_dir, cls.INPUTS))
         if key not in _OPEN:
             _OPEN[key] = cls(spark, data_dir)
         return _OPEN[key]

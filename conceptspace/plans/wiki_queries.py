@@ -1,4 +1,4 @@
-"""Jobs of the topic-relatedness study over wiki exports.
+"""Jobs that ask how the topics of wiki exports relate.
 
 Every function takes ``(spark, data_dir, ...)`` and returns a DataFrame.  The
 corpus, its lemmas and the fitted model are stages of :class:`Study`, built

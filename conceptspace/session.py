@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="conceptspace-ckpt-")
         try:
             spark.conf.set("spark.checkpoint.dir", root)
@@ -40,38 +42,25 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/conceptspace/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path in it, resolved as Spark's readers resolve it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically publish a folder written under a temporary name."""
-    lp_src, lp_dst = local_path(src), local_path(dst)
-    if lp_src is not None and lp_dst is not None:
-        try:
-            os.rename(lp_src, lp_dst)
-            return True
-        except OSError:
-            return False
-    jvm = spark.sparkContext._jvm
-    hsrc = jvm.org.apache.hadoop.fs.Path(src)
-    fs = hsrc.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)))
+    """Publish a folder written under a temporary name; False if ``dst`` is there already.
+
+    Some file systems would move the folder into an existing one, so that case is told apart first.
+    """
+    fs, source = file_system(spark, src)
+    target = file_system(spark, dst)[1]
+    return not fs.exists(target) and bool(fs.rename(source, target))
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -124,12 +113,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    lp = local_path(path)
-    if lp is not None:
-        return sorted(d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d))) if os.path.isdir(lp) else []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -75,7 +75,10 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Page elements read with the declared schema, with the category taken from the file path."""
     df = (spark.read.format("xml").options(**XML_OPTIONS).schema(PAGE_SCHEMA)
           .option("recursiveFileLookup", "true").load(path))
-    return df.withColumn("category", F.regexp_extract(F.col("_metadata.file_path"), r"category=([^/]+)/", 1))
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"category=([^/]+)/", 1)
+    for _ in range(2):  # the folder's name is encoded, and once more in the path; a plus sign is one
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return df.withColumn("category", name)
 
 
 def page_revision_rows(exports: DataFrame) -> DataFrame:

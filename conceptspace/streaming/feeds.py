@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conceptspace.session import local_path
+from conceptspace.session import file_system
 from conceptspace.sources.tables import SCHEMAS
 
 
@@ -19,7 +19,7 @@ def parquet_stream(spark: SparkSession, path: str, table: str, max_files_per_tri
     reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lp = local_path(path)
-    if lp is not None and os.path.isfile(lp):
-        return reader.option("pathGlobFilter", os.path.basename(lp)).parquet(os.path.dirname(path) or ".")
+    fs, hpath = file_system(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)

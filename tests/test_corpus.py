@@ -1,6 +1,7 @@
 """Corpus assembly, export checks and dense numbering on small built tables."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,30 @@ def test_dense_number_is_total_and_gapless(spark):
     assert [r["n"] for r in rows] == list(range(5000))
     keys = [(r["g"], -r["k"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_changed_tables_are_noticed(spark, scratch, data_root):
+    import shutil
+    from conceptspace.plans import wiki_queries as wq
+    names = ["wiki_pages", "wiki_revisions", "stop_words", "pos_lexicon", "lemma_exceptions", "suffix_rules", "lemma_dictionary"]
+    counts = []
+    for size in ("odd", "sf0.001"):
+        for name in names:
+            shutil.copyfile(os.path.join(data_root, size, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+        spark.catalog.clearCache()
+        counts.append(wq.build_corpus(spark, scratch).count())
+        assert counts[-1] == wq.build_corpus(spark, os.path.join(data_root, size)).count()
+    assert counts[0] != counts[1]
+
+
+def test_paths_on_another_default_file_system(spark, scratch, data_root):
+    """A path without a scheme is read where Spark would read it."""
+    from conceptspace.session import path_exists
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.tables.link./data", f"file://{os.path.realpath(data_root)}")
+    conf.set("fs.defaultFS", "viewfs://tables/")
+    try:
+        assert path_exists(spark, "/data/odd/wiki_pages.parquet") and not path_exists(spark, data_root + "/odd")
+    finally:
+        conf.set("fs.defaultFS", before)

@@ -113,6 +113,14 @@ def test_wiki_markup(spark):
     assert got[1] == "Intro text with refs label and Plain bold Head tag"
 
 
+def test_nested_wiki_markup(spark):
+    # Made-up markup for the test.
+    cases = {"a {{math|x^{2}}} b": "a b", "a {{x|{{y}}}} b": "a b", "a {{x { y}} b": "a b",
+             "see [[File:a.jpg|thumb|by [[Dust]] here]] now": "see now", "[[A|b [[c]] d]]": "b c d"}
+    df = spark.createDataFrame(list(cases.items()), "raw string, want string")
+    assert all(r.t == r.want for r in df.select("want", wiki_plain_text(F.col("raw")).alias("t")).collect())
+
+
 def test_html_text(spark):
     html = ("<html><head><style>p {}</style><SCRIPT>var s='</p>';</script></head>"
             "<body><!-- c --><p>Caf&eacute;&nbsp;au   lait</p>\n<div>x &amp;amp; y</div></body></html>")
