@@ -8,7 +8,6 @@ counts as toxic as its worst passage, so one insult in a long text is not averag
 
 from __future__ import annotations
 
-import zlib
 from array import array
 from dataclasses import dataclass
 
@@ -22,12 +21,26 @@ from conceptspace.llm.common import byte_texts, prepare
 BUCKETS = 1 << 17        # n-gram vectors; n-grams are hashed into them
 PASSAGE = 6              # words that are averaged
 CACHED_WORDS = 300_000   # word scores that a task remembers
-
-
-def subwords(word: bytes) -> list[int]:
-    """Buckets of the n-grams of 3 to 7 bytes of a lower-case word with marked ends, and of the whole word."""
-    w = b"<" + word + b">"
-    return [zlib.crc32(w) % BUCKETS, *[zlib.crc32(w[i:i + n]) % BUCKETS for n in range(3, 8) for i in range(len(w) - n + 1)]]
+TEXTS_AT_ONCE = 200      # texts whose new words are looked up together
+
+
+def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bucket) of every n-gram of 3 to 7 bytes of lower-case words with marked ends, ordered by word."""
+    marked = [b"<" + w + b">" for w in words]
+    lengths = np.array([len(w) for w in marked], np.int64)
+    data = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64)
+    word, left = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
+    code, owners, buckets = np.zeros(len(data), np.uint64), [word[:0]], [word[:0]]
+    for n in range(1, 8):
+        code = code[:len(data) - n + 1] * np.uint64(0x100000001B3) + data[n - 1:] + np.uint64(1)
+        if n >= 3:
+            whole = left[:len(code)] >= n
+            owners.append(word[:len(code)][whole])
+            mixed = code[whole] * np.uint64(0x9E3779B97F4A7C15)
+            buckets.append((mixed >> np.uint64(40)).astype(np.int64) % BUCKETS)
+    owner, bucket = np.concatenate(owners), np.concatenate(buckets)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], bucket[order]
 
 
 @dataclass
@@ -37,8 +50,9 @@ class WordScores:
     weight: np.ndarray
     base: float
 
-    def word(self, word: bytes) -> float:
-        return float(self.weight[subwords(word)].mean())
+    def words(self, words: list[bytes]) -> list[float]:
+        owner, bucket = subwords(words)
+        return (np.bincount(owner, self.weight[bucket], len(words)) / np.bincount(owner, minlength=len(words))).tolist()
 
 
 def worst_passage(scores: np.ndarray) -> tuple[int, float]:
@@ -63,11 +77,8 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
         stream.extend([number.setdefault(w, len(number)) for w in t.lower().split()])
         stream.extend([-1] * PASSAGE)
         edges.append(len(stream))
-    flat, lengths = array("i"), array("i")
-    for w in number:
-        grams = subwords(w)
-        flat.extend(grams)
-        lengths.append(len(grams))
+    owner, flat = subwords(list(number))
+    lengths = np.bincount(owner, minlength=len(number))
     filler = len(number)
     flat, lengths = np.append(flat, BUCKETS), np.append(lengths, 1)
     begin, words_of = np.cumsum(lengths) - lengths, np.where(np.array(stream) < 0, filler, stream)
@@ -127,16 +138,15 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
 
 
 def toxicity_score(model: WordScores, text: str = "text") -> Column:
-    """Score from 0 to 1 of each text, higher for likelier toxic. Null and empty texts score like harmless words."""
+    """Score from 0 to 1 of each text, higher for likelier toxic. Texts without words, null ones too, score 0."""
     def score(texts: pa.Array) -> pa.Array:
-        known, out = {}, []
-        for t in byte_texts(texts):
-            words = t.lower().split()
-            for w in words:
-                if w not in known:
-                    known[w] = model.word(w)
-            out.append(worst_passage(np.array([known[w] for w in words]))[1] + model.base)
+        known, out, all_texts = {}, [], byte_texts(texts)
+        for at in range(0, len(all_texts), TEXTS_AT_ONCE):
+            split = [t.lower().split() for t in all_texts[at:at + TEXTS_AT_ONCE]]
+            new = list({w for words in split for w in words if w not in known})
+            known.update(zip(new, model.words(new)))
+            out += [worst_passage(np.array([known[w] for w in words]))[1] + model.base if words else -np.inf for words in split]
             if len(known) > CACHED_WORDS:
                 known.clear()
-        return pa.array(1 / (1 + np.exp(-np.array(out, float))), pa.float64())
+        return pa.array(np.exp(-np.logaddexp(0, -np.array(out, float))), pa.float64())
     return F.arrow_udf(score, "double")(F.col(f"`{text}`"))
