@@ -77,11 +77,18 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
         stream.extend([number.setdefault(w, len(number)) for w in t.lower().split()])
         stream.extend([-1] * PASSAGE)
         edges.append(len(stream))
-    owner, flat = subwords(list(number))
-    lengths = np.bincount(owner, minlength=len(number))
+    names, flat, lengths = list(number), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    found = []
+    for at in range(0, len(names), 20_000):  # a few words at a time, since this runs where memory is scarce
+        owner, bucket = subwords(names[at:at + 20_000])
+        found.append((bucket.astype(np.int32), np.bincount(owner).astype(np.int32)))
+    if found:
+        flat, lengths = (np.concatenate(x) for x in zip(*found))
+    del names, found
     filler = len(number)
-    flat, lengths = np.append(flat, BUCKETS), np.append(lengths, 1)
-    begin, words_of = np.cumsum(lengths) - lengths, np.where(np.array(stream) < 0, filler, stream)
+    flat, lengths = np.append(flat, np.int32(BUCKETS)), np.append(lengths, np.int32(1))
+    begin, words_of = np.cumsum(lengths) - lengths, np.array(stream)
+    words_of[words_of < 0] = filler
     del number, stream
     vectors = rng.normal(0, 0.1, (BUCKETS + 1, size))
     vectors[-1] = 0
@@ -128,11 +135,11 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
     return WordScores((vectors[:-1] @ (top[:, 1] - top[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 2_000) -> WordScores:
-    """Fit on (text, label 0 or 1): at most ``most_rows`` rows of each label, those with the smallest hash of the text."""
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 1_000) -> WordScores:
+    """Fit on (text, label 0 or 1): at most ``most_rows`` toxic rows and twice as many clean ones, those with the smallest hash of the text."""
     prepare(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == k).select(F.coalesce(text, F.lit("")).alias("text"), F.lit(k).alias("label"))
-                    .orderBy(F.xxhash64("text")).limit(most_rows).toPandas() for k in (1, 0))
+                    .orderBy(F.xxhash64("text")).limit(most_rows * (2 - k)).toPandas() for k in (1, 0))
     texts = [t.encode() for t in [*toxic.text, *clean.text]]
     return train(texts, np.array([*toxic.label, *clean.label], int))
 
