@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = None
+SENT_FLOATS = 2_000_000  # of query vectors that go to every task (16 MB)
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 4096
 CHUNK_ROWS = 1024
 RANK_DECIMALS = 9
@@ -222,6 +223,12 @@ def _chunked_row_top(a: pd.DataFrame, b: pd.DataFrame, n: int, exclude_same: boo
     return pd.concat(parts, ignore_index=True)
 
 
+def _best_per_row(found: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The n best neighbours of each id, by rounded score, then neighbour id."""
+    order = np.lexsort((found["neighbor_id"], -_np_rank_key(found["score"].to_numpy()), found["id"]))
+    return found.iloc[order].groupby("id", sort=False).head(n)
+
+
 def _rank_neighbors(local: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy("id").orderBy(rank_key(F.col("score")).desc(), F.col("neighbor_id").asc())
     ranked = local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
@@ -248,15 +255,30 @@ def search(queries: DataFrame, targets: DataFrame, n: int, query_col: str = "qid
            target_col: str = "id", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """For every query row, the n target rows with the highest cosine.
 
-    Returns (qid, rank, id, score).  Queries and targets are blocked
-    separately and every query block meets every target block once.  The
-    query vectors are checkpointed first, so sizing the blocks does not
-    compute them twice.
+    Returns (qid, rank, id, score).  When a size check finds the query vectors
+    small, they go to every task, which scans its targets where they lie and
+    passes on its n best per query.  Larger query tables are blocked like the
+    targets, and every query block meets every target block once.  The query
+    vectors are checkpointed first, so sizing does not compute them twice.
     """
     from conceptspace.session import checkpoint_root
     checkpoint_root(queries.sparkSession)
     queries = queries.checkpoint(eager=True)
-    nq = _block_count(queries.count(), block_rows)
+    n_queries, floats = queries.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()
+    if block_rows is None and floats <= SENT_FLOATS:
+        sent = queries.select(F.col(query_col).alias("id"), "vector").toPandas().sort_values("id")
+
+        def scan(batches):
+            best = None
+            for pdf in batches:
+                found = _chunked_row_top(sent, pdf.sort_values("id"), n, False)
+                best = found if best is None else _best_per_row(pd.concat([best, found], ignore_index=True), n)
+            if best is not None:
+                yield best
+
+        local = targets.select(F.col(target_col).alias("id"), "vector").mapInPandas(scan, NEIGHBOR_SCHEMA)
+        return _rank_neighbors(local, n).select(F.col("id").alias("qid"), "rank", F.col("neighbor_id").alias("id"), "score")
+    nq = _block_count(n_queries, block_rows)
     nt = _block_count(targets.count(), block_rows)
     q = queries.select(F.col(query_col).alias("id"), "vector", F.lit(0).alias("side"))
     q = q.withColumn("ta", _assign_blocks(q, "id", nq)).withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(nt - 1))))
@@ -397,15 +419,15 @@ def pair_count(vecs: DataFrame) -> int:
 
 
 def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact: bool = False,
-                   tolerance: float = 0.001, bins: int = 4096, max_passes: int = 6,
+                   tolerance: float = 0.001, bins: int = 4096,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> list[tuple[float, float]]:
     """Scores at 1-based ascending positions ``max(1, ceil(p * P))`` of all P pair cosines.
 
     Histograms over the pair scores are refined around each target position
-    until the target bucket is resolved: exactly (a bucket holding one value,
-    or few enough scores to select from) or, when ``exact`` is False, to a
-    bucket edge within ``tolerance * P`` positions.  Only histograms
-    (``bins`` rows) reach the driver.
+    until the target bucket is resolved: exactly (a bucket holding one value)
+    or, when ``exact`` is False, to a bucket edge within ``tolerance * P``
+    positions.  Every pass narrows a window ``bins`` times, so a few resolve any
+    double.  Only histograms (``bins`` rows) reach the driver.
     """
     total = pair_count(vecs)
     if total == 0:
@@ -415,9 +437,7 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
     results: dict[float, float] = {}
     # Each pending target: (p, position within window, lo, hi)
     pending = [(p, targets[p], -1.0, 1.0) for p in ps]
-    for _ in range(max_passes):
-        if not pending:
-            break
+    while pending:
         nxt = []
         windows = sorted({(lo, hi) for _, _, lo, hi in pending})
         hists = _pair_histograms(vecs, id_col, windows, bins, block_rows)
@@ -426,10 +446,10 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
             cum = 0
             rows = []
             for r in hist:
-                rows.append((cum + 1, cum + r["n"], r["lo"], r["hi"], r["bucket"]))
+                rows.append((cum + 1, cum + r["n"], r["lo"], r["hi"]))
                 cum += r["n"]
             for p, t, plo, phi in [x for x in pending if (x[2], x[3]) == (lo, hi)]:
-                for start, end, blo, bhi, bucket in rows:
+                for start, end, blo, bhi in rows:
                     if start <= t <= end:
                         if blo == bhi:
                             results[p] = blo
@@ -438,15 +458,9 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
                         elif end - t <= slack:
                             results[p] = bhi
                         else:
-                            width = (hi - lo) / bins
-                            nlo = lo + bucket * width
-                            nhi = hi if bucket == bins - 1 else lo + (bucket + 1) * width
-                            nlo, nhi = max(nlo, blo), min(nhi, bhi)
-                            nxt.append((p, t - start + 1, nlo, nhi))
+                            nxt.append((p, t - start + 1, blo, bhi))
                         break
         pending = nxt
-    for p, t, lo, hi in pending:
-        results[p] = lo if exact is False else _select_exact(vecs, id_col, lo, hi, t, block_rows)
     out, running = [], -math.inf
     for p in ps:
         running = max(running, results[p])
@@ -454,12 +468,6 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
     return out
 
 
-def _select_exact(vecs: DataFrame, id_col: str, lo: float, hi: float, t: int, block_rows: int) -> float:
-    pairs = pairs_in_range(vecs, lo, hi, id_col, block_rows)
-    row = pairs.orderBy("score").limit(t).agg(F.max("score")).first()
-    return float(row[0])
-
-
 def pairs_in_range(vecs: DataFrame, lo: float, hi: float, id_col: str = "id",
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All pairs (id_a < id_b) whose cosine lies in [lo, hi]."""
@@ -485,6 +493,15 @@ def _grouped_self_tasks(vecs: DataFrame, block_rows: int | None) -> DataFrame:
     return j.select("id", "vector", "grp", "blk", F.least("blk", "p").alias("ta"), F.greatest("blk", "p").alias("tb"))
 
 
+def _buckets(mat: np.ndarray, tables: int, bits: int, seed: int) -> np.ndarray:
+    """Bucket number of every row in every table; one table's planes don't depend on how many there are."""
+    out = np.zeros((len(mat), tables), np.int64)
+    for t in range(tables if bits else 0):
+        planes = np.random.default_rng((seed, t)).standard_normal((mat.shape[1], bits))
+        out[:, t] = ((mat @ planes) > 0) @ (1 << np.arange(bits))
+    return out
+
+
 def lsh_signatures(vecs: DataFrame, tables: int, bits: int, seed: int = 17) -> DataFrame:
     """Random-hyperplane signatures: (id, vector, grp) with one row per hash table.
 
@@ -493,25 +510,14 @@ def lsh_signatures(vecs: DataFrame, tables: int, bits: int, seed: int = 17) -> D
     dropped (their cosine with everything is 0.0).
     """
     def run(batches):
-        planes = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            mat = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["vector"]])
-            if planes is None:
-                rng = np.random.default_rng(seed)
-                planes = rng.standard_normal((tables, mat.shape[1], bits))
-            nz = np.linalg.norm(mat, axis=1) > 0
-            ids = pdf["id"].to_numpy()[nz]
-            vec_list = [v for v, keep in zip(pdf["vector"], nz) if keep]
-            mat = mat[nz]
-            for t in range(tables):
-                sig = np.zeros(mat.shape[0], dtype=np.int64)
-                if bits:
-                    hb = (mat @ planes[t]) > 0
-                    sig = (hb * (1 << np.arange(bits))).sum(axis=1)
-                yield pd.DataFrame({"id": ids, "vector": vec_list,
-                                    "grp": np.array([f"{t}:{s}" for s in sig], dtype=object)})
+            mat = np.vstack(pdf["vector"].to_list())
+            kept = np.flatnonzero(np.linalg.norm(mat, axis=1) > 0)
+            ids, vectors = pdf["id"].to_numpy()[kept], [pdf["vector"].iloc[i] for i in kept]
+            for t, signature in enumerate(_buckets(mat[kept], tables, bits, seed).T):
+                yield pd.DataFrame({"id": ids, "vector": vectors, "grp": [f"{t}:{s}" for s in signature]})
 
     return vecs.select("id", "vector").mapInPandas(run, "id bigint, vector array<double>, grp string")
 
@@ -521,9 +527,46 @@ def _lsh_bits(n: int, block_rows: int | None) -> int:
     return max(0, math.ceil(math.log2(max(1, n) / block_rows))) if n > block_rows else 0
 
 
-def approx_top_pairs(vecs: DataFrame, n: int, tables: int = 6, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Approximate most similar pairs: exact scores on pairs that share an LSH bucket."""
-    bits = _lsh_bits(vecs.count(), block_rows)
+def choose_tables(a: np.ndarray, b: np.ndarray, bits: int, recall: float, seed: int = 17, most: int = 64) -> tuple[int, int]:
+    """(tables, bits): the fewest tables in which a share ``recall`` of the neighbours a[i], b[i] meet.
+
+    If ``most`` tables are too few, buckets get larger by one bit less; without bits all rows meet.
+    """
+    while bits and len(a):
+        met = np.logical_or.accumulate(_buckets(a, most, bits, seed) == _buckets(b, most, bits, seed), axis=1).mean(0)
+        if met[-1] >= recall:
+            return int(np.argmax(met >= recall)) + 1, bits
+        bits -= 1
+    return 1, 0
+
+
+def _lsh_plan(vecs: DataFrame, n: int, bits: int | None, recall: float, block_rows: int | None,
+              sample: int = 300) -> tuple[int, int]:
+    """Tables and bits for a wanted recall, from the exact neighbours of a few rows.
+
+    The sample only sets how many tables there are; every row is hashed.
+    """
+    from conceptspace.session import checkpoint_root
+    checkpoint_root(vecs.sparkSession)
+    bits = _lsh_bits(vecs.count(), block_rows) if bits is None else bits
+    if not bits:
+        return 1, 0
+    some = vecs.select("id", "vector").orderBy(F.xxhash64("id")).limit(sample)
+    pairs = search(some, vecs, n + 1, query_col="id").where("qid != id and score > 0").select("qid", "id")
+    ends = (pairs.join(F.broadcast(some.select(F.col("id").alias("qid"), F.col("vector").alias("a"))), "qid"))
+    ends = vecs.select("id", F.col("vector").alias("b")).join(F.broadcast(ends), "id").toPandas()
+    if ends.empty:
+        return 1, 0
+    return choose_tables(np.vstack(ends["a"].to_list()), np.vstack(ends["b"].to_list()), bits, recall)
+
+
+def approx_top_pairs(vecs: DataFrame, n: int, recall: float = 0.95, bits: int | None = None,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate most similar pairs: exact scores on pairs that share an LSH bucket.
+
+    If the buckets hold fewer than n pairs, all pairs are compared.
+    """
+    tables, bits = _lsh_plan(vecs, 10, bits, recall, block_rows)
     tagged = _grouped_self_tasks(lsh_signatures(vecs, tables, bits), block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -531,13 +574,20 @@ def approx_top_pairs(vecs: DataFrame, n: int, tables: int = 6, block_rows: int =
 
     local = tagged.groupBy("grp", "ta", "tb").applyInPandas(run, PAIR_SCHEMA).dropDuplicates(["id_a", "id_b"])
     order = [rank_key(F.col("score")).desc(), F.col("id_a").asc(), F.col("id_b").asc()]
-    top = local.orderBy(*order).limit(n)
+    top = local.orderBy(*order).limit(n).checkpoint()
+    if top.count() < n:
+        return top_pairs(vecs, n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id_a", "id_b", "score")
 
 
-def approx_neighbors(vecs: DataFrame, n: int, tables: int = 6, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Approximate neighbour lists from LSH buckets; zero vectors get the n smallest other ids at 0.0."""
-    bits = _lsh_bits(vecs.count(), block_rows)
+def approx_neighbors(vecs: DataFrame, n: int, recall: float = 0.95, bits: int | None = None,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate neighbour lists from LSH buckets; zero vectors get the n smallest other ids at 0.0.
+
+    Rows that meet fewer than n others in their buckets are compared with all rows.
+    """
+    from conceptspace.functions.vectors import norm
+    tables, bits = _lsh_plan(vecs, n, bits, recall, block_rows)
     tagged = _grouped_self_tasks(lsh_signatures(vecs, tables, bits), block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -548,16 +598,20 @@ def approx_neighbors(vecs: DataFrame, n: int, tables: int = 6, block_rows: int =
         return pd.concat(parts, ignore_index=True)
 
     local = tagged.groupBy("grp", "ta", "tb").applyInPandas(run, NEIGHBOR_SCHEMA).dropDuplicates(["id", "neighbor_id"])
-    from conceptspace.functions.vectors import norm
+    found = _rank_neighbors(local, n).drop("rank").checkpoint()
+    full = found.groupBy("id").count().where(F.col("count") >= n)
+    is_zero = ~(norm(F.col("vector")) > 0)
+    short = vecs.where(~is_zero).select("id", "vector").join(full, "id", "left_anti")
+    again = search(short, vecs, n + 1, query_col="id").where("qid != id").select(F.col("qid").alias("id"), F.col("id").alias("neighbor_id"), "score")
     # A zero vector scores 0.0 with everything, so its neighbours are the n smallest other ids:
     # the n + 1 smallest ids (a bounded list) cover every such row without a join.
     first_ids = [r[0] for r in vecs.select("id").orderBy("id").limit(n + 1).collect()]
     candidates = F.array(*[F.lit(int(i)) for i in first_ids]).cast("array<bigint>")
-    zero_nb = (vecs.where(~(norm(F.col("vector")) > 0))
+    zero_nb = (vecs.where(is_zero)
                .select("id", F.explode(F.slice(F.filter(candidates, lambda x: x != F.col("id")), 1, n))
                        .alias("neighbor_id"))
                .select("id", "neighbor_id", F.lit(0.0).alias("score")))
-    return _rank_neighbors(local.unionByName(zero_nb), n)
+    return _rank_neighbors(found.join(full, "id", "left_semi").unionByName(again).unionByName(zero_nb), n)
 
 
 def _valid_vector(v) -> bool:

@@ -6,10 +6,9 @@ vocabulary is m rows (a parameter), so joins against it are broadcast.
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 VOCAB_COLUMNS = ["term_id", "term", "total_count", "doc_freq", "idf"]
 
@@ -56,31 +55,18 @@ def vocabulary_top_n(counts: DataFrame, n_docs: int, m: int = 1000,
     return _number_top(stats, m, n_docs)
 
 
-def vocabulary_top_n_approx(normalized: DataFrame, counts: DataFrame, n_docs: int, m: int = 1000,
-                            candidates_per_partition: int | None = None) -> DataFrame:
+def vocabulary_top_n_approx(normalized: DataFrame, n_docs: int, m: int = 1000) -> DataFrame:
     """Approximate vocabulary without an exact count of every distinct term.
 
-    Each partition counts its own terms locally and proposes its heaviest
-    ``3m`` terms; the union of proposals, re-ranked by their summed local
-    counts and cut to ``3m`` candidates, is the only set counted exactly
-    (a broadcast semi-join).  Returned counts are exact.
+    A frequent-items sketch over all terms proposes ``3m`` candidates, and only those are counted exactly. It
+    tracks 100 times m terms, so a term that makes up more than about 3 / (100 m) of the corpus can't be lost.
     """
-    k = candidates_per_partition or 3 * m
-
-    def local_top(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf["terms"].explode().dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and len(counts):
-            top = counts.sort_values(ascending=False, kind="stable").head(k)
-            yield pd.DataFrame({"term": top.index.astype(str), "local": top.to_numpy().astype("int64")})
-
-    proposals = normalized.select("terms").mapInPandas(local_top, "term string, local bigint")
-    cands = (proposals.groupBy("term").agg(F.sum("local").alias("est"))
-             .orderBy(F.desc("est"), F.asc("term")).limit(k).select("term"))
-    exact = term_stats(counts.join(F.broadcast(cands), "term", "left_semi"))
-    return _number_top(exact, m, n_docs)
+    terms = normalized.select("doc_id", F.explode("terms").alias("term"))
+    sketch = terms.agg(F.expr(f"approx_top_k(term, {3 * m}, {min(1_000_000, 100 * m)})").alias("top"))
+    candidates = sketch.select(F.explode("top.item").alias("term"))
+    counts = (terms.join(F.broadcast(candidates), "term", "left_semi")
+              .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    return _number_top(term_stats(counts), m, n_docs)
 
 
 def tfidf_weights(counts: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -98,56 +84,12 @@ def sparse_rows(weights: DataFrame, value: str = "weight") -> DataFrame:
             .select("doc_id", F.col("e.t").alias("term_ids"), F.col("e.w").alias("weights")))
 
 
-def _murmur3_x86_32(data: bytes, seed: int) -> int:
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    n = len(data)
-    nblocks = n // 4
-    for i in range(nblocks):
-        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    tail = data[4 * nblocks:]
-    k = 0
-    if len(tail) == 3:
-        k ^= tail[2] << 16
-    if len(tail) >= 2:
-        k ^= tail[1] << 8
-    if len(tail) >= 1:
-        k ^= tail[0]
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-def hashing_tf(counts: DataFrame, buckets: int = 262144, seed: int = 42) -> DataFrame:
-    """(doc_id, bucket, tf): term counts folded into hash buckets.
-
-    The bucket of a term is the standard 32-bit MurmurHash3 (x86) of its
-    UTF-8 bytes, signed, modulo ``buckets`` and made non-negative — the same
-    hashing as Spark ML's ``HashingTF``.  Each distinct term is hashed once in
-    an Arrow batch and the small term-to-bucket table is joined back.
-    """
-    @F.pandas_udf(T.IntegerType())
-    def bucket_of(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: _murmur3_x86_32(t.encode("utf-8"), seed) % buckets).astype("int32")
-
-    distinct_terms = counts.select("term").distinct()
-    term_bucket = distinct_terms.select("term", bucket_of("term").alias("bucket"))
-    return (counts.join(term_bucket, "term")
-            .groupBy("doc_id", "bucket").agg(F.sum("tf").cast("bigint").alias("tf")))
+def hashing_tf(normalized: DataFrame, buckets: int = 262144) -> DataFrame:
+    """(doc_id, bucket, tf): terms counted in the hash buckets of Spark ML's ``HashingTF``, document by document."""
+    hashed = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="v").transform(normalized.select("doc_id", "terms"))
+    vector = F.unwrap_udt("v")
+    return (hashed.select("doc_id", F.explode(F.arrays_zip(vector.indices.alias("bucket"), vector["values"].alias("tf"))).alias("e"))
+            .select("doc_id", F.col("e.bucket").alias("bucket"), F.col("e.tf").cast("bigint").alias("tf")))
 
 
 def term_cooccurrence(normalized: DataFrame, vocab: DataFrame, window: int = 5) -> DataFrame:
@@ -201,5 +143,3 @@ def ppmi_rows(ppmi_df: DataFrame, vocab: DataFrame) -> DataFrame:
                                    F.col("ppmi").alias("weight")))
             .where(F.col("weight") != 0))
     return sparse_rows(both)
-
-

@@ -22,6 +22,7 @@ from conceptspace.operators.weighting import (hashing_tf as hashing_tf_op, ppmi
                                               term_cooccurrence as cooc_op, tfidf_weights as tfidf_op,
                                               vocabulary_top_n as vocab_op, vocabulary_top_n_approx as vocab_approx_op)
 from conceptspace.plans.study import Study
+from conceptspace.session import broadcast_if_small, checkpoint_root
 
 # Vocabulary size and number of concepts of the study's model.
 M, K = 1000, 100
@@ -122,9 +123,9 @@ def vocabulary_pruned(spark: SparkSession, data_dir: str, m: int = M, min_df: in
 
 
 def vocabulary_top_n_approx(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
-    """Approximate vocabulary from per-partition heavy hitters, with exact counts."""
+    """Approximate vocabulary from a frequent-items sketch, with exact counts."""
     st = _study(spark, data_dir)
-    return vocab_approx_op(st.normalized(), st.counts(), st.n_docs(), m)
+    return vocab_approx_op(st.normalized(), st.n_docs(), m)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
@@ -135,7 +136,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str, buckets: int = 262144) -> DataFrame:
     """Term counts per document in MurmurHash3 buckets, without a vocabulary."""
-    return hashing_tf_op(_study(spark, data_dir).counts(), buckets)
+    return hashing_tf_op(_study(spark, data_dir).normalized(), buckets)
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
@@ -419,37 +420,45 @@ def doc_pairs_least_similar(spark: SparkSession, data_dir: str, n: int | None =
     return _doc_pairs(spark, data_dir, n, True)
 
 
-def _resolved_doc_pairs(spark, data_dir):
-    st = _study(spark, data_dir)
+def _resolved_doc_pairs(st: Study) -> DataFrame:
+    """Pair requests with the doc_id of both sides; only documents that are asked for leave the corpus scan."""
     req = st.table("doc_pair_requests")
-    keys = st.corpus().select("doc_id", "page_id", "category")
+    asked = (req.select(F.col("page_a").alias("page_id"), F.col("category_a").alias("category"))
+             .union(req.select("page_b", "category_b")).distinct())
+    keys = st.corpus().select("doc_id", "page_id", "category").join(
+        broadcast_if_small(asked), ["page_id", "category"], "left_semi")
     ka = keys.select(F.col("doc_id").alias("doc_id_a"), F.col("page_id").alias("page_a"),
                      F.col("category").alias("category_a"))
     kb = keys.select(F.col("doc_id").alias("doc_id_b"), F.col("page_id").alias("page_b"),
                      F.col("category").alias("category_b"))
-    return req.join(ka, ["page_a", "category_a"], "left").join(kb, ["page_b", "category_b"], "left")
+    checkpoint_root(req.sparkSession)
+    return req.join(ka, ["page_a", "category_a"], "left").join(kb, ["page_b", "category_b"], "left").checkpoint()
+
+
+def _with_both_docs(requests: DataFrame, docs: DataFrame, value: str) -> DataFrame:
+    """Add ``value`` of both documents of each resolved request as columns a and b."""
+    wanted = (requests.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
+              .where("doc_id is not null").distinct())
+    few = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+    return (requests.join(few.select(F.col("doc_id").alias("doc_id_a"), F.col(value).alias("a")), "doc_id_a", "left")
+            .join(few.select(F.col("doc_id").alias("doc_id_b"), F.col(value).alias("b")), "doc_id_b", "left"))
 
 
 def doc_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept-space cosine of the two documents of each pair request."""
-    r = _resolved_doc_pairs(spark, data_dir)
-    dv = _study(spark, data_dir).model(M, K).doc_vectors()
-    r = (r.join(dv.select(F.col("doc_id").alias("doc_id_a"), F.col("vector").alias("va")), "doc_id_a", "left")
-         .join(dv.select(F.col("doc_id").alias("doc_id_b"), F.col("vector").alias("vb")), "doc_id_b", "left"))
+    st = _study(spark, data_dir)
+    r = _with_both_docs(_resolved_doc_pairs(st), st.model(M, K).doc_vectors(), "vector")
     same = F.col("doc_id_a") == F.col("doc_id_b")
-    return r.select("request_id", "doc_id_a", "doc_id_b",
-                    cosine_of_pair(F.col("va"), F.col("vb"), same).alias("score"))
+    return r.select("request_id", "doc_id_a", "doc_id_b", cosine_of_pair(F.col("a"), F.col("b"), same).alias("score"))
 
 
 def doc_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard overlap of the lemma sets of the two documents of each pair request."""
-    r = _resolved_doc_pairs(spark, data_dir)
-    sets = _study(spark, data_dir).normalized().select("doc_id", F.array_distinct("terms").alias("s"))
-    r = (r.join(sets.select(F.col("doc_id").alias("doc_id_a"), F.col("s").alias("sa")), "doc_id_a", "left")
-         .join(sets.select(F.col("doc_id").alias("doc_id_b"), F.col("s").alias("sb")), "doc_id_b", "left"))
+    st = _study(spark, data_dir)
+    r = _with_both_docs(_resolved_doc_pairs(st), st.normalized(), "terms")
     ok = F.col("doc_id_a").isNotNull() & F.col("doc_id_b").isNotNull()
-    inter = F.size(F.array_intersect("sa", "sb")).cast("bigint")
-    union = F.size(F.array_union("sa", "sb"))
+    inter = F.size(F.array_intersect("a", "b")).cast("bigint")
+    union = F.size(F.array_union("a", "b"))
     return r.select("request_id", "doc_id_a", "doc_id_b", F.when(ok, inter).alias("shared"),
                     F.when(ok, F.coalesce(F.try_divide(inter.cast("double"), union), F.lit(0.0))).alias("jaccard"))
 
@@ -590,14 +599,16 @@ def doc_score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def word2vec_vectors(spark: SparkSession, data_dir: str, size: int = 100, min_count: int = 5,
-                     seed: int = 42) -> DataFrame:
-    """Learned term embeddings (Spark ML Word2Vec) from the lemma sequences: (term, vector)."""
+                     seed: int = 42, partitions: int = 8) -> DataFrame:
+    """Learned term embeddings (Spark ML Word2Vec) from the lemma sequences: (term, vector).
+
+    Partitions train side by side and are averaged, so their number is a setting of the model, not of the cluster.
+    """
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
     norm = _study(spark, data_dir).normalized().select("terms")
-    parts = max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="terms", outputCol="v",
-                   maxIter=1, numPartitions=parts).fit(norm)
+                   maxIter=1, numPartitions=partitions).fit(norm)
     return w2v.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
 
 

@@ -200,7 +200,7 @@ def test_hashing_tf_counts(spark, ref):
 
 def test_word2vec_runs(spark, ref):
     vecs = wq.word2vec_vectors(spark, ref["dir"]).limit(5).collect()
-    assert all(len(r["vector"]) == 100 for r in vecs)
+    assert len(vecs) == 5 and all(len(r["vector"]) == 100 for r in vecs)
     nb = wq.word2vec_term_neighbors(spark, ref["dir"]).where(F.col("term_id") < 5).collect()
     assert all(r["term_id"] != r["neighbor_id"] for r in nb)
 
@@ -263,3 +263,23 @@ def test_study_report_has_every_section(spark, ref):
     assert sections == {"important_terms", "important_docs", "similar_term_pairs", "similar_doc_pairs",
                         "term_pair_scores", "doc_pair_scores", "docs_for_term", "category_relatedness",
                         "category_concepts", "keyword_search"}
+
+
+def test_document_pair_requests(spark, ref):
+    docs = {(r["page_id"], r["category"]): d for d, r in ref["corpus"].items()}
+    terms = {r["doc_id"]: set(r["terms"]) for r in wq.normalize_corpus(spark, ref["dir"]).collect()}
+    asked = spark.read.parquet(os.path.join(ref["dir"], "doc_pair_requests.parquet")).collect()
+    cosines = _cos(ref["dv"])
+    scores = {r["request_id"]: r for r in wq.doc_pair_score(spark, ref["dir"]).collect()}
+    shares = {r["request_id"]: r for r in wq.doc_pair_jaccard(spark, ref["dir"]).collect()}
+    assert len(scores) == len(shares) == len(asked)
+    for r in asked:
+        a, b = docs.get((r["page_a"], r["category_a"])), docs.get((r["page_b"], r["category_b"]))
+        score, share = scores[r["request_id"]], shares[r["request_id"]]
+        assert (score["doc_id_a"], score["doc_id_b"]) == (share["doc_id_a"], share["doc_id_b"]) == (a, b)
+        if a is None or b is None:
+            assert score["score"] is None and share["jaccard"] is None
+            continue
+        assert score["score"] == pytest.approx(cosines[a, b], abs=1e-9)
+        both, either = terms[a] & terms[b], terms[a] | terms[b]
+        assert share["shared"] == len(both) and share["jaccard"] == pytest.approx(len(both) / max(1, len(either)))

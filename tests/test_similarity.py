@@ -200,3 +200,31 @@ def test_large_blocks_are_scored_in_chunks(spark):
     for i in range(40):
         exp = sorted((j for j in range(3000) if j != i), key=lambda j: (-round(s[i, j], 9), j))[:3]
         assert [j for _, j in sorted(got[i])] == exp
+
+
+def test_few_queries_are_answered_where_the_targets_lie(vecs):
+    x, ids, df = vecs
+    queries = df.where("id < 60").withColumnRenamed("id", "qid")
+    plain = {(r["qid"], r["rank"]): r["id"] for r in sim.search(queries, df.repartition(5), 7, block_rows=16).collect()}
+    found = sim.search(queries, df.repartition(5), 7)
+    assert {(r["qid"], r["rank"]): r["id"] for r in found.collect()} == plain
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "vector" not in "".join(line for line in plan.splitlines() if "hashpartitioning(ta" in line)
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("bits", [5, 10])
+def test_approximate_neighbors_keep_their_recall_with_many_buckets(spark, bits):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((60, 12))[rng.integers(0, 60, 1500)] + 0.5 * rng.standard_normal((1500, 12))
+    x[:3] = 0
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id bigint, vector array<double>")
+    scores = _cos_matrix(x)
+    np.fill_diagonal(scores, -2)
+    tenth = np.sort(scores, axis=1)[:, -10]
+    rows = sim.approx_neighbors(df, 10, bits=bits).collect()
+    assert len(rows) == 15_000 and len({(r["id"], r["neighbor_id"]) for r in rows}) == 15_000
+    assert sum(r["score"] >= tenth[r["id"]] - 1e-9 for r in rows) >= 0.9 * len(rows)
+    upper = np.sort(scores[np.triu_indices(1500, 1)])[-100]
+    top = sim.approx_top_pairs(df, 100, bits=bits).collect()
+    assert len(top) == 100 and sum(r["score"] >= upper - 1e-9 for r in top) >= 90

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conceptspace.functions.text import html_visible_text, wiki_plain_text
 from conceptspace.operators import normalize as N
-from conceptspace.operators.weighting import _murmur3_x86_32, hashing_tf, term_counts
+from conceptspace.operators.weighting import hashing_tf
 from conceptspace.sources.tables import Lexicons
 
 # Made up for the test.
@@ -130,13 +130,9 @@ def test_html_text(spark):
     assert got == {1: "Café au lait x &amp; y", 2: None, 3: "", 4: "ab <i>"}
 
 
-def test_hashing_matches_spark_ml(spark):
-    from pyspark.ml.feature import HashingTF
-    words = ["abc", "abcd", "h₂o", "x", "élan", "ab"]
-    df = spark.createDataFrame([([w],) for w in words], "t array<string>")
-    vecs = HashingTF(inputCol="t", outputCol="v", numFeatures=262144).transform(df).collect()
-    for w, r in zip(words, vecs):
-        assert int(r["v"].indices[0]) == _murmur3_x86_32(w.encode(), 42) % 262144
-    norm = spark.createDataFrame([(0, ["abc", "abc", "x"]), (1, [])], "doc_id bigint, terms array<string>")
-    rows = {(r["doc_id"], r["bucket"]): r["tf"] for r in hashing_tf(term_counts(norm)).collect()}
-    assert rows == {(0, _murmur3_x86_32(b"abc", 42) % 262144): 2, (0, _murmur3_x86_32(b"x", 42) % 262144): 1}
+def test_hashing_counts_terms_in_murmur_buckets(spark):
+    # 32-bit MurmurHash3 (x86, seed 42) of the UTF-8 bytes, modulo 262144
+    buckets = {'abc': 204392, 'abcd': 58828, 'h₂o': 150990, 'x': 130154, 'élan': 71876}
+    norm = spark.createDataFrame([(0, ["abc", "abc", "x"]), (1, []), (2, list(buckets))], "doc_id bigint, terms array<string>")
+    rows = {(r["doc_id"], r["bucket"]): r["tf"] for r in hashing_tf(norm).collect()}
+    assert rows == {(0, buckets["abc"]): 2, (0, buckets["x"]): 1} | {(2, b): 1 for b in buckets.values()}
