@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from conceptspace.llm.common import byte_texts, prepare
 
+MOST_ROWS = 20_000  # labelled rows to learn from
+
 _LETTERS = np.zeros((9, 256))  # classes of bytes whose shares are statistics
 for _row, _chars in enumerate([b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b".,;:", b"!?",
                                b"#*$%&|<>", b"()[]{}=_/\\@+~^", b" ", b"\n"]):
@@ -99,7 +101,7 @@ def statistics(text: str) -> Column:
     return F.arrow_udf(measure, "array<double>")(F.col(f"`{text}`"))
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 20_000) -> Trees:
+def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = MOST_ROWS) -> Trees:
     """Fit on (text, label 0 or 1). Of more than ``most_rows`` rows, those with the smallest hash of the text are used; rows without a label are not."""
     prepare(labelled.sparkSession)
     sample = (labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(text), label).limit(most_rows)

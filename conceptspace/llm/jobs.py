@@ -6,6 +6,7 @@ Each job is a function ``(spark, data_dir) -> DataFrame`` over the whole ``docum
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,27 +68,34 @@ def _fold(n: int):
     return F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "utf-8")) % n
 
 
-def _labelled(docs: DataFrame, data_dir: str, label: str, learns) -> DataFrame:
+def _labelled(docs: DataFrame, data_dir: str, label: str, learns, most: dict[str, int]) -> DataFrame:
+    """(text, label) of the rows to learn from: of each condition in ``most`` so many, those with the smallest hash of the text.
+
+    Only ids and hashes are joined with the labels; the texts of the chosen rows are looked up after that.
+    """
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").where(learns).join(labels.where("label is not null"), "doc_id").select("text", "label")
+    keys = (docs.where(learns).select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"))
+            .join(labels.where("label is not null"), "doc_id"))
+    chosen = reduce(DataFrame.union, [keys.where(which).orderBy("_hash", "label").limit(n) for which, n in most.items()])
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels of four fifths of them."""
-    from conceptspace.llm.boosted_trees import fit_quality, quality_score
+    from conceptspace.llm.boosted_trees import MOST_ROWS, fit_quality, quality_score
     docs = documents(spark, data_dir)
     held = _fold(5) == 0
-    model = fit_quality(_labelled(docs, data_dir, "quality", ~held))
+    model = fit_quality(_labelled(docs, data_dir, "quality", ~held, {"true": MOST_ROWS}))
     return (docs.select("doc_id", held.alias("held_out"), quality_score(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
 
 def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels of three quarters of them."""
-    from conceptspace.llm.toxicity import fit_toxicity, toxicity_score
+    from conceptspace.llm.toxicity import MOST_ROWS, fit_toxicity, toxicity_score
     docs = documents(spark, data_dir)
     held = _fold(4) == 2
-    model = fit_toxicity(_labelled(docs, data_dir, "toxic", ~held))
+    model = fit_toxicity(_labelled(docs, data_dir, "toxic", ~held, {"label = 1": MOST_ROWS, "label = 0": 2 * MOST_ROWS}))
     return (docs.select("doc_id", held.alias("held_out"), toxicity_score(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 

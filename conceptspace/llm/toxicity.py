@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from conceptspace.llm.common import byte_texts, prepare
 
+MOST_ROWS = 1_000        # labelled toxic rows to learn from, and twice as many clean ones
 BUCKETS = 1 << 17        # n-gram vectors; n-grams are hashed into them
 PASSAGE = 6              # words that are averaged
 CACHED_WORDS = 300_000   # word scores that a task remembers
@@ -135,7 +136,7 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
     return WordScores((vectors[:-1] @ (top[:, 1] - top[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 1_000) -> WordScores:
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = MOST_ROWS) -> WordScores:
     """Fit on (text, label 0 or 1): at most ``most_rows`` toxic rows and twice as many clean ones, those with the smallest hash of the text."""
     prepare(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == k).select(F.coalesce(text, F.lit("")).alias("text"), F.lit(k).alias("label"))
