@@ -7,17 +7,18 @@ once per data folder and reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conceptspace.functions.text import unicode_trim, wiki_plain_text
-from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, metric_column, unit
+from conceptspace.functions.vectors import cosine, cosine_of_pair, euclidean, manhattan, metric_column, norm, unit
 from conceptspace.operators import corpus as corpus_ops
 from conceptspace.operators import normalize as norm_ops
 from conceptspace.operators import ranking, similarity
 from conceptspace.operators.factorize import exact_svd
 from conceptspace.operators.numbering import dense_number
-from conceptspace.operators.search import rank_documents
+from conceptspace.operators.search import fold_in, rank_documents
 from conceptspace.operators.weighting import (hashing_tf as hashing_tf_op, ppmi as ppmi_op, ppmi_rows,
                                               term_cooccurrence as cooc_op, tfidf_weights as tfidf_op,
                                               vocabulary_top_n as vocab_op, vocabulary_top_n_approx as vocab_approx_op)
@@ -541,6 +542,42 @@ def keyword_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100) ->
     return answer_search_requests(st, st.table("search_requests"), st.model(M, K), n)
 
 
+DEFAULT_WORDS = (56, 60, 700)
+
+
+def own_words_search(spark: SparkSession, data_dir: str, words: str | None = None, n: int = 100,
+                     explain: int = 5) -> DataFrame:
+    """The best documents for free text, each with the terms that contribute most to its score.
+
+    A document's score is a sum over its vocabulary terms: the term's weight in it times how close the term
+    lies to the query. So terms that nobody asked for can explain a match; ``asked`` tells them apart.
+    Without ``words``, a few vocabulary terms are searched for.
+    """
+    st = _study(spark, data_dir)
+    model = st.model(M, K)
+    if words is None:
+        some = model.vocabulary.where(F.col("term_id").isin(*DEFAULT_WORDS)).orderBy("term_id")
+        words = " ".join(r["term"] for r in some.select("term").collect())
+    terms = request_terms(st, spark.createDataFrame([(0, words)], "request_id bigint, query_text string"))
+    query = fold_in(model, terms, "request_id").first()
+    vector = np.array(query["vector"]) if query else np.zeros(model.n_concepts)
+    closeness = model.v @ vector / (np.linalg.norm(vector) or 1.0)
+    near = spark.createDataFrame([(i, float(x)) for i, x in enumerate(closeness)], "term_id int, near double")
+    hits = rank_documents(model, terms, model.doc_vectors(), n, id_col="request_id").drop("request_id").checkpoint()
+    hits = (model.doc_vectors().join(F.broadcast(hits), "doc_id")
+            .select("rank", "doc_id", "score", norm(F.col("vector")).alias("length")))
+    weights = tfidf_op(st.counts().join(F.broadcast(hits.select("doc_id")), "doc_id", "left_semi"), model.vocabulary)
+    part = F.when(F.col("length") > 0, F.col("weight") * F.col("near") / F.col("length")).otherwise(0.0)
+    parts = (weights.join(F.broadcast(near), "term_id").join(F.broadcast(hits), "doc_id")
+             .withColumn("contribution", part))
+    best = Window.partitionBy("rank").orderBy(similarity.rank_key(F.col("contribution")).desc(), "term_id")
+    parts = parts.withColumn("term_rank", F.row_number().over(best).cast("int")).where(F.col("term_rank") <= explain)
+    asked = F.col("term").isin(terms.first()["terms"])
+    return (parts.join(F.broadcast(model.vocabulary.select("term_id", "term")), "term_id")
+            .join(st.corpus().select("doc_id", "title"), "doc_id")
+            .select("rank", "doc_id", "title", "score", "term_rank", "term", "contribution", asked.alias("asked")))
+
+
 def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | None = None,
                          m: int = M, k: int = K) -> DataFrame:
     """Rank documents against one request by refitting a new model with the request as a document.
@@ -675,7 +712,6 @@ def category_concepts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     It is one partial aggregation per (category, concept) and a per-category
     group limit; no document pairs are formed.
     """
-    from pyspark.sql import Window
     st = _study(spark, data_dir)
     model = st.model(M, K)
     dv = st.titled_doc_vectors(model)

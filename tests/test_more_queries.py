@@ -283,3 +283,20 @@ def test_document_pair_requests(spark, ref):
         assert score["score"] == pytest.approx(cosines[a, b], abs=1e-9)
         both, either = terms[a] & terms[b], terms[a] | terms[b]
         assert share["shared"] == len(both) and share["jaccard"] == pytest.approx(len(both) / max(1, len(either)))
+
+
+def test_own_words_search_explains_scores(spark, ref):
+    terms = {r["term"]: t for t, r in ref["vocab"].items()}
+    words = [ref["vocab"][t]["term"] for t in (3, 8)]
+    rows = wq.own_words_search(spark, ref["dir"], words=f"{words[1].upper()} {words[0]}.", n=20, explain=10_000).collect()
+    query = sum(ref["vocab"][terms[w]]["idf"] * ref["v"][terms[w]] for w in words)
+    total = {}
+    for r in rows:
+        total.setdefault((r["doc_id"], r["score"]), []).append(r["contribution"])
+        assert r["asked"] == (r["term"] in words)
+    assert total
+    for (doc, score), parts in total.items():
+        vector = ref["dv"][doc]
+        assert score == pytest.approx(vector @ query / np.linalg.norm(vector) / np.linalg.norm(query), abs=1e-6)
+        assert sum(parts) == pytest.approx(score, abs=1e-6)
+    assert wq.own_words_search(spark, ref["dir"], words="").count() == 0
