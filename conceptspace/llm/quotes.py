@@ -45,26 +45,34 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", position: s
     """
     spark = messages.sparkSession
     prepare(spark)
-    rows = messages.select(F.col(f"`{conversation}`").alias("c"), F.col(f"`{position}`").alias("p"), F.col(f"`{text}`").alias("t")).where("t is not null")
-    lines = (rows.select("c", "p", F.explode(F.split("t", "\n")).alias("line"))
-             .select("c", "p", quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("h")).where("h is not null"))
-    writers = lines.where("level = 0").groupBy("c", "h").agg(F.min("p").alias("writer"))
-    quoted = lines.where("level > 0").groupBy("c", "p", "h").agg(F.min("level").alias("level"), F.count(F.lit(1)).alias("n"))
+    text_hash = F.xxhash64(F.col(f"`{text}`"))  # tells rows at one position apart; equal ones have equal links
+    rows = messages.select(F.col(f"`{conversation}`").alias("c"), F.col(f"`{position}`").alias("p"), text_hash.alias("k"),
+                           F.col(f"`{text}`").alias("t")).where("t is not null")
+    lines = (rows.select("c", "p", "k", F.posexplode(F.split("t", "\n")).alias("i", "line"))
+             .select("c", "p", "k", (F.col("i") == 0).alias("begins"), quote_level(F.col("line")).alias("level"), passage_hash(F.col("line")).alias("h")))
+    writers = lines.where("level = 0 and h is not null").groupBy("c", "h").agg(F.min("p").alias("writer"))
+    # The first lines stay too: they count how many equal rows the quoted lines come from
+    quoted = (lines.withColumn("level", F.when(F.col("h").isNotNull() & (F.col("level") > 0), F.col("level")))
+              .where("begins or level is not null").groupBy("c", "p", "k", "h")
+              .agg(F.min("level").alias("level"), F.count("level").alias("n"), F.count_if("begins").alias("copies")))
     known = F.col("writer") < F.col("p")
-    links = (quoted.join(writers, ["c", "h"], "left").groupBy("c", "p")
-             .agg(F.max(F.when(known & (F.col("level") == 1), F.col("writer"))).alias("reply_to"),
-                  F.sum("n").alias("n_quoted"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_linked")).checkpoint())
+    links = (quoted.join(writers, ["c", "h"], "left").groupBy("c", "p", "k")
+             .agg(F.max(F.when(known & (F.col("level") == 1), F.col("writer"))).alias("reply_to"), F.sum("copies").alias("copies"),
+                  F.sum("n").alias("n"), F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_known")).where("n > 0")
+             .select("c", "p", "k", "reply_to", F.expr("n div copies").alias("n_quoted"), F.expr("n_known div copies").alias("n_linked")).checkpoint())
     # Each round doubles how far a message sees up its chain of replies
-    up = links.where("reply_to is not null").select("c", "p", F.col("reply_to").alias("top"))
+    up = links.where("reply_to is not null").groupBy("c", "p").agg(F.max("reply_to").alias("top"))
     while True:
         higher = up.select("c", F.col("p").alias("top"), F.col("top").alias("above"))
         step = up.join(higher, ["c", "top"], "left").select("c", "p", F.coalesce("above", "top").alias("top"), F.col("above").isNotNull().alias("moved")).checkpoint()
         up = step.drop("moved")
         if not step.where("moved").limit(1).count():
             break
-    found = links.join(up, ["c", "p"], "left").select(F.col("c").alias("_c"), F.col("p").alias("_p"), "reply_to", "n_quoted", "n_linked", "top")
+    found = (links.join(up.withColumnRenamed("p", "reply_to"), ["c", "reply_to"], "left")
+             .select(F.col("c").alias("_c"), F.col("p").alias("_p"), F.col("k").alias("_k"), "reply_to", "n_quoted", "n_linked",
+                     F.coalesce("top", "reply_to").alias("top")))
     kept = [c for c in messages.columns if c not in ("reply_to", "thread", "n_quoted", "n_linked")]
     return (messages.select(*[F.col(f"`{c}`") for c in kept])
-            .join(found, (F.col(f"`{conversation}`") == F.col("_c")) & (F.col(f"`{position}`") == F.col("_p")), "left")
+            .join(found, (F.col(f"`{conversation}`") == F.col("_c")) & (F.col(f"`{position}`") == F.col("_p")) & (text_hash == F.col("_k")), "left")
             .withColumn("thread", F.coalesce("top", F.col(f"`{position}`"))).withColumn(text, without_quotes(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
             .select(*kept, "reply_to", "thread", F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked")))

@@ -209,3 +209,11 @@ def test_replies_are_linked_and_unquoted(spark):
         (None, 0, "Hello there\nHow are you?"), (0, 0, "Fine."), (1, 0, "Good"), (None, 3, "Another matter"), (None, 4, "Hm")]
     assert found[2, 0].text == "" and found[None, 1].text == "x" and len(found) == len(rows)
     assert (found[1, 2].n_quoted, found[1, 2].n_linked, found[1, 4].n_linked) == (2, 2, 0)
+
+
+def test_messages_at_one_position_keep_their_own_links(spark):
+    """Made-up messages."""
+    rows = [(1, 0, "Hello"), (1, 1, "> Hello\nYes"), (1, 1, "> Hello\nYes"), (1, 1, "No"), (1, 2, "> Yes\n> > Hello\n> who?\nOh")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert sorted((r.turn, r.text, r.reply_to, r.thread, r.n_quoted, r.n_linked) for r in found) == [
+        (0, "Hello", None, 0, 0, 0), (1, "No", None, 1, 0, 0), (1, "Yes", 0, 0, 1, 1), (1, "Yes", 0, 0, 1, 1), (2, "Oh", 1, 0, 3, 2)]
