@@ -40,10 +40,22 @@ def byte_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
             if token not in special}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Tokens that a tokenizer file finds in a text before it splits words, such as the end of a text, with their ids."""
+    tokens = json.loads(tokenizer_json)["added_tokens"]
+    for t in tokens:
+        if t["single_word"] or t["lstrip"] or t["rstrip"]:
+            raise ValueError(f"added token {t['content']!r} depends on the text around it, which isn't supported")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 class TokenBytes(dict):
     """Maps a word to the little-endian 32-bit ids of the word with a space before it, and remembers them."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
+    def __init__(self, vocabulary: dict[bytes, int], added: dict[str, int]):
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+        longest_first = sorted(added, key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
         self.coder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
     def ids(self, text: str) -> bytes:
@@ -56,7 +68,13 @@ class TokenBytes(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text. A single space between words always begins a token, so words can be looked up one by one."""
+        """Ids of a text; added tokens have their own, and what lies between them is encoded by itself."""
+        if not self.marks:
+            return self.encode_words(text)
+        return b"".join(self.added[part] if k % 2 else self.encode_words(part) for k, part in enumerate(self.marks.split(text)))
+
+    def encode_words(self, text: str) -> bytes:
+        """Ids of a text without added tokens. A single space between words always begins a token, so words can be looked up one by one."""
         if re.search(r" \s|\s |^ | $", text):
             return self.ids(text)
         first, *rest = text.split(" ")
@@ -92,13 +110,13 @@ def best_fit(lengths: np.ndarray, room: int) -> np.ndarray:
 
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, most: int, end_id: int, with_ids: bool) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32[, ids]) of documents (doc_id, text); ``end_id`` ends each document."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(byte_vocabulary(tokenizer_json))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((byte_vocabulary(tokenizer_json), added_tokens(tokenizer_json)))
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
     end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema["doc_id"].dataType
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = TokenBytes(vocabulary.value)
+        coder = TokenBytes(*vocabulary.value)
         for batch in batches:
             rows: list[list] = [[] for _ in names]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -121,7 +139,7 @@ def pack(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str
     (place in the sequence, without gaps) and, with ``with_ids``, ids: little-endian 32-bit token ids.
     Only documents longer than a sequence are cut, into full pieces after a first one with the remainder. A null or
     empty text is just its end token. Repeated rows are packed each. ``tokenizer_json`` is the content of a
-    byte-level BPE tokenizer file; names of special tokens in a text are ordinary text.
+    byte-level BPE tokenizer file; its added tokens, such as <|endoftext|>, keep their ids where a text holds them.
     """
     spark = docs.sparkSession
     prepare(spark)

@@ -159,11 +159,22 @@ def test_packing_round_trip(docs, empty):
     assert all(a == sum(n for o, n in s if o < a) for s in sequences.values() for a, _ in s)
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 100 + 1
     assert packing.pack(empty, content).count() == 0
-    coded = packing.TokenBytes(packing.byte_vocabulary(content))
-    for text in ("a  b", " a", "a ", "a \n b", "it 's", "x 12 !?"):
+    coded = packing.TokenBytes(packing.byte_vocabulary(content), packing.added_tokens(content))
+    for text in ("a  b", " a", "a ", "a \n b", "it 's", "x 12 !?", ""):
         assert np.frombuffer(coded.encode(text), "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_knows_added_tokens(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    content, coder = open(path, encoding="utf-8").read(), Tokenizer.from_file(path)
+    mark = "<|endoftext|>"
+    texts = [f"a{mark}b", mark, f"one two {mark} three  {mark}{mark}\n four", f"{mark[:-1]} x {mark}", "<|endof text|>"]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), content, with_ids=True).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {
+        i: coder.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
+
+
 def test_fingerprints_tell_shared_text(docs, empty):
     swap = lambda a, b: a[:len(a) - len(a) // 2] + b[:len(a) // 2]
     found = digests.compare_neighbours(docs, swap, part_bytes=2000).collect()
