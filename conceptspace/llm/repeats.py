@@ -14,12 +14,15 @@ length of the longest string, so whole documents would take too many. They are c
    their name. It builds the suffix order of its collection and reads off who had each window first.
 
 Whatever a task already knows of its own documents it settles itself, so a passage with very
-many copies sends one of them per task.
+many copies sends one of them per task. The stretches at the ends of such a passage share a name
+but hold bytes that differ from document to document. So stretches of very common names are sent window
+by window, dealt by a hash of the window's own bytes.
 """
 
 from __future__ import annotations
 
 import tempfile
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -35,6 +38,8 @@ GRAM = 20               # bytes of a gram that may name a window
 SHARE = 4 << 20         # bytes of text for each part and each bucket
 AT_ONCE = 1 << 16       # bytes of text looked at together
 NAMES_AT_ONCE = 1 << 21  # names that a task gathers before it passes them on
+COMMON = 1 << 15        # documents with a name from which its stretches would fill a bucket
+COUNTED = 1 << 10       # one document of so many is counted to find such names
 FACTORS = np.random.default_rng(11).integers(1 << 62, size=(8,), dtype=np.uint64) | np.uint64(1)
 BYTE_CODES = np.random.default_rng(12).integers(1 << 62, size=(256,), dtype=np.uint64)
 
@@ -197,6 +202,24 @@ def first_owners(strings: list[bytes], owners: np.ndarray, match: int) -> list[n
     return out
 
 
+def common_names(keyed: DataFrame, text: str, match: int) -> np.ndarray:
+    """Names that about ``COMMON`` documents or more have, counted in a part of the documents.
+
+    The choice decides only where stretches are compared, not what is found.
+    """
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, name, _, _ = stretches(byte_texts(batch.column(0)), match)
+            order = np.lexsort((name, number))
+            number, name = number[order], name[order]
+            once = np.append(True, (number[1:] != number[:-1]) | (name[1:] != name[:-1]))[:len(name)]
+            yield pa.RecordBatch.from_arrays([pa.array(name[once].view(np.int64))], ["name"])
+
+    some = keyed.where(F.pmod(F.shiftrightunsigned("_key", 32), F.lit(COUNTED)) == 0).select(F.col(f"`{text}`"))
+    counts = some.mapInArrow(names, "name long").groupBy("name").count().where(F.col("count") >= max(1, COMMON // COUNTED))
+    return counts.select("name").toPandas()["name"].to_numpy(np.int64).view(np.uint64)
+
+
 def _rows(rows: list[tuple], **kinds: pa.DataType) -> pa.Table:
     columns = list(zip(*rows)) or [[] for _ in kinds]
     return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns)})
@@ -220,6 +243,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keyed = docs.select(*[F.col(f"`{c}`") for c in columns], owner.alias("_owner"), F.xxhash64(owner, body).alias("_key"))
     low = F.col("_key").bitwiseAND(F.lit(0xFFFFFFFF))
     keyed = keyed.withColumn("_part", (low % parts).cast("int"))
+    common = common_names(keyed, text, match) if size > COMMON * match else np.zeros(0, np.uint64)
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each name once per task, with one document that has it; 'known' if several do, who then have their answer."""
@@ -278,15 +302,29 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         which, name, first, count = stretches([d[2] for d in documents], match)
         starts = np.searchsorted(which, np.arange(len(documents) + 1))
         short, bucket = (name >> np.uint64(32)).astype(np.uint32), (name % np.uint64(buckets)).astype(np.int64)
+        single = np.isin(name, common)
+
+        def send(b: int, string: bytes, own: int, own_key: int, at: int) -> None:
+            for column, value in zip(sent, (b, string, own, own_key, at)):
+                column.append(value)
+
         for (own, own_key, data), low, high in zip(documents, starts, starts[1:]):
             hit = low + np.flatnonzero(np.isin(short[low:high], wanted[own_key & 0xFFFFFFFF]))
-            for b, a, n in zip(bucket[hit].tolist(), first[hit].tolist(), count[hit].tolist()):
+            for b, a, n, windows in zip(bucket[hit].tolist(), first[hit].tolist(), count[hit].tolist(), single[hit].tolist()):
                 string = data[a:a + n + match - 1]
                 if seen.setdefault(string, own) < own:
                     settled.append((own_key, a, a + n + match - 1))
+                elif not windows:
+                    send(b, string, own, own_key, a)
                 else:
-                    for column, value in zip(sent, (b, string, own, own_key, a)):
-                        column.append(value)
+                    for at in range(a, a + n):
+                        window = data[at:at + match]
+                        if seen.setdefault(window, own) == own:
+                            send(buckets + zlib.crc32(window) % buckets, window, own, own_key, at)
+                        elif settled and settled[-1][0] == own_key and settled[-1][1] <= at <= settled[-1][2]:
+                            settled[-1] = (own_key, settled[-1][1], max(settled[-1][2], at + match))
+                        else:
+                            settled.append((own_key, at, at + match))
         rows = []
         if sent[0]:
             numbers = np.arange(len(sent[0]))
@@ -311,7 +349,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             which = np.array([number.setdefault(data[e - n:e], len(number)) for e, n in zip(ends.tolist(), length.tolist())])
             smallest = np.full(len(number), np.iinfo(np.int64).max)
             np.minimum.at(smallest, which, own)
-            firsts = first_owners(list(number), smallest, match)
+            # Different strings of one window each have nothing in common
+            firsts = first_owners(list(number), smallest, match) if length.max() > match else smallest[:, None]
             begin = np.cumsum([0, *map(len, firsts)])
             flat = np.concatenate(firsts)
             n = length - match + 1

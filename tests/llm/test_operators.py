@@ -59,6 +59,36 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_ends_of_a_common_passage_are_spread(spark, monkeypatch):
+    """Many documents hold one passage between bytes of their own; no task gets a large part of what is compared."""
+    from pyspark.sql.group import GroupedData
+    for name, value in {"SHARE": 4000, "COMMON": 50, "COUNTED": 1}.items():
+        monkeypatch.setattr(repeats, name, value, raising=False)
+    grouped, apply = {}, GroupedData.applyInArrow
+
+    def noted(self, func, schema):
+        grouped[schema if isinstance(schema, str) else ""] = self._df
+        return apply(self, func, schema)
+    monkeypatch.setattr(GroupedData, "applyInArrow", noted)
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    passage = some(90)
+    rows = [(i, some(60) + ("" if i % 4 else some(1)) + passage + some(60)) for i in range(400)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "removed").collect()
+    first = {}
+    for i, t in rows:
+        for p in range(len(t) - 49):
+            first.setdefault(t[p:p + 50], i)
+    for r in found:
+        text = rows[r.doc_id][1]
+        gone = {b for p in range(len(text) - 49) if first[text[p:p + 50]] < r.doc_id for b in range(p, p + 50)}
+        assert {b for low, high in r.removed for b in range(low, high)} == gone
+    sizes = {}
+    for r in grouped["_part int, ranges binary"].where("strings is not null").collect():
+        sizes[r.bucket] = sizes.get(r.bucket, 0) + len(repeats.zstandard.decompress(r.strings))
+    assert max(sizes.values()) < 0.15 * sum(sizes.values())
+
+
 def test_suffix_order_is_sorted(tmp_path):
     rng = random.Random(3)
     strings = ["".join(rng.choice("ab") for _ in range(rng.randint(1, 9))).encode() for _ in range(80)]
