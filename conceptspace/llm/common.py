@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.session import checkpoint_root, ship_package
@@ -20,6 +20,12 @@ def prepare(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Hash of all columns of a row, nulls included. It tells rows apart whose ids are null or shared; only equal rows share it."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def partitions_for(spark: SparkSession, units: int, per_partition: int) -> int:
     """Partitions that hold ``per_partition`` units each, at least the session's shuffle setting."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-units // per_partition))

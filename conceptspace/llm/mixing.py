@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conceptspace.llm.common import prepare
+from conceptspace.llm.common import prepare, row_hash
 from conceptspace.operators.numbering import dense_number
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -146,15 +146,17 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **o
 
     Other columns stay. A document taken whole keeps its text as it is; of one taken in part, the
     words of neighbouring blocks stay together with the white space behind them. Documents that
-    the mix doesn't take are absent. ``doc_id`` must name a document; of rows that share an id one is used.
+    the mix doesn't take are absent. Rows whose id is null or shared count as documents of their own.
     """
-    docs = docs.dropDuplicates([doc_id])
-    placed, segments = mix(docs, doc_id, text, **options)
+    rows = docs.withColumn("_row", row_hash(docs))
+    named = rows.withColumn("_name", F.struct(F.col(f"`{doc_id}`").alias("id"), F.col("_row").alias("row")))
+    placed, segments = mix(named, "_name", text, **options)
     runs = (segments.groupBy("source_no", "first", "pass")
             .agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("_runs"))
-            .join(placed.select("source_no", "first", "size", F.col("doc_id").alias("_id")).where("size > 0"), ["source_no", "first"])
-            .select("_id", "_words", "_runs", F.col("size").alias("_size")))
+            .join(placed.select("source_no", "first", "size", F.col("doc_id.row").alias("_row")).where("size > 0"), ["source_no", "first"])
+            .select("_row", "_words", "_runs", F.col("size").alias("_size")))
     words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
     pieces = F.transform("_runs", lambda r: F.array_join(F.slice(words, (r.from_word + 1).cast("int"), r["words"].cast("int")), ""))
     cut = F.when(F.col("_words") == F.col("_size"), F.col(f"`{text}`")).otherwise(F.array_join(pieces, ""))
-    return docs.join(runs, F.col(f"`{doc_id}`").eqNullSafe(F.col("_id"))).withColumn(text, cut).select(*docs.columns)
+    # Equal rows have runs of their own, so one copy of the text serves them all
+    return rows.dropDuplicates(["_row"]).join(runs, "_row").withColumn(text, cut).select(*docs.columns)

@@ -129,8 +129,8 @@ def link_shard(points: np.ndarray, home: np.ndarray, reach: int) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
-                    max_bits: int = 4) -> DataFrame:
-    """One row per row of ``docs``: doc_id, fingerprint (long) and component_id.
+                    max_bits: int = 4, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``: doc_id, fingerprint (long), component_id and the columns in ``also``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     component_id is the smallest doc_id that links lead to. Texts without words
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     prepare(spark)
-    prints = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), fingerprint(text, shingle).alias("fingerprint")).checkpoint()
+    prints = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), fingerprint(text, shingle).alias("fingerprint"), *also).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
     n = classes.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n) / SHARD))))
@@ -170,4 +170,4 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     edges = visits.groupBy("leaf").applyInArrow(links, "a long, b long")
     roots = connected_components(edges)
     known = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(known, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(known, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", *also)

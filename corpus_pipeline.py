@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conceptspace.llm import jobs
-from conceptspace.llm.common import prepare
+from conceptspace.llm.common import prepare, row_hash
 from conceptspace.llm.mixing import mixed_texts
 from conceptspace.llm.packing import pack
 from conceptspace.llm.quality_rules import passes, rule_ledger
@@ -34,9 +34,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = near_duplicates(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id; a null one comes last.
+
+    Documents whose doc_id is null or shared are told apart by their content.
+    """
+    rows = docs.withColumn("_row", row_hash(docs))
+    found = near_duplicates(rows.select("_row", "text", F.col("doc_id").alias("_id")), "_row", shingle=4, max_bits=4, also=("_id",))
+    smallest = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", F.col("doc_id").alias("row")))
+    kept = found.groupBy("component_id").agg(smallest.alias("first")).select(F.col("first.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -258,3 +258,15 @@ def test_messages_at_one_position_keep_their_own_links(spark):
     found = quotes.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
     assert sorted((r.turn, r.text, r.reply_to, r.thread, r.n_quoted, r.n_linked) for r in found) == [
         (0, "Hello", None, 0, 0, 0), (1, "No", None, 1, 0, 0), (1, "Yes", 0, 0, 1, 1), (1, "Yes", 0, 0, 1, 1), (2, "Oh", 1, 0, 3, 2)]
+
+
+def test_stages_keep_documents_with_null_and_shared_ids(spark):
+    """Made-up texts; the last row is a copy of the one before it."""
+    import corpus_pipeline
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)) for _ in range(6)]
+    rows = list(zip([None, None, 4, 4, 7, None, 3, 3], [*texts, texts[4], texts[4]], ["web"] * 8))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    key = lambda rows: sorted(map(str, map(tuple, rows)))
+    assert key(corpus_pipeline.near_dedup(spark, docs, "").collect()) == key([*rows[:4], *rows[5:7]])
+    assert key(corpus_pipeline.source_mix(spark, docs, "").collect()) == key(rows)
