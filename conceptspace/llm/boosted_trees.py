@@ -102,9 +102,12 @@ def statistics(text: str) -> Column:
 
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = MOST_ROWS) -> Trees:
-    """Fit on (text, label 0 or 1). Of more than ``most_rows`` rows, those with the smallest hash of the text are used; rows without a label are not."""
+    """Fit on (text, label 0 or 1). Copies of a text count once.
+
+    Of more than ``most_rows`` texts, those with the smallest hash are used; rows without a label are not.
+    """
     prepare(labelled.sparkSession)
-    sample = (labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(text), label).limit(most_rows)
+    sample = (labelled.where(F.col(label).isNotNull()).dropDuplicates([text, label]).orderBy(F.xxhash64(text), label).limit(most_rows)
               .select(statistics(text).alias("x"), F.col(label).cast("double").alias("y")).toPandas())
     return grow(_table(sample.x.to_list()), sample.y.to_numpy())
 

@@ -69,15 +69,16 @@ def _fold(n: int):
 
 
 def _labelled(docs: DataFrame, data_dir: str, label: str, learns, most: dict[str, int]) -> DataFrame:
-    """(text, label) of the rows to learn from: of each condition in ``most`` so many, those with the smallest hash of the text.
+    """(text, label) of the rows to learn from: of each condition in ``most`` so many texts, those with the smallest hash.
 
-    Only ids and hashes are joined with the labels; the texts of the chosen rows are looked up after that.
+    Copies of a text count once, so that they can't fill the sample. Only ids and hashes are joined with the
+    labels; the texts of the chosen rows are looked up after that.
     """
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
     keys = (docs.where(learns).select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash"))
-            .join(labels.where("label is not null"), "doc_id"))
+            .join(labels.where("label is not null"), "doc_id").groupBy("_hash", "label").agg(F.min("doc_id").alias("doc_id")))
     chosen = reduce(DataFrame.union, [keys.where(which).orderBy("_hash", "label").limit(n) for which, n in most.items()])
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,10 +137,10 @@ def train(texts: list[bytes], toxic: np.ndarray, size: int = 8, rounds: int = 8,
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = MOST_ROWS) -> WordScores:
-    """Fit on (text, label 0 or 1): at most ``most_rows`` toxic rows and twice as many clean ones, those with the smallest hash of the text."""
+    """Fit on (text, label 0 or 1): at most ``most_rows`` toxic texts and twice as many clean ones, those with the smallest hash. Copies count once."""
     prepare(labelled.sparkSession)
     toxic, clean = (labelled.where(F.col(label) == k).select(F.coalesce(text, F.lit("")).alias("text"), F.lit(k).alias("label"))
-                    .orderBy(F.xxhash64("text")).limit(most_rows * (2 - k)).toPandas() for k in (1, 0))
+                    .distinct().orderBy(F.xxhash64("text")).limit(most_rows * (2 - k)).toPandas() for k in (1, 0))
     texts = [t.encode() for t in [*toxic.text, *clean.text]]
     return train(texts, np.array([*toxic.label, *clean.label], int))
 

@@ -270,3 +270,20 @@ def test_stages_keep_documents_with_null_and_shared_ids(spark):
     key = lambda rows: sorted(map(str, map(tuple, rows)))
     assert key(corpus_pipeline.near_dedup(spark, docs, "").collect()) == key([*rows[:4], *rows[5:7]])
     assert key(corpus_pipeline.source_mix(spark, docs, "").collect()) == key(rows)
+
+
+def test_copies_of_a_text_count_once_in_training(spark, scratch, monkeypatch):
+    """Made-up texts, most of them copies of one."""
+    from conceptspace.llm import jobs
+    rows = [(i, "copy" if i < 50 else f"text {i}", i % 2) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, toxic int").select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    chosen = jobs._labelled(docs, scratch, "toxic", F.lit(True), {"label = 1": 6, "label = 0": 6}).collect()
+    assert sorted(map(tuple, chosen)) == sorted({r[1:] for r in rows})
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.extend(zip(texts, labels.tolist())))
+    monkeypatch.setattr(boosted_trees, "grow", lambda x, y: len(y))
+    labelled = spark.createDataFrame([r[1:] for r in rows], "text string, label int")
+    toxicity.fit_toxicity(labelled, most_rows=6)
+    assert sorted(seen) == sorted({(t.encode(), k) for _, t, k in rows})
+    assert boosted_trees.fit_quality(labelled) == 12
