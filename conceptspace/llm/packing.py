@@ -22,6 +22,8 @@ from conceptspace.llm.common import prepare
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern means it, in runs so long that its look-ahead would overflow the stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 PIECES_AT_ONCE = 200_000  # pieces that one task packs
 CACHED_WORDS = 300_000    # encoded words that a task remembers
 PIECE = "doc_id {0}, piece int, start long, length long, ids_crc32 long"
@@ -59,7 +61,14 @@ class TokenBytes(dict):
         self.coder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), "<u4").tobytes()
+        """Ids of any text. A white-space run is one piece, but for its last character where a word follows."""
+        found, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += self.coder.encode_ordinary(text[at:run.start()])
+            found += self.coder._encode_single_piece(text[run.start():end])
+            at = end
+        return np.array(found + self.coder.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
