@@ -1,15 +1,19 @@
 """Near-duplicate documents by SimHash, linked through vantage-point trees.
 
 A fingerprint holds 64 bits; two documents are linked when few bits differ.
-Links are found exactly: a vantage-point tree splits the fingerprints by their
-Hamming distance from chosen fingerprints, and by the triangle inequality one
-within ``max_bits`` of a boundary also visits the other side. The top of the
-tree deals the fingerprints out to tasks, each task goes on splitting its share.
+Links are found exactly. In 64 dimensions nearly every fingerprint lies near
+each boundary of a vantage-point tree, so one tree over all bits would send
+copies to most leaves. Instead there is one tree for each of a few masks: linked
+fingerprints agree fully under one of them, so each visits a single leaf of each
+tree, at any number of documents. Each task goes on splitting its share and
+then compares all 64 bits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from conceptspace.llm.components import connected_components
 
 SAMPLE = 8192     # fingerprints that choose vantage points and radii; they don't change the result
 SHARD = 4096      # fingerprints at home in one leaf of the distributed tree
+MOST_TREES = 100  # copies of a fingerprint at most
 LEAF = 128        # fingerprints below which comparing all is cheaper than splitting
 
 
@@ -54,6 +59,23 @@ def _distance(a: np.ndarray, b) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
+def bit_blocks(n: int, max_bits: int) -> list[np.uint64]:
+    """Masks of the bits that each tree looks at; two fingerprints within ``max_bits`` agree fully under one of them.
+
+    The 64 bits are cut into blocks, of which ``max_bits`` can differ, so every choice of the others is a mask. More
+    blocks give wider masks, which tell more fingerprints apart; their number follows from ``n``.
+    """
+    if max_bits > 62:
+        return [np.uint64(0)]
+    for blocks in range(max_bits + 1, 65):
+        agree = blocks - max_bits
+        if n >> (64 // blocks * agree) < LEAF or comb(blocks + 1, max_bits) > MOST_TREES:
+            break
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [np.uint64(sum(chosen)) for chosen in combinations(parts, agree)]
+
+
 def grow_tree(sample: np.ndarray, depth: int, seed: int = 7) -> list[tuple[np.uint64, int]]:
     """Vantage fingerprint and radius of each inner node, level by level; children of node i are 2i+1 and 2i+2.
 
@@ -73,19 +95,14 @@ def grow_tree(sample: np.ndarray, depth: int, seed: int = 7) -> list[tuple[np.ui
     return nodes
 
 
-def route(points: np.ndarray, nodes: list, depth: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, leaf, home) of every leaf that may hold a fingerprint within ``reach``; home marks the own leaf."""
+def route(keys: np.ndarray, nodes: list, depth: int) -> np.ndarray:
+    """The leaf of each masked fingerprint. Linked ones are at distance 0 there, so no other leaf can hold a partner."""
     vantage = np.array([n[0] for n in nodes], np.uint64)
     radius = np.array([n[1] for n in nodes], np.int64)
-    row, node, home = np.arange(len(points)), np.zeros(len(points), np.int64), np.ones(len(points), bool)
+    node = np.zeros(len(keys), np.int64)
     for _ in range(depth):
-        d = _distance(points[row], vantage[node]).astype(np.int64)
-        r = radius[node]
-        inside, near, far = d <= r, d - reach <= r, d + reach > r
-        row = np.concatenate([row[near], row[far]])
-        home = np.concatenate([(home & inside)[near], (home & ~inside)[far]])
-        node = np.concatenate([2 * node[near] + 1, 2 * node[far] + 2])
-    return row, node, home
+        node = 2 * node + 1 + (_distance(keys, vantage[node]) > radius[node])
+    return node
 
 
 def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,30 +118,45 @@ def _unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             label = label[label]
 
 
-def link_shard(points: np.ndarray, home: np.ndarray, reach: int) -> np.ndarray:
-    """Group label of each row after linking every home row with all rows within ``reach``.
+def same_keys(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows that may have equal keys: the leaves of a local vantage-point tree over the masked fingerprints."""
+    stack = [np.arange(len(keys))]
+    while stack:
+        rows = stack.pop()
+        d = _distance(keys[rows], keys[rows[len(rows) // 2]])
+        if len(rows) <= LEAF or not d.any():
+            yield rows
+            continue
+        inside = d <= min(int(np.median(d)), int(d.max()) - 1)
+        stack += [rows[inside], rows[~inside]]
+
+
+def link_shard(points: np.ndarray, keys: np.ndarray, reach: int) -> np.ndarray:
+    """Group label of each row after linking all rows with equal keys that lie within ``reach``.
 
-    A local vantage-point tree narrows both sides; groups are merged as they
-    are found, so a dense group never becomes a list of all its pairs.
+    Where many rows share a key, a tree over all bits narrows both sides by the triangle inequality: rows within
+    ``reach`` of a boundary are compared on both sides of it. Groups are merged as they are found, so a dense
+    group never becomes a list of all its pairs.
     """
     label = np.arange(len(points))
-    stack = [(np.flatnonzero(home), np.arange(len(points)), 0)]
-    while stack:
-        own, others, failed = stack.pop()
-        if len(own) > LEAF and failed < 3:
-            point = points[own[len(own) // 2]]
-            d_own, d = _distance(points[own], point), _distance(points[others], point).astype(np.int64)
-            r = int(np.median(d_own))
-            inside = d_own <= r
-            parts = (own[inside], others[d - reach <= r]), (own[~inside], others[d + reach > r])
-            bad = failed + 1 if max(len(x[1]) for x in parts) > 0.95 * len(others) else 0
-            stack += [(o, x, bad) for o, x in parts if len(o) and len(x)]
-            continue
-        step = max(1, (1 << 21) // max(1, len(others)))
-        for i in range(0, len(own), step):
-            chunk = own[i:i + step]
-            a, b = np.nonzero(_distance(points[chunk][:, None], points[others][None, :]) <= reach)
-            label = _unite(label, chunk[a], others[b])
+    for rows in same_keys(keys):
+        stack = [(rows, rows, 0)]
+        while stack:
+            own, others, failed = stack.pop()
+            if len(own) > LEAF and failed < 3:
+                point = points[own[len(own) // 2]]
+                d_own, d = _distance(points[own], point), _distance(points[others], point).astype(np.int64)
+                r = int(np.median(d_own))
+                inside = d_own <= r
+                parts = (own[inside], others[d - reach <= r]), (own[~inside], others[d + reach > r])
+                bad = failed + 1 if max(len(x[1]) for x in parts) > 0.95 * len(others) else 0
+                stack += [(o, x, bad) for o, x in parts if len(o) and len(x)]
+                continue
+            step = max(1, (1 << 21) // max(1, len(others)))
+            for i in range(0, len(own), step):
+                chunk = own[i:i + step]
+                a, b = np.nonzero(_distance(points[chunk][:, None], points[others][None, :]) <= reach)
+                label = _unite(label, chunk[a], others[b])
     return label
 
 
@@ -144,30 +176,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null").checkpoint()
     n = classes.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n) / SHARD))))
+    masks = bit_blocks(n, max_bits)
     sample = classes.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).select("fingerprint").toPandas()
-    nodes = grow_tree(sample.fingerprint.to_numpy(np.int64).view(np.uint64), depth) if depth else []
+    points = sample.fingerprint.to_numpy(np.int64).view(np.uint64)
+    trees = spark.sparkContext.broadcast([grow_tree(points & mask, depth) if depth else [] for mask in masks])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
-            row, leaf, home = route(points.view(np.uint64), nodes, depth, max_bits)
-            own = np.zeros(len(points), np.int64)
-            own[row[home]] = leaf[home]
-            once = leaf >= own[row]  # two homes compare in one of them
-            row, leaf, home = row[once], leaf[once], home[once]
-            for i in range(0, len(row), 1 << 18):
-                s = slice(i, i + (1 << 18))
-                yield pa.RecordBatch.from_arrays([pa.array(x[s]) for x in (leaf, points[row], ids[row], home)],
-                                                 ["leaf", "fingerprint", "node", "home"])
+            points = batch.column("fingerprint").to_numpy().view(np.uint64)
+            for k, (mask, nodes) in enumerate(zip(masks, trees.value)):
+                leaf = route(points & mask, nodes, depth)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(leaf), k)), pa.array(leaf), *batch.columns],
+                                                 ["tree", "leaf", "fingerprint", "node"])
 
     def links(table: pa.Table) -> pa.Table:
-        points, ids, home = (table.column(c).to_numpy() for c in ("fingerprint", "node", "home"))
-        label = link_shard(points.view(np.uint64), home, max_bits)
+        if not len(table):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        points, ids = table.column("fingerprint").to_numpy().view(np.uint64), table.column("node").to_numpy()
+        label = link_shard(points, points & masks[table.column("tree")[0].as_py()], max_bits)
         tied = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": ids[tied], "b": ids[label[tied]]})
 
-    visits = classes.mapInArrow(visit, "leaf long, fingerprint long, node long, home boolean")
-    edges = visits.groupBy("leaf").applyInArrow(links, "a long, b long")
+    visits = classes.mapInArrow(visit, "tree long, leaf long, fingerprint long, node long")
+    edges = visits.groupBy("tree", "leaf").applyInArrow(links, "a long, b long")
     roots = connected_components(edges)
     known = classes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     return prints.join(known, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", *also)

@@ -135,6 +135,30 @@ def test_near_duplicates_match_brute_force(docs, empty, monkeypatch):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_trees_find_every_link_and_copy_no_more_with_size():
+    rng = np.random.default_rng(4)
+    centres = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    flips = np.array([[sum(1 << int(b) for b in rng.choice(64, int(rng.integers(0, 5)), replace=False)) for _ in range(25)] for _ in centres], np.uint64)
+    points = np.unique(centres[:, None] ^ flips)
+    near = np.argwhere(np.triu(np.bitwise_count(points[:, None] ^ points) <= 4, 1))
+    for n in (1000, 300_000, 10**9):
+        masks = simhash.bit_blocks(n, 4)
+        trees = [simhash.grow_tree(points & m, 4) for m in masks]
+        leaves = np.array([simhash.route(points & m, t, 4) for m, t in zip(masks, trees)])
+        assert (leaves[:, near[:, 0]] == leaves[:, near[:, 1]]).any(0).all()
+    assert [len(simhash.bit_blocks(n, 4)) for n in (10, 50_000, 500_000)] == [5, 5, 5]
+    assert simhash.bit_blocks(10, 0)[0] == 2**64 - 1 and simhash.bit_blocks(10, 64) == [0]
+
+
+def test_fingerprint_is_the_majority_of_the_shingles():
+    import xxhash
+    text = b"To be or not to be that is the question to be"
+    words = text.lower().split()
+    hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42) for i in range(len(words) - 3)]
+    majority = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.simhash_text(text, 4) % 2**64 == majority
+
+
 def test_fingerprint_uses_the_standard_hash(spark):
     assert simhash.simhash_text(b"One two\tTHREE", 4) == spark.range(1).select(F.xxhash64(F.lit("one two three"))).first()[0]
     assert simhash.simhash_text(b" \n", 4) == 0
@@ -205,6 +229,15 @@ def test_packing_knows_added_tokens(spark):
         i: coder.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
 
 
+def test_packing_of_very_long_white_space():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    content, coder = open(path, encoding="utf-8").read(), Tokenizer.from_file(path)
+    coded = packing.TokenBytes(packing.byte_vocabulary(content), packing.added_tokens(content))
+    for text in (" " * 2_000_000, "a" + " " * 1_000_000 + "b  c", "a" + "\n" * 6000 + "b" + " \n" * 4000 + "d", "x" + "\u3000" * 6000 + "<|endoftext|>"):
+        assert np.frombuffer(coded.encode(text), "<u4").tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints_tell_shared_text(docs, empty):
     swap = lambda a, b: a[:len(a) - len(a) // 2] + b[:len(a) // 2]
     found = digests.compare_neighbours(docs, swap, part_bytes=2000).collect()
