@@ -31,6 +31,18 @@ def partitions_for(spark: SparkSession, units: int, per_partition: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-units // per_partition))
 
 
+def numbered_columns(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named c0, c1, ... while an operator adds columns of its own."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 def keep_columns(df: DataFrame, **parts: str) -> DataFrame:
     """Only the named columns, under fixed internal names, so other columns can't clash."""
     return df.select(*[F.col(f"`{source}`").alias(name) for name, source in parts.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conceptspace.llm.common import prepare
+from conceptspace.llm.common import numbered_columns, prepare
 from conceptspace.operators.numbering import dense_number
 
 
@@ -61,7 +61,9 @@ def curve_shards(rows: DataFrame, by: list[str], shards: int, ties: list[str], b
     texts out unless the result is to be written. An empty table stays empty.
     """
     prepare(rows.sparkSession)
-    rows = rows.checkpoint()
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
+    by, ties = ([f"c{names.index(c)}" for c in chosen] for chosen in (by, ties))
+    rows = numbered_columns(rows.select(*[F.col(f"`{c}`") for c in names])).checkpoint()
     kinds = {f.name: f.dataType for f in rows.schema}
     keys = [_order_key(rows, c, kinds[c]) for c in by]
     steps = [i / 2**bits for i in range(1, 2**bits)]
@@ -74,12 +76,13 @@ def curve_shards(rows: DataFrame, by: list[str], shards: int, ties: list[str], b
         cells = [np.searchsorted(e, n, "right") * 2**bits // (len(e) + 1) for e, n in zip(edges, numbers)]
         return pa.array(hilbert_index(cells, bits))
 
-    placed = rows.withColumn("_curve", F.arrow_udf(place, "long")(*keys))
-    ranked = dense_number(placed, [F.col("_curve"), *map(F.col, ties)], "_rank")
+    placed = rows.withColumn("curve", F.arrow_udf(place, "long")(*keys))
+    ranked = dense_number(placed, [F.col("curve"), *map(F.col, ties)], "rank")
     n = rows.count()
-    shard = F.floor(F.col("_rank") * shards / F.lit(max(n, 1)).cast("decimal(20,0)")).cast("int")
+    shard = F.floor(F.col("rank") * shards / F.lit(max(n, 1)).cast("decimal(20,0)")).cast("int")
     first = F.ceil(F.col("shard") * F.lit(n).cast("decimal(20,0)") / shards).cast("long")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("_rank") - first).drop("_curve", "_rank")
+    return (ranked.withColumn("shard", shard).withColumn("slot", F.col("rank") - first)
+            .select(*[f"c{i}" for i in range(len(names))], "shard", "slot").toDF(*names, "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

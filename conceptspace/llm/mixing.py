@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conceptspace.llm.common import prepare, row_hash
+from conceptspace.llm.common import numbered_columns, prepare, row_hash
 from conceptspace.operators.numbering import dense_number
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -141,16 +141,18 @@ def words_taken(placed: DataFrame, segments: DataFrame) -> DataFrame:
             .select(placed["*"], F.coalesce("words", F.lit(0)).alias("taken")))
 
 
-def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """``docs`` as the mix holds them: one row per document and pass, its text cut to the words taken.
 
     Other columns stay. A document taken whole keeps its text as it is; of one taken in part, the
     words of neighbouring blocks stay together with the white space behind them. Documents that
     the mix doesn't take are absent. Rows whose id is null or shared count as documents of their own.
     """
-    rows = docs.withColumn("_row", row_hash(docs))
-    named = rows.withColumn("_name", F.struct(F.col(f"`{doc_id}`").alias("id"), F.col("_row").alias("row")))
-    placed, segments = mix(named, "_name", text, **options)
+    rows = numbered_columns(docs)
+    doc_id, text, source = (f"c{docs.columns.index(c)}" for c in (doc_id, text, source))
+    rows = rows.withColumn("_row", row_hash(rows))
+    named = rows.withColumn("_name", F.struct(F.col(doc_id).alias("id"), F.col("_row").alias("row")))
+    placed, segments = mix(named, "_name", text, source, **options)
     runs = (segments.groupBy("source_no", "first", "pass")
             .agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("_runs"))
             .join(placed.select("source_no", "first", "size", F.col("doc_id.row").alias("_row")).where("size > 0"), ["source_no", "first"])
@@ -159,4 +161,4 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **o
     pieces = F.transform("_runs", lambda r: F.array_join(F.slice(words, (r.from_word + 1).cast("int"), r["words"].cast("int")), ""))
     cut = F.when(F.col("_words") == F.col("_size"), F.col(f"`{text}`")).otherwise(F.array_join(pieces, ""))
     # Equal rows have runs of their own, so one copy of the text serves them all
-    return rows.dropDuplicates(["_row"]).join(runs, "_row").withColumn(text, cut).select(*docs.columns)
+    return rows.dropDuplicates(["_row"]).join(runs, "_row").withColumn(text, cut).select(*[f"c{i}" for i in range(len(docs.columns))]).toDF(*docs.columns)

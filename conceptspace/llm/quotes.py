@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conceptspace.llm.common import prepare
+from conceptspace.llm.common import numbered_columns, prepare
 
 MARKS = r"^((?:[ \t]*>)*)"
 
@@ -45,7 +45,10 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", position: s
     """
     spark = messages.sparkSession
     prepare(spark)
-    text_hash = F.xxhash64(F.col(f"`{text}`"))  # tells rows at one position apart; equal ones have equal links
+    kept = [c for c in messages.columns if c not in ("reply_to", "thread", "n_quoted", "n_linked")]
+    conversation, position, text = (f"c{kept.index(c)}" for c in (conversation, position, text))
+    messages = numbered_columns(messages.select(*[F.col(f"`{c}`") for c in kept]))
+    text_hash = F.xxhash64(text)  # tells rows at one position apart; equal ones have equal links
     rows = messages.select(F.col(f"`{conversation}`").alias("c"), F.col(f"`{position}`").alias("p"), text_hash.alias("k"),
                            F.col(f"`{text}`").alias("t")).where("t is not null")
     lines = (rows.select("c", "p", "k", F.posexplode(F.split("t", "\n")).alias("i", "line"))
@@ -71,8 +74,7 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", position: s
     found = (links.join(up.withColumnRenamed("p", "reply_to"), ["c", "reply_to"], "left")
              .select(F.col("c").alias("_c"), F.col("p").alias("_p"), F.col("k").alias("_k"), "reply_to", "n_quoted", "n_linked",
                      F.coalesce("top", "reply_to").alias("top")))
-    kept = [c for c in messages.columns if c not in ("reply_to", "thread", "n_quoted", "n_linked")]
-    return (messages.select(*[F.col(f"`{c}`") for c in kept])
-            .join(found, (F.col(f"`{conversation}`") == F.col("_c")) & (F.col(f"`{position}`") == F.col("_p")) & (text_hash == F.col("_k")), "left")
+    return (messages.join(found, (F.col(f"`{conversation}`") == F.col("_c")) & (F.col(f"`{position}`") == F.col("_p")) & (text_hash == F.col("_k")), "left")
             .withColumn("thread", F.coalesce("top", F.col(f"`{position}`"))).withColumn(text, without_quotes(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
-            .select(*kept, "reply_to", "thread", F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.coalesce("n_linked", F.lit(0)).alias("n_linked")))
+            .select(*messages.columns, "reply_to", "thread", F.coalesce("n_quoted", F.lit(0)), F.coalesce("n_linked", F.lit(0)))
+            .toDF(*kept, "reply_to", "thread", "n_quoted", "n_linked"))

@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conceptspace.llm.common import byte_texts, prepare
+from conceptspace.llm.common import byte_texts, numbered_columns, prepare
 
 GRAM = 20               # bytes of a gram that may name a window
 SHARE = 4 << 20         # bytes of text for each part and each bucket
@@ -236,6 +236,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     prepare(spark)
     columns = [c for c in docs.columns if c not in ("kept", "removed")]
+    doc_id, text = f"c{columns.index(doc_id)}", f"c{columns.index(text)}"
+    docs = numbered_columns(docs.select(*[F.col(f"`{c}`") for c in columns]))
+    names_after, columns = [*columns, "kept", "removed"], docs.columns
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
     parts = buckets = max(1, -(-size // SHARE))
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -391,7 +394,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ranges = strings.groupBy("bucket").applyInArrow(compare, "_part int, ranges binary")
     schema = keyed.select(*[F.col(f"`{c}`") for c in columns], F.lit(b"").alias("kept"),
                           F.lit(None).cast("array<array<bigint>>").alias("removed")).schema
-    return by_part.cogroup(ranges.groupBy("_part")).applyInArrow(take_out, schema)
+    return by_part.cogroup(ranges.groupBy("_part")).applyInArrow(take_out, schema).toDF(*names_after)
 
 
 def split_by_any(keys: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:

@@ -202,11 +202,10 @@ def test_packing_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     content, coder = open(path, encoding="utf-8").read(), Tokenizer.from_file(path)
     rows = packing.pack(docs, content, most=100, with_ids=True).collect()
-    texts = {r[0]: r[1] or "" for r in odd_documents()}
+    coded = {r[0]: coder.encode(r[1] or "", add_special_tokens=False).ids + [2] for r in odd_documents()}
     sequences = {}
     for r in rows:
-        ids = coder.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
-        part = np.array(ids[r.start:r.start + r.length], "<u4")
+        part = np.array(coded[r.doc_id][r.start:r.start + r.length], "<u4")
         assert part.tobytes() == r.ids and zlib.crc32(r.ids) == r.ids_crc32 and len(part) == r.length
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert all(sum(n for _, n in s) <= 100 for s in sequences.values())
@@ -320,3 +319,18 @@ def test_copies_of_a_text_count_once_in_training(spark, scratch, monkeypatch):
     toxicity.fit_toxicity(labelled, most_rows=6)
     assert sorted(seen) == sorted({(t.encode(), k) for _, t, k in rows})
     assert boosted_trees.fit_quality(labelled) == 12
+
+
+def test_columns_named_like_internal_ones_are_kept(spark):
+    """Made-up texts; the extra columns have the names that the operators use themselves."""
+    import corpus_pipeline
+    names = "_key _part _owner top _row row _name _words _runs c0 c1 ledger _ledger curve rank _rank _range fingerprint id".split()
+    rng = random.Random(3)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60))
+    rows = [(i, text(), "web", i, *names) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, turn long, " + ", ".join(f"`{n}` string" for n in names))
+    key = lambda df: sorted(map(str, map(tuple, df.select(*docs.columns).collect())))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert key(stage(spark, docs, "")) == key(docs), name
+    assert key(quotes.link_replies(docs, "source")) == key(docs)
+    assert key(hilbert.curve_shards(docs, ["source", "doc_id"], 2, ["doc_id"])) == key(docs)
