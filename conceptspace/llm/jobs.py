@@ -110,6 +110,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    from conceptspace.llm.main_text import extract_text
+    prepare(spark)
+    pages = extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def swap_second_half(text: str, following: str) -> str:
     """The text with its last floor(n / 2) characters replaced by the first as many of another."""
     half = len(text) // 2
