@@ -110,6 +110,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    from conceptspace.llm.alignment import align
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return align(documents(spark, data_dir), tokenizer_file(), f.read())[0]
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without the page around it."""
     from conceptspace.llm.main_text import extract_text
