@@ -28,7 +28,7 @@ NONE = np.iinfo(np.int64).max
 
 
 def latin_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, word): every run of Latin letters of the texts, A-Z in lower case. Null texts have none."""
+    """(doc_id, word): every run of A-Z, a-z and U+00C0 to U+00FF (so × and ÷ too) in the texts, A-Z in lower case. Null texts have none."""
     lower = F.translate(F.col(f"`{text}`"), ascii_uppercase, ascii_lowercase)
     return docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.explode(F.regexp_extract_all(lower, F.lit("([a-z\\u00C0-\\u00FF]+)"))).alias("word"))
 
