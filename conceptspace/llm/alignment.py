@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,68 +23,122 @@ from conceptspace.llm.common import prepare
 from conceptspace.llm.packing import TokenBytes, byte_vocabulary
 from conceptspace.llm.repeats import pack_arrays, unpack_arrays
 
-UNIT = re.compile(r"(?<=\S)(?= \S)")  # both tokenizers begin a token at such a space
+UNIT = re.compile(r"(?<=\S) (?=\S)")   # both tokenizers begin a token at such a space
+ODD_SPACE = re.compile(r" \s|\s |^ | $")
 PLACE_BITS = 20          # of a document's place in its block; the rest of a key is the pair
 BLOCK_CHARS = 12 << 20   # characters of the documents that share one set of bitmaps
-UNITS_AT_ONCE = 1 << 20  # word occurrences turned into bitmaps together
+CHARS_AT_ONCE = 2 << 20  # characters of the documents that are aligned together
 KNOWN_UNITS = 400_000    # aligned words that a task remembers
+JOINED_UNITS = 1000      # words that are encoded in one go
+MANY_LINKS = 256         # of a group, from which repeated ids are counted first
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
+def units(text: str) -> list[str]:
+    """The words of a text, each without the space before it; white space that is not a single space stays inside."""
+    return UNIT.split(text) if ODD_SPACE.search(text) else text.split(" ")
+
+
 class Aligner(dict):
-    """Maps a word with the space before it to its number; -1 if a tokenizer doesn't give its text back.
+    """Numbers words as they are looked up; ``learn`` then aligns those that are new, all together.
 
-    ``groups`` holds each word's groups as text, ``sizes`` its measures, and ``pairs`` and ``times`` its linked
-    pairs, which lie between ``starts`` of the word and of the next.
+    By number of the word, ``groups`` holds its groups as text, ``sizes`` its measures and ``valid`` whether both
+    tokenizers give its text back. Its links are ``pairs`` and ``times`` from ``starts`` of it to ``starts`` of the next.
     """
 
     def __init__(self, byte_vocab: dict[bytes, int], piece_model: bytes):
         self.coder = TokenBytes(byte_vocab, {})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.width = self.pieces.get_piece_size()
-        self.a_bytes = {i: token for token, i in byte_vocab.items()}
         names = [self.pieces.id_to_piece(i) for i in range(self.width)]
+        by_id = {i: token for token, i in byte_vocab.items()}
+        self.a_bytes = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.b_bytes = [b"" if self.pieces.is_control(i) or self.pieces.is_unknown(i) else bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
                         else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.a_size, self.b_size = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        numbers = [str(i) for i in range(max(len(by_id) + 1, len(self.a_bytes), self.width))]
+        self.written = np.array([n + mark for mark in ",|;" for n in numbers], object)
+        self.written_size = np.array(list(map(len, self.written)))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
+        self.new: list[str] = []
         self.groups: list[str] = []
-        self.sizes, self.pairs, self.times, self.starts = array("q"), array("q"), array("q"), array("q", [0])
+        self.valid, self.sizes = np.zeros(0, bool), np.zeros((0, 4), np.int64)
+        self.pairs, self.times, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def __missing__(self, unit: str) -> int:
-        a = np.frombuffer(self.coder.ids(unit), "<u4").tolist()
-        b = self.pieces.encode(unit[1:])  # it puts the space there itself
-        text, a_bytes, b_bytes = unit.encode("utf-8", "surrogatepass"), [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            self[unit] = -1
-            return -1
-        links: Counter = Counter()
-        groups, i, j, a_end, b_end, a_from, b_from = [], 0, 0, 0, 0, 0, 0
-        while i < len(a):
-            a_end, i = a_end + len(a_bytes[i]), i + 1
-            while b_end < a_end:
-                b_end, j = b_end + len(b_bytes[j]), j + 1
-            if a_end == b_end:
-                own, other = a[a_from:i], b[b_from:j]
-                groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-                if len(own) == len(other) == 1:
-                    links[own[0] * self.width + other[0]] += 1
-                else:
-                    others = Counter(other).items()
-                    for x, n in Counter(own).items():
-                        for y, m in others:
-                            links[x * self.width + y] += n * m
-                a_from, b_from = i, j
-        self.groups.append(";".join(groups))
-        self.sizes.extend((len(a), len(b), len(groups), links.total()))
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.starts.append(len(self.pairs))
-        self[unit] = number = len(self.groups) - 1
+        self[unit] = number = len(self)
+        self.new.append(unit)
         return number
 
+    def encode(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """(words, ids of one tokenizer, ids of the other) of runs of words; no ids for a word that isn't given back."""
+        text = " " + " ".join(words)
+        a, b = np.frombuffer(self.coder.ids(text), "<u4").astype(np.int64), self.pieces.encode(text[1:])
+        data = text.encode("utf-8", "surrogatepass")
+        if b"".join(map(self.b_bytes.__getitem__, b)) == data == b"".join(map(self.a_bytes.__getitem__, a.tolist())):
+            yield words, a, np.array(b, np.int64)
+        elif len(words) == 1:
+            yield words, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        else:
+            yield from self.encode(words[:len(words) // 2])
+            yield from self.encode(words[len(words) // 2:])
+
+    def learn(self) -> None:
+        """Align the new words. Joined by spaces they are encoded as if alone, unless white space ends one."""
+        batches, joined = [], []
+        for unit in self.new:
+            if not unit or unit[-1].isspace():
+                batches += [joined, [unit]]
+                joined = []
+            else:
+                joined.append(unit)
+            if len(joined) == JOINED_UNITS:
+                batches.append(joined)
+                joined = []
+        self.new = []
+        parts = [part for batch in [*batches, joined] if batch for part in self.encode(batch)]
+        if not parts:
+            return
+        a, b = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
+        valid = np.concatenate([np.full(len(p[0]), len(p[1]) > 0) for p in parts])
+        size = np.array([len(u.encode("utf-8", "surrogatepass")) + 1 for p in parts for u in p[0]]) * valid
+        ends = np.cumsum(size)  # of the words, in bytes
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_cut, b_cut = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+        a_group, b_group = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
+        unit = np.searchsorted(ends, a_end[a_cut])  # of each group
+        n_a, n_b = np.bincount(a_group, minlength=len(unit)), np.bincount(b_group, minlength=len(unit))
+        a_first, b_first = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+        # Every token of a group with every token of the other side
+        few = (n_a * n_b < MANY_LINKS)[a_group]
+        n = n_b[a_group[few]]
+        other = np.repeat(b_first[a_group[few]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        links = [(np.repeat(unit[a_group[few]], n), np.repeat(a[few], n) * self.width + b[other], np.ones(len(other), np.int64))]
+        for g in np.flatnonzero(n_a * n_b >= MANY_LINKS):
+            (x, n), (y, m) = (np.unique(ids[first[g]:first[g] + size[g]], return_counts=True) for ids, first, size in ((a, a_first, n_a), (b, b_first, n_b)))
+            links.append((np.full(len(x) * len(y), unit[g]), np.add.outer(x * self.width, y).ravel(), np.outer(n, m).ravel()))
+        owner, pairs, times = (np.concatenate(x) for x in zip(*links))
+        order = np.argsort(owner, kind="stable")
+        per_unit = lambda of, by=None: np.bincount(of, by, minlength=len(valid)).astype(np.int64)
+        self.pairs, self.times = np.append(self.pairs, pairs[order]), np.append(self.times, times[order])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(per_unit(owner)))
+        self.sizes = np.concatenate([self.sizes, np.stack([per_unit(unit, n_a), per_unit(unit, n_b), per_unit(unit), per_unit(unit, n_a * n_b)], 1)])
+        self.valid = np.append(self.valid, valid)
+        # A group is written as a,a|b,b and ends with a semicolon
+        third = len(self.written) // 3
+        tokens = np.concatenate([a + third * is_last(a_group), b + 2 * third * is_last(b_group)])[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")]
+        text = "".join(self.written[tokens].tolist())
+        length = np.cumsum(np.append(0, self.written_size[tokens]))[np.append(0, np.cumsum(per_unit(unit, n_a + n_b)))].tolist()
+        self.groups += [text[i:max(i, j - 1)] for i, j in zip(length, length[1:])]
+
+
+def is_last(group: np.ndarray) -> np.ndarray:
+    """Whether each token is the last of its group."""
+    return np.append(group[1:] != group[:-1], True)[:len(group)]
+
 
 Bitmaps = tuple[np.ndarray, np.ndarray, np.ndarray]  # plane, word and bits of each word that has any
 
@@ -153,68 +205,50 @@ def index_documents(docs: DataFrame, byte_tokenizer: str, piece_model: bytes) ->
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        known, block, id_type = Aligner(*sent.value), TaskContext.get().partitionId() << 32, None
+        known, block, place, chars = Aligner(*sent.value), TaskContext.get().partitionId() << 32, 0, 0
         held: list[Bitmaps] = []
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []  # place and word of each word occurrence
-        place = chars = units = 0
-
-        def take_in() -> None:
-            """Turn the waiting words into bitmaps."""
-            nonlocal units
-            if waiting:
-                places, words = (np.concatenate(x) for x in zip(*waiting))
-                starts = np.frombuffer(known.starts, np.int64)
-                n = starts[words + 1] - starts[words]
-                at = np.repeat(starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                held.append(to_bitmaps(np.repeat(places, n), np.frombuffer(known.pairs, np.int64)[at], np.frombuffer(known.times, np.int64)[at]))
-                del starts
-            waiting.clear()
-            units = 0
-
-        def finished() -> pa.RecordBatch:
-            take_in()
+
+        def measure(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+            """Rows of some documents; their bitmaps are held."""
+            words = [[known[u] for u in units(t)] if t else [] for t in texts]
+            known.learn()
+            doc = np.repeat(np.arange(len(texts)), list(map(len, words)))
+            word = np.array([w for own in words for w in own], np.int64)
+            fine = np.bincount(doc, ~known.valid[word], minlength=len(texts)) == 0
+            doc, word = doc[fine[doc]], word[fine[doc]]
+            sizes = np.zeros((len(texts), 4), np.int64)
+            np.add.at(sizes, doc, known.sizes[word])
+            written = [hashlib.sha256(";".join([known.groups[w] for w in own]).encode()).hexdigest() if own and ok else "" for own, ok in zip(words, fine.tolist())]
+            if len(word):
+                n = known.starts[word + 1] - known.starts[word]
+                at = np.repeat(known.starts[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                held.append(to_bitmaps(np.repeat(place + doc, n), known.pairs[at], known.times[at]))
+            if len(known) > KNOWN_UNITS:
+                known.forget()
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(texts), block)), pa.array(place + np.arange(len(texts), dtype=np.int32)), ids,
+                                               *map(pa.array, sizes.T.copy()), pa.array(written), pa.nulls(len(texts), pa.binary())], names)
+
+        def finished(id_type: pa.DataType) -> pa.RecordBatch:
+            """One row with the merged bitmaps of the block."""
             blob = pack_arrays(*merge(*(np.concatenate(x) for x in zip(*held)))) if held else None
             held.clear()
             kinds = [pa.int64(), pa.int32(), id_type, *[pa.int64()] * 4, pa.string(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip([block, *[None] * 7, blob], kinds)], names)
 
         for batch in batches:
-            id_type = batch.schema.field("doc_id").type
-            rows: list[tuple] = []
-            begun = 0
-
-            def so_far(end: int) -> pa.RecordBatch:
-                measured = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.string()])]
-                return pa.RecordBatch.from_arrays([*measured[:2], batch.column("doc_id").slice(begun, end - begun), *measured[2:],
-                                                   pa.nulls(len(rows), pa.binary())], names)
-
-            for number, value in enumerate(batch.column("text")):
-                text = value.as_py()
-                words = [known[u] for u in UNIT.split(" " + text)] if text else []
-                if words and min(words) >= 0:
-                    own = np.array(words)
-                    sizes = np.frombuffer(known.sizes, np.int64).reshape(-1, 4)[own].sum(0).tolist()
-                    waiting.append((np.full(len(own), place), own))
-                    units += len(own)
-                    digest = hashlib.sha256(";".join([known.groups[w] for w in words]).encode()).hexdigest()
-                    rows.append((block, place, *sizes, digest))
-                else:
-                    rows.append((block, place, 0, 0, 0, 0, ""))
-                place, chars = place + 1, chars + len(text or "")
-                full = chars >= BLOCK_CHARS or place == 1 << PLACE_BITS
-                if units >= UNITS_AT_ONCE or len(known.groups) > KNOWN_UNITS:
-                    take_in()
-                if len(known.groups) > KNOWN_UNITS:
-                    known.forget()
-                if full:
-                    yield so_far(number + 1)
-                    rows, begun = [], number + 1
-                    yield finished()
+            ids, texts = batch.column("doc_id"), [t or "" for t in batch.column("text").to_pylist()]
+            begin = waiting = 0
+            for end, text in enumerate(texts, 1):
+                waiting += len(text)
+                if waiting < CHARS_AT_ONCE and end < len(texts) and place + end - begin < 1 << PLACE_BITS:
+                    continue
+                yield measure(ids.slice(begin, end - begin), texts[begin:end])
+                place, chars, begin, waiting = place + end - begin, chars + waiting, end, 0
+                if chars >= BLOCK_CHARS or place == 1 << PLACE_BITS:
+                    yield finished(ids.type)
                     block, place, chars = block + 1, 0, 0
-            if rows:
-                yield so_far(batch.num_rows)
         if place:
-            yield finished()
+            yield finished(ids.type)
 
     return docs.mapInArrow(index, f"block long, place int, doc_id {kind}, {', '.join(f'{m} long' for m in MEASURES)}, groups_sha256 string, bitmaps binary")
 

@@ -56,7 +56,7 @@ def direct(texts, files):
     return measured, {p: (len(who), totals[p]) for p, who in holders.items()}
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_CHARS": 500, "UNITS_AT_ONCE": 40, "KNOWN_UNITS": 30}])
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_CHARS": 3000, "CHARS_AT_ONCE": 400, "KNOWN_UNITS": 30, "MANY_LINKS": 2, "JOINED_UNITS": 5}, {"PLACE_BITS": 6}])
 def test_alignment_matches_direct_count(spark, files, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(alignment, name, value)
