@@ -48,6 +48,12 @@ def clause_array(text: Column, keep_tail: bool = True) -> Column:
     return F.filter(trimmed, lambda p: F.length(p) > 0)
 
 
+def without_tail(text: Column) -> Column:
+    """The text up to its last clause delimiter; empty if it has none."""
+    tail = F.substring_index(F.translate(text, ",!?", "..."), ".", -1)
+    return F.substring(text, F.lit(1), F.length(text) - F.length(tail))
+
+
 def token_array(text: Column) -> Column:
     """Lower-case word tokens of ``text`` in order (empty for null text).
 

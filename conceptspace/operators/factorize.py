@@ -61,7 +61,7 @@ def _dense_chunk(term_ids, weights, m: int) -> np.ndarray:
     return out
 
 
-def _iter_dense(batches, m: int):
+def iter_dense(batches, m: int):
     for pdf in batches:
         for start in range(0, len(pdf), ROWS_PER_CHUNK):
             part = pdf.iloc[start:start + ROWS_PER_CHUNK]
@@ -78,7 +78,7 @@ def _partition_r(m: int):
     def run(batches):
         r = None
         frob2 = 0.0
-        for _, block in _iter_dense(batches, m):
+        for _, block in iter_dense(batches, m):
             frob2 += float(np.sum(block * block))
             r = _r_factor(block if r is None else np.vstack([r, block]))
         if r is not None:
@@ -113,7 +113,7 @@ def _tree_reduce(level: DataFrame, n_groups: int, combine) -> DataFrame:
     return level
 
 
-def _task_inputs(rows: DataFrame, n_rows: int | None) -> tuple[DataFrame, int]:
+def task_inputs(rows: DataFrame, n_rows: int | None) -> tuple[DataFrame, int]:
     """Merge small partitions (no shuffle) so each task reduces about ROWS_PER_TASK rows."""
     parts = max(1, rows.rdd.getNumPartitions())
     if n_rows is not None:
@@ -125,7 +125,7 @@ def _task_inputs(rows: DataFrame, n_rows: int | None) -> tuple[DataFrame, int]:
 
 def tsqr(rows: DataFrame, m: int, n_rows: int | None = None) -> tuple[np.ndarray, float]:
     """The R factor (<= m x m) of the matrix given by sparse rows, and its squared norm."""
-    rows, parts = _task_inputs(rows.select("term_ids", "weights"), n_rows)
+    rows, parts = task_inputs(rows.select("term_ids", "weights"), n_rows)
     level = rows.mapInPandas(_partition_r(m), FACTOR_SCHEMA)
     final = _tree_reduce(level, parts, _combine_r)
     pdf = final.toPandas()
@@ -156,6 +156,20 @@ def exact_svd(rows: DataFrame, m: int, k: int, n_rows: int | None = None) -> Fac
     return Factorization(s[:keep], fix_signs(vt[:keep].T.copy()), frob2)
 
 
+def factor_sizes(r: np.ndarray, sizes: tuple[int, ...], k: int) -> dict[int, Factorization]:
+    """Factorizations of the first m columns for each m in ``sizes``, from the R factor of the whole matrix.
+
+    R is upper triangular, so its top left part is the R factor of those columns.
+    """
+    out = {}
+    for m in sizes:
+        part = r[:m, :m]
+        _, s, vt = np.linalg.svd(part, full_matrices=False) if part.size else (None, np.zeros(0), np.zeros((0, part.shape[1])))
+        keep = keep_concepts(s, k)
+        out[m] = Factorization(s[:keep], fix_signs(vt[:keep].T.copy()), float((part**2).sum()))
+    return out
+
+
 def _gram_times(m: int, q: np.ndarray):
     from pyspark import TaskContext
 
@@ -163,7 +177,7 @@ def _gram_times(m: int, q: np.ndarray):
         acc = np.zeros((m, q.shape[1]))
         frob2 = 0.0
         seen = False
-        for _, block in _iter_dense(batches, m):
+        for _, block in iter_dense(batches, m):
             seen = True
             frob2 += float(np.sum(block * block))
             acc += block.T @ (block @ q)
@@ -186,7 +200,7 @@ def _sum_factors(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _distributed_gram_times(rows: DataFrame, m: int, q: np.ndarray,
                             n_rows: int | None = None) -> tuple[np.ndarray, float]:
-    rows, parts = _task_inputs(rows.select("term_ids", "weights"), n_rows)
+    rows, parts = task_inputs(rows.select("term_ids", "weights"), n_rows)
     level = rows.mapInPandas(_gram_times(m, q), FACTOR_SCHEMA)
     pdf = _tree_reduce(level, parts, _sum_factors).toPandas()
     if pdf.empty:
@@ -237,7 +251,7 @@ def project_rows(rows: DataFrame, v: np.ndarray, scale: np.ndarray | None = None
     inv = None if scale is None else np.where(scale > 0, 1.0 / np.where(scale > 0, scale, 1.0), 0.0)
 
     def run(batches):
-        for part, block in _iter_dense(batches, m):
+        for part, block in iter_dense(batches, m):
             out = block @ v
             if inv is not None:
                 out = out * inv

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conceptspace.functions.text import clause_array, token_array
+from conceptspace.functions.text import clause_array, token_array, without_tail
 from conceptspace.session import broadcast_if_small
 from conceptspace.sources.tables import Lexicons
 
@@ -50,12 +50,17 @@ def stopword_filter(tokens: DataFrame, stop_words: DataFrame, small: bool = Fals
     return tokens.join(stop_list(stop_words, small), "token", "left_anti").select(*tokens.columns)
 
 
-def word_class(tag: F.Column) -> F.Column:
-    mapping = F.create_map(*[F.lit(x) for kv in TAG_TO_CLASS.items() for x in kv])
+def word_class(tag: F.Column, tag_map: dict[str, str] | None = None) -> F.Column:
+    """The word class of a tag; ``tag_map`` replaces ``TAG_TO_CLASS``."""
+    pairs = [F.lit(x) for kv in (TAG_TO_CLASS if tag_map is None else tag_map).items() for x in kv]
+    if not pairs:
+        return F.lit(DEFAULT_CLASS)
+    mapping = F.create_map(*pairs)
     return F.coalesce(F.try_element_at(mapping, F.upper(tag)), F.lit(DEFAULT_CLASS))
 
 
-def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame, small: bool = False) -> DataFrame:
+def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame, small: bool = False,
+            tag_map: dict[str, str] | None = None) -> DataFrame:
     """(token, tag, pos) for each distinct token, without context.
 
     The tag is the lexicon's most frequent one for the token, ties by the
@@ -66,7 +71,7 @@ def pos_tag(distinct_tokens: DataFrame, pos_lexicon: DataFrame, small: bool = Fa
             .select("token", F.col("b.tag").alias("lex_tag")))
     tagged = distinct_tokens.join(join_side(best, small), "token", "left")
     tag = F.coalesce(F.col("lex_tag"), F.lit(DEFAULT_TAG))
-    return tagged.select("token", tag.alias("tag"), word_class(tag).alias("pos"))
+    return tagged.select("token", tag.alias("tag"), word_class(tag, tag_map).alias("pos"))
 
 
 def lemmatize(token_pos: DataFrame, lex: Lexicons) -> DataFrame:
@@ -104,9 +109,9 @@ def lemmatize(token_pos: DataFrame, lex: Lexicons) -> DataFrame:
             .select("token", "pos", F.coalesce(F.col("best"), F.col("token")).alias("lemma")))
 
 
-def token_lemmas(distinct_tokens: DataFrame, lex: Lexicons) -> DataFrame:
+def token_lemmas(distinct_tokens: DataFrame, lex: Lexicons, tag_map: dict[str, str] | None = None) -> DataFrame:
     """(token, tag, pos, lemma) for each distinct kept token."""
-    tagged = pos_tag(distinct_tokens, lex.pos_lexicon, lex.is_small("pos_lexicon"))
+    tagged = pos_tag(distinct_tokens, lex.pos_lexicon, lex.is_small("pos_lexicon"), tag_map)
     lemmas = lemmatize(tagged.select("token", "pos"), lex)
     return tagged.join(lemmas, ["token", "pos"]).select("token", "tag", "pos", "lemma")
 
@@ -122,7 +127,7 @@ def kept_token_stream(docs: DataFrame, stop_words: DataFrame, small: bool = Fals
 
 
 def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
-                 keep: list | None = None) -> DataFrame:
+                 keep: list | None = None, tag_map: dict[str, str] | None = None) -> DataFrame:
     """(doc_id, tpos, lemma): the lemma of every kept token.
 
     Distinct tokens are tagged and lemmatized once; the token-to-lemma table
@@ -144,7 +149,7 @@ def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
         distinct_tokens.count()
     if not lemmatize_terms:
         return stream.select("doc_id", "tpos", F.col("token").alias("lemma"))
-    lemma_map = token_lemmas(distinct_tokens, lex).select("token", "lemma")
+    lemma_map = token_lemmas(distinct_tokens, lex, tag_map).select("token", "lemma")
     if keep is not None:
         lemma_map = lemma_map.persist(StorageLevel.MEMORY_AND_DISK)
         keep.append(lemma_map)
@@ -152,13 +157,16 @@ def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
 
 
 def normalize_documents(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
-                        keep_columns: tuple[str, ...] = ("category",), keep: list | None = None) -> DataFrame:
+                        keep_columns: tuple[str, ...] = ("category",), keep: list | None = None,
+                        keep_tail: bool = True, tag_map: dict[str, str] | None = None) -> DataFrame:
     """(doc_id, *keep_columns, terms): each document's lemmas in text order with repeats.
 
     Documents without any kept token get an empty array.  With
-    ``lemmatize_terms=False`` the terms are the kept tokens themselves.
+    ``lemmatize_terms=False`` the terms are the kept tokens themselves. Without
+    ``keep_tail``, what follows a text's last clause delimiter has no terms.
     """
-    stream = lemma_stream(docs, lex, lemmatize_terms, keep)
+    texts = docs if keep_tail else docs.withColumn("text", without_tail(F.col("text")))
+    stream = lemma_stream(texts, lex, lemmatize_terms, keep, tag_map)
     grouped = (stream.groupBy("doc_id")
                .agg(F.array_sort(F.collect_list(F.struct("tpos", "lemma"))).alias("seq"))
                .select("doc_id", F.col("seq.lemma").alias("terms")))

@@ -46,12 +46,12 @@ def choose_block_rows(n_rows: int) -> int:
     return int(min(MAX_BLOCK_ROWS, max(MIN_BLOCK_ROWS, 8 * math.ceil(math.sqrt(max(1, n_rows))))))
 
 
-def rank_key(score: F.Column) -> F.Column:
-    return F.round(score, RANK_DECIMALS)
+def rank_key(score: F.Column, decimals: int = RANK_DECIMALS) -> F.Column:
+    return F.round(score, decimals)
 
 
-def _np_rank_key(x: np.ndarray) -> np.ndarray:
-    return np.round(x, RANK_DECIMALS)
+def _np_rank_key(x: np.ndarray, decimals: int = RANK_DECIMALS) -> np.ndarray:
+    return np.round(x, decimals)
 
 
 def _unit_rows(vectors) -> np.ndarray:
@@ -132,9 +132,9 @@ def _upper_pairs(pdf: pd.DataFrame):
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
-def _select_top(lo, hi, sc, n: int | None, ascending: bool):
+def _select_top(lo, hi, sc, n: int | None, ascending: bool, decimals: int = RANK_DECIMALS):
     """The n best pairs by (rounded score, id_a, id_b); ties at the cut are all considered."""
-    key = _np_rank_key(sc)
+    key = _np_rank_key(sc, decimals)
     key = key if ascending else -key
     if n is not None and key.size > n:
         kth = np.partition(key, n - 1)[n - 1]
@@ -296,6 +296,74 @@ def search(queries: DataFrame, targets: DataFrame, n: int, query_col: str = "qid
     return ranked.select(F.col("id").alias("qid"), "rank", F.col("neighbor_id").alias("id"), "score")
 
 
+def _nearest_cells(unit: np.ndarray, centres: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` centres closest to each row, closest first."""
+    return np.argsort(-np.round(unit @ centres.T, RANK_DECIMALS), axis=1, kind="stable")[:, :most]
+
+
+def approx_search(queries: DataFrame, targets: DataFrame, n: int, recall: float = 0.95, cells: int | None = None,
+                  sample: int = 200, seed: int = 5) -> DataFrame:
+    """Like :func:`search`, but each query looks only at the cells of targets whose centres are closest to it.
+
+    A cell holds the targets closest to one of some vectors drawn from them. How many cells a query looks at is the
+    least number with which ``sample`` of the queries find a share ``recall`` of their exact n best. Queries that meet
+    fewer than n targets are compared with all of them. A few thousand targets make one cell, and the search is exact.
+    """
+    from conceptspace.functions.vectors import norm
+    from conceptspace.session import checkpoint_root
+    checkpoint_root(queries.sparkSession)
+    queries = queries.checkpoint(eager=True)
+    held = targets.where(norm(F.col("vector")) > 0)
+    n_held = held.count()
+    cells = min(4096, n_held // MAX_BLOCK_ROWS) if cells is None else min(cells, n_held)
+    if cells < 2:
+        return search(queries, targets, n)
+    drawn = held.orderBy(F.xxhash64("id", F.lit(seed))).limit(cells).select("vector").toPandas()
+    centres = _unit_rows(drawn["vector"].to_list())
+    some = queries.orderBy(F.xxhash64("qid", F.lit(seed))).limit(sample)
+    exact = search(some, targets, n).where("score > 0").join(held.select("id", F.col("vector").alias("found")), "id").join(
+        F.broadcast(some), "qid").select("vector", "found").toPandas()  # sample x n rows
+    if exact.empty:
+        probes = 1
+    else:
+        order = _nearest_cells(_unit_rows(exact["vector"].to_list()), centres, cells)
+        own = _nearest_cells(_unit_rows(exact["found"].to_list()), centres, 1)
+        probes = int(np.sort((order == own).argmax(1))[max(0, math.ceil(recall * len(exact)) - 1)]) + 1
+
+    def deal(most: int):
+        def run(batches):
+            for pdf in batches:
+                if len(pdf):
+                    near = _nearest_cells(_unit_rows(pdf["vector"].to_list()), centres, most)
+                    yield pd.DataFrame({"id": pdf["id"], "vector": pdf["vector"], "cells": list(near.astype(np.int32))})
+        return run
+
+    def by_cell(df: DataFrame, most: int) -> DataFrame:
+        dealt = df.mapInPandas(deal(most), "id bigint, vector array<double>, cells array<int>")
+        return dealt.select("id", "vector", F.explode("cells").alias("cell"))
+
+    t, q = by_cell(held.select("id", "vector"), 1).checkpoint(), by_cell(queries.select(F.col("qid").alias("id"), "vector"), probes)
+    blocks = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / MAX_BLOCK_ROWS).cast("int").alias(name))  # one row per cell
+    sizes = F.broadcast(blocks(t, "nt").join(blocks(q, "nq"), "cell"))
+    part = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    tagged = (q.join(sizes, "cell").select("id", "vector", F.lit(0).alias("side"), "cell", part("nq").alias("qb"), every("nt").alias("tb"))
+              .unionByName(t.join(sizes, "cell").select("id", "vector", F.lit(1).alias("side"), "cell", every("nq").alias("qb"), part("nt").alias("tb"))))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _chunked_row_top(*(pdf[pdf["side"] == side].sort_values("id") for side in (0, 1)), n, False)
+
+    local = tagged.groupBy("cell", "qb", "tb").applyInPandas(run, NEIGHBOR_SCHEMA)
+    zeros = [r[0] for r in targets.where(~(norm(F.col("vector")) > 0)).select("id").orderBy("id").limit(n).collect()]
+    if zeros:  # these score 0.0 with every query
+        ids = F.explode(F.array(*map(F.lit, zeros)).cast("array<bigint>"))
+        local = local.union(queries.select("qid", ids.alias("id"), F.lit(0.0).alias("score")))
+    found = _rank_neighbors(local, n).select(F.col("id").alias("qid"), "rank", F.col("neighbor_id").alias("id"), "score").checkpoint()
+    full = found.groupBy("qid").count().where(F.col("count") >= min(n, targets.count()))
+    again = search(queries.join(full, "qid", "left_anti"), targets, n)
+    return found.join(full, "qid", "left_semi").unionByName(again)
+
+
 def all_pairs(vecs: DataFrame, id_col: str = "id", both_orders: bool = True, diagonal: bool = True,
               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every pair's cosine as (id_a, id_b, score) — for outputs that are the full matrix."""
@@ -323,9 +391,11 @@ def all_pairs(vecs: DataFrame, id_col: str = "id", both_orders: bool = True, dia
 
 
 def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str = "grp",
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, decimals: int = RANK_DECIMALS,
+                    apart_col: str | None = None) -> DataFrame:
     """Per pair of distinct groups (group_a < group_b), the n most similar cross pairs.
 
+    Scores are rounded to ``decimals`` before they are ranked. Rows with equal values in ``apart_col`` form no pair.
     Returns (group_a, group_b, rank, id_a, id_b, score) with id_a from group_a.
     Blocks never mix groups; a row meets only blocks of other groups.
     """
@@ -338,12 +408,13 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
     total = offset
     spark = vecs.sparkSession
     ginfo = spark.createDataFrame(info, f"{group_col} string, off int, nb int")
-    base = vecs.select(F.col(id_col).alias("id"), "vector", F.col(group_col).alias("grp")).join(
+    base = vecs.select(F.col(id_col).alias("id"), "vector", F.col(group_col).alias("grp"),
+                       (F.col(apart_col) if apart_col else F.lit(None)).cast("bigint").alias("apart")).join(
         F.broadcast(ginfo.withColumnRenamed(group_col, "grp")), "grp")
     base = base.withColumn("blk", (F.col("off") + F.pmod(F.xxhash64("id"), F.col("nb"))).cast("int"))
     tagged = base.withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(total - 1))))
     tagged = tagged.where((F.col("p") < F.col("off")) | (F.col("p") >= F.col("off") + F.col("nb")))
-    tagged = tagged.select("id", "vector", "grp", "blk", F.least("blk", "p").alias("ta"),
+    tagged = tagged.select("id", "vector", "grp", "apart", "blk", F.least("blk", "p").alias("ta"),
                            F.greatest("blk", "p").alias("tb"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -359,8 +430,12 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
             sc = np.zeros((len(chunk_ids), len(ids_b))) if ua.size == 0 or ub.size == 0 else np.clip(ua @ ub.T, -1, 1)
             ia = np.broadcast_to(chunk_ids[:, None], sc.shape).ravel()
             ib = np.broadcast_to(ids_b[None, :], sc.shape).ravel()
-            merged = tuple(np.concatenate(x) for x in zip(best, (ia, ib, sc.ravel())))
-            best = _select_top(*merged, n, False)
+            sc = sc.ravel()
+            if apart_col:
+                allowed = np.not_equal.outer(a["apart"].to_numpy()[start:start + CHUNK_ROWS], b["apart"].to_numpy()).ravel()
+                ia, ib, sc = ia[allowed], ib[allowed], sc[allowed]
+            merged = tuple(np.concatenate(x) for x in zip(best, (ia, ib, sc)))
+            best = _select_top(*merged, n, False, decimals)
         out = _pair_frame(*best)
         out.insert(0, "group_b", b["grp"].iloc[0] if len(b) else None)
         out.insert(0, "group_a", a["grp"].iloc[0] if len(a) else None)
@@ -369,7 +444,7 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
     local = tagged.groupBy("ta", "tb").applyInPandas(
         run, "group_a string, group_b string, id_a bigint, id_b bigint, score double")
     w = Window.partitionBy("group_a", "group_b").orderBy(
-        rank_key(F.col("score")).desc(), F.col("id_a").asc(), F.col("id_b").asc())
+        rank_key(F.col("score"), decimals).desc(), F.col("id_a").asc(), F.col("id_b").asc())
     ranked = local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("group_a", "group_b", "rank", "id_a", "id_b", "score")
 

@@ -24,7 +24,7 @@ def incremental_corpus_upsert(spark: SparkSession, data_dir: str, feed: str | No
     """The corpus kept current from the revision feed (default: the revisions table)."""
     st = Study.open(spark, data_dir)
     work = new_work_dir(spark, "corpus-upsert")
-    revs = parquet_stream(spark, feed or table_path(data_dir, "wiki_revisions"), "wiki_revisions",
+    revs = parquet_stream(spark, feed or table_path(st.data_dir, "wiki_revisions"), "wiki_revisions",
                           max_files_per_trigger)
     q = cu.start_corpus_upsert(revs, st.table("wiki_pages"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
@@ -35,9 +35,9 @@ def stream_doc_fold_in(spark: SparkSession, data_dir: str, feed: str | None = No
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Document vectors kept current by folding each latest revision into the saved model."""
     st = Study.open(spark, data_dir)
-    model = st.model(wq.M, wq.K)
+    model = st.model()
     work = new_work_dir(spark, "doc-fold-in")
-    revs = parquet_stream(spark, feed or table_path(data_dir, "wiki_revisions"), "wiki_revisions",
+    revs = parquet_stream(spark, feed or table_path(st.data_dir, "wiki_revisions"), "wiki_revisions",
                           max_files_per_trigger)
     q = cu.start_doc_fold_in(revs, st.table("wiki_pages"), model, st.lexicons(), f"{work}/table",
                              f"{work}/checkpoint")
@@ -49,9 +49,9 @@ def stream_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100, feed
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keyword requests answered as they arrive against the saved model."""
     st = Study.open(spark, data_dir)
-    model = st.model(wq.M, wq.K)
+    model = st.model()
     work = new_work_dir(spark, "search-stream")
-    reqs = parquet_stream(spark, feed or table_path(data_dir, "search_requests"), "search_requests",
+    reqs = parquet_stream(spark, feed or table_path(st.data_dir, "search_requests"), "search_requests",
                           max_files_per_trigger)
     q = start_answering(reqs, lambda batch: wq.answer_search_requests(st, batch, model, n),
                         f"{work}/answers", f"{work}/checkpoint")
@@ -63,9 +63,9 @@ def stream_term_pair_scores(spark: SparkSession, data_dir: str, feed: str | None
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Term-pair requests scored as they arrive against the saved model."""
     st = Study.open(spark, data_dir)
-    model = st.model(wq.M, wq.K)
+    model = st.model()
     work = new_work_dir(spark, "term-pair-stream")
-    reqs = parquet_stream(spark, feed or table_path(data_dir, "term_pair_requests"), "term_pair_requests",
+    reqs = parquet_stream(spark, feed or table_path(st.data_dir, "term_pair_requests"), "term_pair_requests",
                           max_files_per_trigger)
     q = start_answering(reqs, lambda batch: wq.score_term_pairs(batch, model), f"{work}/answers",
                         f"{work}/checkpoint")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,26 +85,62 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class Settings:
+    """What a study covers, how its texts become terms and how large its model is.
+
+    ``categories`` are the exports to take (default: all). Without ``keep_tail``, text after the last clause delimiter is
+    dropped. ``tag_map`` holds (tag, word class) pairs that replace the usual ones.
+    """
+
+    categories: tuple[str, ...] | None = None
+    m: int = 1000
+    k: int = 100
+    keep_tail: bool = True
+    tag_map: tuple[tuple[str, str], ...] | None = None
+
+    def terms_key(self) -> str:
+        """Names the stages that these settings change; empty for the usual ones. Model sizes are in the model's own name."""
+        chosen = (self.categories and sorted(set(self.categories)), self.keep_tail, self.tag_map and sorted(self.tag_map))
+        if chosen == (None, True, None):
+            return ""
+        return f"/study-{hashlib.sha1(repr(chosen).encode()).hexdigest()[:12]}"
+
+
 class Study:
-    """Stages of the study over one data folder, stored once and reused."""
+    """Stages of the study over one data folder, stored once and reused.
+
+    Every combination of settings has stages and models of its own; none changes another's. Jobs take a study
+    in place of their data folder, and then answer for its settings.
+    """
 
     INPUTS = ["wiki_pages", "wiki_revisions", "stop_words", "pos_lexicon", "lemma_exceptions",
               "suffix_rules", "lemma_dictionary"]
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None, settings: Settings = Settings()):
         ship_package(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.settings = settings
         key = _input_signature(spark, data_dir, self.INPUTS)
-        self.store = store or f"{checkpoint_root(spark)}/conceptspace/store/{key}"
+        self.store = store or f"{checkpoint_root(spark)}/conceptspace/store/{key}{settings.terms_key()}"
         self._cache: dict = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Study":
-        """The study of a folder. One that is open is used again unless the folder's tables have changed."""
-        key = (spark.sparkContext.applicationId, data_dir, _input_signature(spark, data_dir, cls.INPUTS))
+    def open(cls, spark: SparkSession, data_dir: str | Study, **settings) -> "Study":
+        """The study of a folder. One that is open is used again unless the folder's tables have changed.
+
+        ``settings`` are those of :class:`Settings`; they change a study that is given in place of a folder.
+        """
+        chosen = Settings(**settings)
+        if isinstance(data_dir, Study):
+            chosen = replace(data_dir.settings, **settings)
+            if chosen == data_dir.settings:
+                return data_dir
+            data_dir = data_dir.data_dir
+        key = (spark.sparkContext.applicationId, data_dir, _input_signature(spark, data_dir, cls.INPUTS), chosen)
         if key not in _OPEN:
-            _OPEN[key] = cls(spark, data_dir)
+            _OPEN[key] = cls(spark, data_dir, settings=chosen)
         return _OPEN[key]
 
     def table(self, name: str) -> DataFrame:
@@ -117,7 +154,7 @@ class Study:
     def corpus(self) -> DataFrame:
         """(doc_id, page_id, category, title, rev_id, body, text)."""
         if "corpus" not in self._cache:
-            built = build_corpus(self.table("wiki_pages"), self.table("wiki_revisions"))
+            built = build_corpus(self.table("wiki_pages"), self.table("wiki_revisions"), self.settings.categories)
             self._cache["corpus"] = write_once(built, f"{self.store}/corpus")
         return self._cache["corpus"]
 
@@ -126,11 +163,16 @@ class Study:
         if "normalized" not in self._cache:
             keep: list = []
             norm = normalize_documents(self.corpus().select("doc_id", "category", "text"), self.lexicons(),
-                                       keep=keep)
+                                       keep=keep, **self.term_rules())
             self._cache["normalized"] = write_once(norm, f"{self.store}/normalized")
             release(keep)
         return self._cache["normalized"]
 
+    def term_rules(self) -> dict:
+        """How texts become terms, as arguments of ``normalize_documents``."""
+        tag_map = self.settings.tag_map
+        return {"keep_tail": self.settings.keep_tail, "tag_map": None if tag_map is None else dict(tag_map)}
+
     def n_docs(self) -> int:
         if "n_docs" not in self._cache:
             self._cache["n_docs"] = self.corpus().count()
@@ -141,7 +183,9 @@ class Study:
             self._cache["counts"] = term_counts(self.normalized()).persist()
         return self._cache["counts"]
 
-    def model(self, m: int = 1000, k: int = 100, method: str = "exact") -> ConceptModel:
+    def model(self, m: int | None = None, k: int | None = None, method: str = "exact") -> ConceptModel:
+        """The saved model, fitted on first use; its size is that of the settings unless given."""
+        m, k = m or self.settings.m, k or self.settings.k
         key = ("model", m, k, method)
         if key not in self._cache:
             path = f"{self.store}/model-{method}-m{m}-k{k}"

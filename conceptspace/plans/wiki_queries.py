@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, data_dir, ...)`` and returns a DataFrame.  The
 corpus, its lemmas and the fitted model are stages of :class:`Study`, built
-once per data folder and reused.
+once per data folder and reused. A :class:`Study` with other settings can take the place of
+``data_dir``; the job then covers its categories, terms and model size.
 """
 
 from __future__ import annotations
@@ -25,10 +26,6 @@ from conceptspace.operators.weighting import (hashing_tf as hashing_tf_op, ppmi
 from conceptspace.plans.study import Study
 from conceptspace.session import broadcast_if_small, checkpoint_root
 
-# Vocabulary size and number of concepts of the study's model.
-M, K = 1000, 100
-
-
 def _study(spark: SparkSession, data_dir: str) -> Study:
     return Study.open(spark, data_dir)
 
@@ -76,7 +73,8 @@ def _distinct_kept_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag and word class of every distinct kept token, from the part-of-speech lexicon."""
     lex = _study(spark, data_dir).lexicons()
-    return norm_ops.pos_tag(_distinct_kept_tokens(spark, data_dir), lex.pos_lexicon, lex.is_small("pos_lexicon"))
+    return norm_ops.pos_tag(_distinct_kept_tokens(spark, data_dir), lex.pos_lexicon, lex.is_small("pos_lexicon"),
+                            _study(spark, data_dir).term_rules()["tag_map"])
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,29 +108,29 @@ def distinct_terms_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 # -- weighting ---------------------------------------------------------------------------
 
-def vocabulary_top_n(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+def vocabulary_top_n(spark: SparkSession, data_dir: str, m: int | None = None) -> DataFrame:
     """The m most frequent terms with counts, document frequencies and IDF."""
     st = _study(spark, data_dir)
-    return vocab_op(st.counts(), st.n_docs(), m)
+    return vocab_op(st.counts(), st.n_docs(), m or st.settings.m)
 
 
-def vocabulary_pruned(spark: SparkSession, data_dir: str, m: int = M, min_df: int = 2,
+def vocabulary_pruned(spark: SparkSession, data_dir: str, m: int | None = None, min_df: int = 2,
                       max_df: float = 0.9) -> DataFrame:
     """Vocabulary after dropping terms found in too few or too many documents."""
     st = _study(spark, data_dir)
-    return vocab_op(st.counts(), st.n_docs(), m, min_df=min_df, max_df=max_df)
+    return vocab_op(st.counts(), st.n_docs(), m or st.settings.m, min_df=min_df, max_df=max_df)
 
 
-def vocabulary_top_n_approx(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+def vocabulary_top_n_approx(spark: SparkSession, data_dir: str, m: int | None = None) -> DataFrame:
     """Approximate vocabulary from a frequent-items sketch, with exact counts."""
     st = _study(spark, data_dir)
-    return vocab_approx_op(st.normalized(), st.n_docs(), m)
+    return vocab_approx_op(st.normalized(), st.n_docs(), m or st.settings.m)
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str, m: int = M) -> DataFrame:
+def tfidf_weights(spark: SparkSession, data_dir: str, m: int | None = None) -> DataFrame:
     """Raw count and TF-IDF weight of each vocabulary term in each document."""
     st = _study(spark, data_dir)
-    return tfidf_op(st.counts(), st.model(m, K).vocabulary)
+    return tfidf_op(st.counts(), st.model(m).vocabulary)
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, buckets: int = 262144) -> DataFrame:
@@ -143,7 +141,7 @@ def hashing_tf(spark: SparkSession, data_dir: str, buckets: int = 262144) -> Dat
 def term_cooccurrence(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
     """Counts of vocabulary term pairs within a few positions of each other."""
     st = _study(spark, data_dir)
-    return cooc_op(st.normalized(), st.model(M, K).vocabulary, window)
+    return cooc_op(st.normalized(), st.model().vocabulary, window)
 
 
 def ppmi(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
@@ -151,13 +149,13 @@ def ppmi(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
     return ppmi_op(term_cooccurrence(spark, data_dir, window))
 
 
-def ppmi_svd_term_vectors(spark: SparkSession, data_dir: str, k: int = K, window: int = 5) -> DataFrame:
+def ppmi_svd_term_vectors(spark: SparkSession, data_dir: str, k: int | None = None, window: int = 5) -> DataFrame:
     """Term vectors from the SVD of the symmetric PPMI matrix (same TSQR path as the model)."""
     st = _study(spark, data_dir)
-    vocab = st.model(M, K).vocabulary
+    vocab = st.model().vocabulary
     rows = ppmi_rows(ppmi(spark, data_dir, window), vocab)
     m_eff = vocab.count()
-    fac = exact_svd(rows, m_eff, min(k, m_eff))
+    fac = exact_svd(rows, m_eff, min(k or st.settings.k, m_eff))
     vecs = fac.v * fac.sigma[None, :]
     terms = vocab.select("term_id", "term").orderBy("term_id").collect()  # m rows
     data = [(int(t["term_id"]), t["term"], [float(x) for x in vecs[int(t["term_id"])]]) for t in terms]
@@ -166,42 +164,42 @@ def ppmi_svd_term_vectors(spark: SparkSession, data_dir: str, k: int = K, window
 
 # -- model -------------------------------------------------------------------------------
 
-def fit_concept_model(spark: SparkSession, data_dir: str, m: int = M, k: int = K) -> DataFrame:
+def fit_concept_model(spark: SparkSession, data_dir: str, m: int | None = None, k: int | None = None) -> DataFrame:
     """Fit (or reuse) the saved concept model; returns its concepts with strengths and energy."""
     return _study(spark, data_dir).model(m, k).concepts
 
 
-def fit_concept_model_randomized(spark: SparkSession, data_dir: str, m: int = M, k: int = K) -> DataFrame:
+def fit_concept_model_randomized(spark: SparkSession, data_dir: str, m: int | None = None, k: int | None = None) -> DataFrame:
     """Fit the concept model with randomized subspace iteration; returns its concepts."""
     return _study(spark, data_dir).model(m, k, method="randomized").concepts
 
 
 def svd_term_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term factor matrix V of the saved model, one sign fixed per concept."""
-    return _study(spark, data_dir).model(M, K).term_factors
+    return _study(spark, data_dir).model().term_factors
 
 
 def svd_doc_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document factor matrix U of the saved model."""
-    return _study(spark, data_dir).model(M, K).doc_factors
+    return _study(spark, data_dir).model().doc_factors
 
 
 def term_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> DataFrame:
     """Term vectors in concept space (V·S)."""
-    return _study(spark, data_dir).model(M, K).term_vectors(c)
+    return _study(spark, data_dir).model().term_vectors(c)
 
 
 def doc_vectors(spark: SparkSession, data_dir: str, c: int | None = None) -> DataFrame:
     """Document vectors in concept space (U·S), with titles."""
     st = _study(spark, data_dir)
-    return st.titled_doc_vectors(st.model(M, K), c).select("doc_id", "title", "vector")
+    return st.titled_doc_vectors(st.model(), c).select("doc_id", "title", "vector")
 
 
 # -- importance --------------------------------------------------------------------------
 
 def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int | None = 100) -> DataFrame:
     """Terms with the longest concept-space vectors over the first c concepts."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     top = ranking.top_by_norm(model.term_vectors(c), n, "term_id")
     return top.join(model.vocabulary.select("term_id", "term"), "term_id").select(
         "rank", "term_id", "term", "score").orderBy("rank")
@@ -210,14 +208,14 @@ def top_terms(spark: SparkSession, data_dir: str, n: int = 200, c: int | None =
 def top_docs(spark: SparkSession, data_dir: str, n: int = 50, c: int = 100) -> DataFrame:
     """Documents with the longest concept-space vectors over the first c concepts."""
     st = _study(spark, data_dir)
-    top = ranking.top_by_norm(st.model(M, K).doc_vectors(c), n, "doc_id")
+    top = ranking.top_by_norm(st.model().doc_vectors(c), n, "doc_id")
     return top.join(st.corpus().select("doc_id", "title", "category"), "doc_id").select(
         "rank", "doc_id", "title", "category", "score").orderBy("rank")
 
 
 def concept_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each concept, the terms with the largest signed loading."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     top = ranking.concept_top(model.term_factors.select("term_id", "vector"), n, "term_id")
     return top.join(F.broadcast(model.vocabulary.select("term_id", "term")), "term_id").select(
         "concept", "rank", "term_id", "term", "loading")
@@ -226,7 +224,7 @@ def concept_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def concept_top_docs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each concept, the documents with the largest signed loading, with titles."""
     st = _study(spark, data_dir)
-    top = ranking.concept_top(st.model(M, K).doc_factors, n, "doc_id")
+    top = ranking.concept_top(st.model().doc_factors, n, "doc_id")
     return top.join(st.corpus().select("doc_id", "title", "category"), "doc_id").select(
         "concept", "rank", "doc_id", "title", "category", "loading")
 
@@ -235,7 +233,7 @@ def max_loading_importance(spark: SparkSession, data_dir: str, c: int = 100, n_t
                            n_docs: int = 50) -> DataFrame:
     """Terms and documents ranked by their largest concept-space coordinate."""
     st = _study(spark, data_dir)
-    model = st.model(M, K)
+    model = st.model()
     terms = ranking.top_by_max(model.term_vectors(c), n_terms, "term_id").join(
         model.vocabulary.select("term_id", F.col("term").alias("name")), "term_id").select(
         F.lit("term").alias("kind"), "rank", F.col("term_id").cast("bigint").alias("id"), "name", "score")
@@ -248,7 +246,7 @@ def max_loading_importance(spark: SparkSession, data_dir: str, c: int = 100, n_t
 def docs_for_term(spark: SparkSession, data_dir: str, term_id: int = 60, n: int = 100) -> DataFrame:
     """Documents most tied to one term through the concept space (reconstructed weight / sigma_0)."""
     st = _study(spark, data_dir)
-    model = st.model(M, K)
+    model = st.model()
     if not 0 <= term_id < model.v.shape[0]:
         raise KeyError(f"term_id {term_id} is outside the vocabulary")
     sigma0 = float(model.sigma[0]) if model.n_concepts else 0.0
@@ -265,7 +263,7 @@ def terms_for_doc(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_DOC
                   category: str = DEFAULT_DOC[1], n: int = 20) -> DataFrame:
     """Terms most tied to one document through the concept space."""
     st = _study(spark, data_dir)
-    model = st.model(M, K)
+    model = st.model()
     doc = st.find_doc(page_id, category)
     vec = model.doc_vectors().where(F.col("doc_id") == doc).first()["vector"]
     sigma0 = float(model.sigma[0]) if model.n_concepts else 0.0
@@ -284,7 +282,7 @@ def _term_names(model, side: str) -> DataFrame:
 
 def term_similarity_matrix(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Cosines between every two of the first n vocabulary terms, both orders and the diagonal."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     vecs = model.term_vectors().where(F.col("term_id") < n).select(F.col("term_id").alias("id"), "vector")
     pairs = similarity.all_pairs(vecs)
     out = (pairs.select(F.col("id_a").cast("int").alias("term_id_a"), F.col("id_b").cast("int").alias("term_id_b"),
@@ -293,7 +291,7 @@ def term_similarity_matrix(spark: SparkSession, data_dir: str, n: int = 200) ->
 
 
 def _term_pairs(spark, data_dir, n, ascending):
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector")
     top = similarity.top_pairs(vecs, n, ascending)
     out = (top.select("rank", F.col("id_a").cast("int").alias("term_id_a"),
@@ -344,13 +342,13 @@ def score_term_pairs(req: DataFrame, model, metric="cosine") -> DataFrame:
 
 def _resolved_term_pairs(spark, data_dir):
     st = _study(spark, data_dir)
-    return resolve_term_pairs(st.table("term_pair_requests"), st.model(M, K))
+    return resolve_term_pairs(st.table("term_pair_requests"), st.model())
 
 
 def term_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept-space cosine of the two terms of each pair request."""
     st = _study(spark, data_dir)
-    return score_term_pairs(st.table("term_pair_requests"), st.model(M, K))
+    return score_term_pairs(st.table("term_pair_requests"), st.model())
 
 
 def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +364,7 @@ def term_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Every vocabulary term's most similar other terms."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector")
     nb = similarity.neighbors(vecs, n)
     names = F.broadcast(model.vocabulary.select(F.col("term_id").alias("neighbor_id"), F.col("term").alias("neighbor")))
@@ -377,7 +375,7 @@ def term_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def similarity_percentile_band(spark: SparkSession, data_dir: str, p_lo: float = 0.49,
                                p_hi: float = 0.51) -> DataFrame:
     """Term pairs whose cosine lies between two percentiles of all pair cosines."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     vecs = model.term_vectors().select(F.col("term_id").cast("bigint").alias("id"), "vector").persist()
     (_, lo), (_, hi) = similarity.pair_quantiles(vecs, [p_lo, p_hi], exact=True)
     vecs.unpersist()  # the band re-reads the stored term factors
@@ -390,7 +388,7 @@ def similarity_percentile_band(spark: SparkSession, data_dir: str, p_lo: float =
 # -- document similarity -----------------------------------------------------------------
 
 def _doc_vecs(spark, data_dir):
-    return _study(spark, data_dir).model(M, K).doc_vectors().select(F.col("doc_id").alias("id"), "vector")
+    return _study(spark, data_dir).model().doc_vectors().select(F.col("doc_id").alias("id"), "vector")
 
 
 def _titles(st: Study, side: str) -> DataFrame:
@@ -448,7 +446,7 @@ def _with_both_docs(requests: DataFrame, docs: DataFrame, value: str) -> DataFra
 def doc_pair_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept-space cosine of the two documents of each pair request."""
     st = _study(spark, data_dir)
-    r = _with_both_docs(_resolved_doc_pairs(st), st.model(M, K).doc_vectors(), "vector")
+    r = _with_both_docs(_resolved_doc_pairs(st), st.model().doc_vectors(), "vector")
     same = F.col("doc_id_a") == F.col("doc_id_b")
     return r.select("request_id", "doc_id_a", "doc_id_b", cosine_of_pair(F.col("a"), F.col("b"), same).alias("score"))
 
@@ -469,7 +467,7 @@ def doc_neighbors(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_DOC
     """All other documents ranked by cosine to one chosen document."""
     st = _study(spark, data_dir)
     doc = st.find_doc(page_id, category)
-    dv = st.model(M, K).doc_vectors()
+    dv = st.model().doc_vectors()
     qvec = dv.where(F.col("doc_id") == doc).first()["vector"]
     lit = F.array(*[F.lit(float(x)) for x in qvec]).cast("array<double>")
     scored = dv.where(F.col("doc_id") != doc).select("doc_id", cosine(F.col("vector"), lit).alias("score"))
@@ -491,7 +489,7 @@ def category_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
     document pair is ever formed: one partial aggregation per category and concept.
     """
     st = _study(spark, data_dir)
-    dv = st.titled_doc_vectors(st.model(M, K))
+    dv = st.titled_doc_vectors(st.model())
     long = dv.select("category", F.posexplode(unit(F.col("vector"))).alias("i", "x"))
     sums = long.groupBy("category", "i").agg(F.sum("x").alias("x"))
     counts = dv.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
@@ -512,7 +510,7 @@ def category_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_category_doc_pairs(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """For every two categories, the most similar document pairs spanning them."""
     st = _study(spark, data_dir)
-    dv = st.titled_doc_vectors(st.model(M, K)).select(F.col("doc_id").alias("id"), "vector",
+    dv = st.titled_doc_vectors(st.model()).select(F.col("doc_id").alias("id"), "vector",
                                                       F.col("category").alias("grp"))
     top = similarity.group_top_pairs(dv, n)
     return top.select(F.col("group_a").alias("category_a"), F.col("group_b").alias("category_b"), "rank",
@@ -525,7 +523,7 @@ def request_terms(st: Study, requests: DataFrame, id_col: str = "request_id",
                   text_col: str = "query_text") -> DataFrame:
     """(request_id, terms): request texts normalized like documents, no title appended."""
     docs = requests.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return norm_ops.normalize_documents(docs, st.lexicons(), keep_columns=()).withColumnRenamed("doc_id", id_col)
+    return norm_ops.normalize_documents(docs, st.lexicons(), keep_columns=(), tag_map=st.term_rules()["tag_map"]).withColumnRenamed("doc_id", id_col)
 
 
 def answer_search_requests(st: Study, requests: DataFrame, model, n: int) -> DataFrame:
@@ -539,7 +537,7 @@ def answer_search_requests(st: Study, requests: DataFrame, model, n: int) -> Dat
 def keyword_search_fold_in(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The best documents for every keyword request, folded into the saved model."""
     st = _study(spark, data_dir)
-    return answer_search_requests(st, st.table("search_requests"), st.model(M, K), n)
+    return answer_search_requests(st, st.table("search_requests"), st.model(), n)
 
 
 DEFAULT_WORDS = (56, 60, 700)
@@ -554,7 +552,7 @@ def own_words_search(spark: SparkSession, data_dir: str, words: str | None = Non
     Without ``words``, a few vocabulary terms are searched for.
     """
     st = _study(spark, data_dir)
-    model = st.model(M, K)
+    model = st.model()
     if words is None:
         some = model.vocabulary.where(F.col("term_id").isin(*DEFAULT_WORDS)).orderBy("term_id")
         words = " ".join(r["term"] for r in some.select("term").collect())
@@ -579,7 +577,7 @@ def own_words_search(spark: SparkSession, data_dir: str, words: str | None = Non
 
 
 def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | None = None,
-                         m: int = M, k: int = K) -> DataFrame:
+                         m: int | None = None, k: int | None = None) -> DataFrame:
     """Rank documents against one request by refitting a new model with the request as a document.
 
     The saved model is untouched: the request joins the corpus as document
@@ -597,11 +595,11 @@ def keyword_search_refit(spark: SparkSession, data_dir: str, request_id: int | N
         raise KeyError(f"no search request {request_id}")
     new_id = st.corpus().agg(F.max("doc_id")).first()[0] + 1
     qdoc = spark.createDataFrame([(int(new_id), qrow["query_text"] or "")], "doc_id bigint, text string")
-    qnorm = norm_ops.normalize_documents(qdoc, st.lexicons(), keep_columns=())
+    qnorm = norm_ops.normalize_documents(qdoc, st.lexicons(), keep_columns=(), tag_map=st.term_rules()["tag_map"])
     normalized = st.normalized().select("doc_id", "terms").unionByName(qnorm)
     counts = term_counts(normalized).persist()
     doc_ids = normalized.select("doc_id")
-    model = ConceptModel.fit(counts, doc_ids, st.n_docs() + 1, m=m, k=k)
+    model = ConceptModel.fit(counts, doc_ids, st.n_docs() + 1, m=m or st.settings.m, k=k or st.settings.k)
     # Project once: the query's vector and every document's score read the same checkpoint.
     dv = model.doc_vectors().checkpoint(eager=True)
     model.release()
@@ -651,7 +649,7 @@ def word2vec_vectors(spark: SparkSession, data_dir: str, size: int = 100, min_co
 
 def word2vec_term_neighbors(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each concept-model vocabulary term, its n nearest terms under Word2Vec embeddings."""
-    model = _study(spark, data_dir).model(M, K)
+    model = _study(spark, data_dir).model()
     vocab = model.vocabulary.select("term_id", "term")
     vecs = word2vec_vectors(spark, data_dir).join(F.broadcast(vocab), "term")
     nb = similarity.neighbors(vecs.select(F.col("term_id").cast("bigint").alias("id"), "vector"), n)
@@ -713,7 +711,7 @@ def category_concepts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     group limit; no document pairs are formed.
     """
     st = _study(spark, data_dir)
-    model = st.model(M, K)
+    model = st.model()
     dv = st.titled_doc_vectors(model)
     long = dv.select("category", F.posexplode(unit(F.col("vector"))).alias("concept", "x"))
     means = long.groupBy("category", "concept").agg(F.avg("x").alias("weight"))

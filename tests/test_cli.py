@@ -2,7 +2,9 @@
 
 import os
 
-from conceptspace.__main__ import main
+import pytest
+
+from conceptspace.__main__ import main, parse_value
 from conceptspace.jobs import all_jobs
 
 
@@ -16,3 +18,16 @@ def test_runs_a_job_to_parquet(spark, data_root, scratch):
     out = os.path.join(scratch, "result")
     assert main(["export_id_check", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 6
+
+
+def test_parameters_and_settings(spark, data_root, scratch):
+    assert parse_value("categories", "a") == ("a",) and parse_value("tag_map", "JJ=a,NN=n") == (("JJ", "a"), ("NN", "n"))
+    assert [parse_value("x", v) for v in ("3", "0.5", "False", "word")] == [3, 0.5, False, "word"]
+    out, folder = os.path.join(scratch, "result"), os.path.join(data_root, "sf0.001")
+    settings = ["--set", "categories=lands_and_waters", "--set", "m=40", "--set", "k=5", "--set", "keep_tail=false", "--set", "tag_map=NN=v"]
+    assert main(["top_docs", folder, "--out", out, "--set", "n=3", "--set", "c=5", *settings]) == 0
+    found = spark.read.parquet(out).collect()
+    assert len(found) == 3 and {r.category for r in found} == {"lands_and_waters"}
+    for wrong in (["top_docs", folder, "--set", "size=3"], ["html_page_text", folder, "--set", "m=3"]):
+        with pytest.raises(SystemExit):
+            main(wrong)

@@ -208,7 +208,7 @@ def test_word2vec_runs(spark, ref):
 def test_pair_metrics_by_name_or_function(spark, ref):
     from conceptspace.plans.study import Study
     st = Study.open(spark, ref["dir"])
-    model = st.model(wq.M, wq.K)
+    model = st.model()
     req = st.table("term_pair_requests")
     dist = {r["request_id"]: r for r in wq.term_pair_distances(spark, ref["dir"]).collect()}
     by_name = {r["request_id"]: r["score"] for r in wq.score_term_pairs(req, model, "euclidean").collect()}
@@ -234,7 +234,7 @@ def test_unknown_keys_are_errors(spark, ref):
 def test_saved_model_is_never_overwritten(spark, ref, scratch):
     from conceptspace.model import ConceptModel
     from conceptspace.plans.study import Study
-    model = Study.open(spark, ref["dir"]).model(wq.M, wq.K)
+    model = Study.open(spark, ref["dir"]).model()
     path = os.path.join(scratch, "model")
     saved = model.save(path)
     before = sorted(os.listdir(path))
@@ -247,7 +247,7 @@ def test_saved_model_is_never_overwritten(spark, ref, scratch):
 
 def test_term_pair_sides_are_trimmed_and_folded(spark, ref):
     from conceptspace.plans.study import Study
-    model = Study.open(spark, ref["dir"]).model(wq.M, wq.K)
+    model = Study.open(spark, ref["dir"]).model()
     term = ref["vocab"][3]["term"]
     # Requests made up for the test: the same term with tabs, spaces and upper case.
     req = spark.createDataFrame([(1, None, f"\t{term.upper()} ", term), (2, None, term, None)],

@@ -103,7 +103,7 @@ def test_compaction_keeps_the_table(spark, pages, scratch):
 def test_search_stream_answers_each_request_once(spark, scratch, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     st = Study.open(spark, data_dir)
-    model = st.model(wq.M, wq.K)
+    model = st.model()
     reqs = st.table("search_requests").orderBy("asked_at").collect()
     feed = os.path.join(scratch, "reqs")
     os.makedirs(feed)
@@ -132,7 +132,7 @@ def test_fold_in_stream_equals_doc_vectors(spark, data_root):
     got = {(r["page_id"], r["category"]): (r["rev_id"], r["vector"])
            for r in sq.stream_doc_fold_in(spark, data_dir).collect()}
     st = Study.open(spark, data_dir)
-    want = st.model(wq.M, wq.K).doc_vectors().join(st.corpus(), "doc_id").collect()
+    want = st.model().doc_vectors().join(st.corpus(), "doc_id").collect()
     assert len(got) == len(want)
     for r in want:
         rev, vec = got[(r["page_id"], r["category"])]
