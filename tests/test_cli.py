@@ -23,7 +23,7 @@ def test_runs_a_job_to_parquet(spark, data_root, scratch):
 def test_parameters_and_settings(spark, data_root, scratch):
     assert parse_value("categories", "a") == ("a",) and parse_value("tag_map", "JJ=a,NN=n") == (("JJ", "a"), ("NN", "n"))
     assert [parse_value("x", v) for v in ("3", "0.5", "False", "word")] == [3, 0.5, False, "word"]
-    out, folder = os.path.join(scratch, "result"), os.path.join(data_root, "sf0.001")
+    out, folder = os.path.join(scratch, "result"), os.path.join(data_root, "odd")
     settings = ["--set", "categories=lands_and_waters", "--set", "m=40", "--set", "k=5", "--set", "keep_tail=false", "--set", "tag_map=NN=v"]
     assert main(["top_docs", folder, "--out", out, "--set", "n=3", "--set", "c=5", *settings]) == 0
     found = spark.read.parquet(out).collect()
