@@ -11,7 +11,7 @@ AᵀA).
 
 Randomized fit: subspace iteration with an m x l sketch (l = k + oversampling);
 each pass is one distributed product ``Aᵀ(A Q)`` summed in the same tree, and
-the driver holds m x l numbers.
+the driver holds m x l numbers. Products read only the entries that the sparse rows have.
 
 Projection ``A·V`` (document vectors) runs per partition with the m x k
 factor matrix shipped to the tasks; its size is bounded by m·k.
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 # Relative cut below which singular values are treated as zero.
 RELATIVE_CUTOFF = 1e-6
 ROWS_PER_CHUNK = 8192
+ROWS_PER_PRODUCT = 512
+ENTRIES_AT_ONCE = 100_000  # matrix entries that one sparse product takes
 FAN_IN = 8
 # Rows each task reduces to one R factor (or one partial product).  Fewer,
 # fuller tasks mean fewer m x m factors to merge; at scale there are still
@@ -170,21 +172,41 @@ def factor_sizes(r: np.ndarray, sizes: tuple[int, ...], k: int) -> dict[int, Fac
     return out
 
 
+def sparse_product(ids: np.ndarray, weights: np.ndarray, size: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """``A Q`` for the rows of A that hold ``size`` entries each; only those entries are read."""
+    out = np.zeros((len(size), q.shape[1]))
+    first, held = np.cumsum(size) - size, size > 0
+    if held.any():
+        out[held] = np.add.reduceat(q[ids] * weights[:, None], first[held], axis=0)
+    return out
+
+
 def _gram_times(m: int, q: np.ndarray):
+    """``Aᵀ (A Q)`` of each task's rows, as one row per column of A that they have."""
     from pyspark import TaskContext
 
     def run(batches):
-        acc = np.zeros((m, q.shape[1]))
-        frob2 = 0.0
-        seen = False
-        for _, block in iter_dense(batches, m):
-            seen = True
-            frob2 += float(np.sum(block * block))
-            acc += block.T @ (block @ q)
-        if seen:
-            part = TaskContext.get().partitionId()
-            yield pd.DataFrame({"grp": np.full(m, part, dtype=np.int64), "row": np.arange(m, dtype=np.int64),
-                                "vals": list(acc), "frob2": np.full(m, frob2)})
+        acc, frob2, columns = np.zeros((0, q.shape[1])), 0.0, np.zeros(0, np.int64)
+        for pdf in batches:
+            sizes = np.array([0 if x is None else len(x) for x in pdf["term_ids"]])
+            for rows in np.split(np.arange(len(pdf)), np.flatnonzero(np.diff(np.cumsum(sizes) // ENTRIES_AT_ONCE)) + 1):
+                size = sizes[rows]
+                if not size.sum():
+                    continue
+                ids = np.concatenate([np.asarray(x, np.int64) for x in pdf["term_ids"].iloc[rows[size > 0]]])
+                w = np.concatenate([np.asarray(x, np.float64) for x in pdf["weights"].iloc[rows[size > 0]]])
+                frob2 += float(w @ w)
+                back = sparse_product(ids, w, size, q)[np.repeat(np.arange(len(size)), size)] * w[:, None]
+                order = np.argsort(ids, kind="stable")
+                first = np.flatnonzero(np.diff(ids[order], prepend=-1))
+                own = np.union1d(columns, ids)
+                grown = np.zeros((len(own), q.shape[1]))
+                grown[np.searchsorted(own, columns)] = acc
+                grown[np.searchsorted(own, ids[order][first])] += np.add.reduceat(back[order], first, axis=0)
+                columns, acc = own, grown
+        if len(columns):
+            yield pd.DataFrame({"grp": np.full(len(columns), TaskContext.get().partitionId(), dtype=np.int64), "row": columns,
+                                "vals": list(acc), "frob2": np.full(len(columns), frob2)})
     return run
 
 
@@ -207,8 +229,9 @@ def _distributed_gram_times(rows: DataFrame, m: int, q: np.ndarray,
         return np.zeros((m, q.shape[1])), 0.0
     if pdf["grp"].nunique() > 1:
         pdf = _sum_factors(pdf.assign(src=pdf["grp"], grp=0))
-    pdf = pdf.sort_values("row")
-    return np.vstack(pdf["vals"].to_numpy()), float(pdf["frob2"].iloc[0])
+    out = np.zeros((m, q.shape[1]))
+    out[pdf["row"]] = np.vstack(pdf["vals"].to_numpy())
+    return out, float(pdf["frob2"].iloc[0])
 
 
 def randomized_svd(rows: DataFrame, m: int, k: int, oversample: int | None = None,
@@ -250,12 +273,19 @@ def project_rows(rows: DataFrame, v: np.ndarray, scale: np.ndarray | None = None
     m, r = v.shape
     inv = None if scale is None else np.where(scale > 0, 1.0 / np.where(scale > 0, scale, 1.0), 0.0)
 
+    def project(part: pd.DataFrame) -> np.ndarray:
+        size = np.array([0 if x is None else len(x) for x in part["term_ids"]])
+        ids, w = (np.concatenate([np.zeros(0), *part[c][size > 0]]) for c in ("term_ids", "weights"))
+        return sparse_product(ids.astype(np.int64), w, size, v)
+
     def run(batches):
-        for part, block in iter_dense(batches, m):
-            out = block @ v
-            if inv is not None:
-                out = out * inv
-            yield pd.DataFrame({id_col: part[id_col].to_numpy(), "vector": list(out)})
+        for pdf in batches:
+            for start in range(0, len(pdf), ROWS_PER_PRODUCT):
+                part = pdf.iloc[start:start + ROWS_PER_PRODUCT]
+                out = project(part)
+                if inv is not None:
+                    out = out * inv
+                yield pd.DataFrame({id_col: part[id_col].to_numpy(), "vector": list(out)})
 
     return rows.select(id_col, "term_ids", "weights").mapInPandas(
         run, f"{id_col} bigint, vector array<double>")

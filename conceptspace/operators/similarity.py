@@ -34,6 +34,7 @@ SENT_FLOATS = 2_000_000  # of query vectors that go to every task (16 MB)
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 4096
 CHUNK_ROWS = 1024
 RANK_DECIMALS = 9
+SAMPLED_PAIRS = 8_000_000  # that show the percentiles of all pairs
 
 
 def choose_block_rows(n_rows: int) -> int:
@@ -543,6 +544,29 @@ def pair_quantiles(vecs: DataFrame, ps: list[float], id_col: str = "id", exact:
     return out
 
 
+def sampled_quantiles(vecs: DataFrame, ps: list[float], pairs: int = SAMPLED_PAIRS, id_col: str = "id",
+                      seed: int = 3) -> list[tuple[float, float]]:
+    """Percentiles of all pair cosines from about ``pairs`` random pairs; ``id_col`` must number the rows from 0.
+
+    Every row draws the numbers of its partners by a hash, so pairs are formed by an equi-join. One shift for all rows would
+    not do: neighbouring rows are alike. Eight million pairs put a percentile within 0.001 of its place with near
+    certainty, whatever the number of rows.
+    """
+    n = vecs.count()
+    draws = F.explode(F.sequence(F.lit(1), F.lit(-(-pairs // n))))
+    a = vecs.select(F.col(id_col).alias("id"), draws.alias("draw"), F.col("vector").alias("a"))
+    shift = F.pmod(F.xxhash64("id", "draw", F.lit(seed)), F.lit(n - 1)) + 1
+    a = a.select(((F.col("id") + shift) % n).alias("other"), "a")
+
+    def score(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"score": np.clip(np.einsum("ij,ij->i", _unit_rows(pdf["a"].to_list()), _unit_rows(pdf["b"].to_list())), -1.0, 1.0)})
+
+    scored = a.join(vecs.select(F.col(id_col).alias("other"), F.col("vector").alias("b")), "other").select("a", "b").mapInPandas(score, "score double")
+    return list(zip(ps, scored.agg(F.percentile_approx("score", ps, 100_000)).first()[0]))
+
+
 def pairs_in_range(vecs: DataFrame, lo: float, hi: float, id_col: str = "id",
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All pairs (id_a < id_b) whose cosine lies in [lo, hi]."""

@@ -625,10 +625,11 @@ def doc_knn_graph_approx(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def doc_score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of all document-pair cosines."""
+    """Approximate percentiles of all document-pair cosines, from random pairs where there are very many."""
     vecs = _doc_vecs(spark, data_dir).persist()
     ps = [round(i / 100, 2) for i in range(1, 100)]
-    qs = similarity.pair_quantiles(vecs, ps, exact=False)
+    few = similarity.pair_count(vecs) <= similarity.SAMPLED_PAIRS
+    qs = similarity.pair_quantiles(vecs, ps, exact=False) if few else similarity.sampled_quantiles(vecs, ps)
     vecs.unpersist()
     return spark.createDataFrame([(float(p), float(s)) for p, s in qs], "p double, score double")
 

@@ -177,3 +177,39 @@ def test_approximate_search_leaves_targets_out(spark):
     queries = spark.createDataFrame([(i, v) for i, v in rows[:60]], "qid long, vector array<double>")
     exact, found = (set((r.qid, r.id) for r in df.collect()) for df in (similarity.search(queries, targets, 20), similarity.approx_search(queries, targets, 20, cells=40)))
     assert len(found) == len(exact) and 0.9 <= len(found & exact) / len(exact) < 1
+
+
+def test_percentiles_from_random_pairs(spark):
+    rng = np.random.default_rng(1)
+    x = units(rng.normal(size=(1500, 5)) + np.where(np.arange(1500) % 3 == 0, 2.0, 0.0)[:, None])
+    vecs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    every = np.sort((x @ x.T)[np.triu_indices(1500, 1)])
+    for p, score in similarity.sampled_quantiles(vecs, [0.01, 0.25, 0.5, 0.75, 0.99], pairs=400_000):
+        assert abs(np.searchsorted(every, score) / len(every) - p) < 0.003
+
+
+def test_randomized_fit_reads_sparse_rows(spark):
+    """200,000 columns: dense rows of this width would take 3 GB for these 2000 documents."""
+    from conceptspace.operators.factorize import project_rows, randomized_svd
+    rng = np.random.default_rng(2)
+    m, rows = 200_000, []
+    for i in range(2000):
+        topic = i % 4
+        ids = np.unique(np.append(rng.integers(0, m, 6), topic * 50_000 + np.arange(3)))
+        rows.append((i, ids.tolist(), [float(20 + topic) if j % 50_000 < 3 else 1.0 for j in ids]))
+    df = spark.createDataFrame([*rows, (2000, [], [])], "doc_id long, term_ids array<int>, weights array<double>")
+    fac = randomized_svd(df, m, 4, power_iters=3)
+    gram = np.zeros((len(rows), len(rows)))
+    held = defaultdict(list)
+    for i, ids, ws in rows:
+        for j, w in zip(ids, ws):
+            held[j].append((i, w))
+    for own in held.values():
+        at, w = np.array([o[0] for o in own]), np.array([o[1] for o in own])
+        gram[np.ix_(at, at)] += np.outer(w, w)
+    np.testing.assert_allclose(fac.sigma, np.sqrt(np.linalg.eigvalsh(gram)[::-1][:4]), rtol=0.01)
+    assert abs(fac.frob2 - np.trace(gram)) < 1e-6 * fac.frob2
+    vectors = {r.doc_id: r.vector for r in project_rows(df, fac.v).collect()}
+    i, ids, ws = rows[7]
+    np.testing.assert_allclose(vectors[7], np.array(ws) @ fac.v[ids])
+    assert not np.any(vectors[2000])
