@@ -55,7 +55,7 @@ def fix_signs(v: np.ndarray) -> np.ndarray:
     return v * signs
 
 
-def _dense_chunk(term_ids, weights, m: int) -> np.ndarray:
+def dense_chunk(term_ids, weights, m: int) -> np.ndarray:
     out = np.zeros((len(term_ids), m))
     for i, (ids, ws) in enumerate(zip(term_ids, weights)):
         if ids is not None and len(ids):
@@ -67,7 +67,7 @@ def iter_dense(batches, m: int):
     for pdf in batches:
         for start in range(0, len(pdf), ROWS_PER_CHUNK):
             part = pdf.iloc[start:start + ROWS_PER_CHUNK]
-            yield part, _dense_chunk(part["term_ids"], part["weights"], m)
+            yield part, dense_chunk(part["term_ids"], part["weights"], m)
 
 
 def _r_factor(stack: np.ndarray) -> np.ndarray:

@@ -55,7 +55,7 @@ def _np_rank_key(x: np.ndarray, decimals: int = RANK_DECIMALS) -> np.ndarray:
     return np.round(x, decimals)
 
 
-def _unit_rows(vectors) -> np.ndarray:
+def unit_rows(vectors) -> np.ndarray:
     mat = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
     if mat.size == 0:
         return mat
@@ -73,17 +73,17 @@ def _assign_blocks(vecs: DataFrame, id_col: str, n_blocks: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
 
 
-def _self_tasks(vecs: DataFrame, id_col: str, block_rows: int | None) -> tuple[DataFrame, int]:
-    """Rows tagged with (ta, tb) for every unordered block pair that contains their block."""
+def self_tasks(vecs: DataFrame, id_col: str, block_rows: int | None, also: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """Rows (id, vector and the columns ``also``) tagged with (ta, tb) for every unordered block pair that contains their block."""
     n = vecs.count()
     nb = _block_count(n, block_rows)
-    blk = vecs.select(F.col(id_col).alias("id"), "vector").withColumn("blk", _assign_blocks(vecs, "id", nb))
+    blk = vecs.select(F.col(id_col).alias("id"), "vector", *also).withColumn("blk", _assign_blocks(vecs, "id", nb))
     tagged = blk.withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))))
-    tagged = tagged.select("id", "vector", "blk", F.least("blk", "p").alias("ta"), F.greatest("blk", "p").alias("tb"))
+    tagged = tagged.select("id", "vector", *also, "blk", F.least("blk", "p").alias("ta"), F.greatest("blk", "p").alias("tb"))
     return tagged, nb
 
 
-def _split_task(pdf: pd.DataFrame):
+def split_task(pdf: pd.DataFrame):
     ta, tb = int(pdf["ta"].iloc[0]), int(pdf["tb"].iloc[0])
     a = pdf[pdf["blk"] == ta].sort_values("id")
     b = a if ta == tb else pdf[pdf["blk"] == tb].sort_values("id")
@@ -91,7 +91,7 @@ def _split_task(pdf: pd.DataFrame):
 
 
 def _scores(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    ua, ub = _unit_rows(list(a["vector"])), _unit_rows(list(b["vector"]))
+    ua, ub = unit_rows(list(a["vector"])), unit_rows(list(b["vector"]))
     if ua.size == 0 or ub.size == 0:
         return np.zeros((len(a), len(b)))
     return np.clip(ua @ ub.T, -1.0, 1.0)
@@ -107,13 +107,13 @@ PAIR_SCHEMA = "id_a bigint, id_b bigint, score double"
 
 def _pair_chunks(pdf: pd.DataFrame):
     """Unordered pairs of one task, oriented id_a < id_b, in chunks of CHUNK_ROWS rows of the first block."""
-    ta, tb, a, b = _split_task(pdf)
-    ub = _unit_rows(list(b["vector"]))
+    ta, tb, a, b = split_task(pdf)
+    ub = unit_rows(list(b["vector"]))
     ids_b = b["id"].to_numpy()
     vec_a = list(a["vector"])
     ids_a_all = a["id"].to_numpy()
     for start in range(0, len(a), CHUNK_ROWS):
-        ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+        ua = unit_rows(vec_a[start:start + CHUNK_ROWS])
         ids_a = ids_a_all[start:start + CHUNK_ROWS]
         if ua.size == 0 or ub.size == 0:
             s = np.zeros((len(ids_a), len(ids_b)))
@@ -161,7 +161,7 @@ def top_pairs(vecs: DataFrame, n: int | None, ascending: bool = False, id_col: s
 
     Returns (rank, id_a, id_b, score).  ``n=None`` returns every pair.
     """
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _chunked_top(pdf, n, ascending)
@@ -210,12 +210,12 @@ def _row_top(ids, nids, s: np.ndarray, n: int, exclude_same: bool) -> pd.DataFra
 
 def _chunked_row_top(a: pd.DataFrame, b: pd.DataFrame, n: int, exclude_same: bool) -> pd.DataFrame:
     """Per row of ``a``, its n best rows of ``b``, scoring CHUNK_ROWS rows of ``a`` at a time."""
-    ub = _unit_rows(list(b["vector"]))
+    ub = unit_rows(list(b["vector"]))
     ids_b = b["id"].to_numpy()
     vec_a, ids_a = list(a["vector"]), a["id"].to_numpy()
     parts = []
     for start in range(0, len(a), CHUNK_ROWS):
-        ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+        ua = unit_rows(vec_a[start:start + CHUNK_ROWS])
         chunk_ids = ids_a[start:start + CHUNK_ROWS]
         s = np.zeros((len(chunk_ids), len(ids_b))) if ua.size == 0 or ub.size == 0 else np.clip(ua @ ub.T, -1, 1)
         parts.append(_row_top(chunk_ids, ids_b, s, n, exclude_same))
@@ -239,10 +239,10 @@ def _rank_neighbors(local: DataFrame, n: int) -> DataFrame:
 def neighbors(vecs: DataFrame, n: int, id_col: str = "id",
               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """For every row, its n most similar other rows: (id, rank, neighbor_id, score)."""
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ta, tb, a, b = _split_task(pdf)
+        ta, tb, a, b = split_task(pdf)
         parts = [_chunked_row_top(a, b, n, True)]
         if ta != tb:
             parts.append(_chunked_row_top(b, a, n, True))
@@ -320,22 +320,22 @@ def approx_search(queries: DataFrame, targets: DataFrame, n: int, recall: float
     if cells < 2:
         return search(queries, targets, n)
     drawn = held.orderBy(F.xxhash64("id", F.lit(seed))).limit(cells).select("vector").toPandas()
-    centres = _unit_rows(drawn["vector"].to_list())
+    centres = unit_rows(drawn["vector"].to_list())
     some = queries.orderBy(F.xxhash64("qid", F.lit(seed))).limit(sample)
     exact = search(some, targets, n).where("score > 0").join(held.select("id", F.col("vector").alias("found")), "id").join(
         F.broadcast(some), "qid").select("vector", "found").toPandas()  # sample x n rows
     if exact.empty:
         probes = 1
     else:
-        order = _nearest_cells(_unit_rows(exact["vector"].to_list()), centres, cells)
-        own = _nearest_cells(_unit_rows(exact["found"].to_list()), centres, 1)
+        order = _nearest_cells(unit_rows(exact["vector"].to_list()), centres, cells)
+        own = _nearest_cells(unit_rows(exact["found"].to_list()), centres, 1)
         probes = int(np.sort((order == own).argmax(1))[max(0, math.ceil(recall * len(exact)) - 1)]) + 1
 
     def deal(most: int):
         def run(batches):
             for pdf in batches:
                 if len(pdf):
-                    near = _nearest_cells(_unit_rows(pdf["vector"].to_list()), centres, most)
+                    near = _nearest_cells(unit_rows(pdf["vector"].to_list()), centres, most)
                     yield pd.DataFrame({"id": pdf["id"], "vector": pdf["vector"], "cells": list(near.astype(np.int32))})
         return run
 
@@ -368,10 +368,10 @@ def approx_search(queries: DataFrame, targets: DataFrame, n: int, recall: float
 def all_pairs(vecs: DataFrame, id_col: str = "id", both_orders: bool = True, diagonal: bool = True,
               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every pair's cosine as (id_a, id_b, score) — for outputs that are the full matrix."""
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ta, tb, a, b = _split_task(pdf)
+        ta, tb, a, b = split_task(pdf)
         s = _scores(a, b)
         ia = a["id"].to_numpy()[:, None].repeat(len(b), axis=1)
         ib = b["id"].to_numpy()[None, :].repeat(len(a), axis=0)
@@ -422,11 +422,11 @@ def group_top_pairs(vecs: DataFrame, n: int, id_col: str = "id", group_col: str
         ta, tb = int(pdf["ta"].iloc[0]), int(pdf["tb"].iloc[0])
         a = pdf[pdf["blk"] == ta].sort_values("id")
         b = pdf[pdf["blk"] == tb].sort_values("id")
-        ub, ids_b = _unit_rows(list(b["vector"])), b["id"].to_numpy()
+        ub, ids_b = unit_rows(list(b["vector"])), b["id"].to_numpy()
         vec_a, ids_a = list(a["vector"]), a["id"].to_numpy()
         best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         for start in range(0, len(a), CHUNK_ROWS):
-            ua = _unit_rows(vec_a[start:start + CHUNK_ROWS])
+            ua = unit_rows(vec_a[start:start + CHUNK_ROWS])
             chunk_ids = ids_a[start:start + CHUNK_ROWS]
             sc = np.zeros((len(chunk_ids), len(ids_b))) if ua.size == 0 or ub.size == 0 else np.clip(ua @ ub.T, -1, 1)
             ia = np.broadcast_to(chunk_ids[:, None], sc.shape).ravel()
@@ -460,7 +460,7 @@ def _pair_histograms(vecs: DataFrame, id_col: str, windows: list[tuple[float, fl
     All windows are filled in one pass over the pairs; only the histograms
     (at most ``bins`` rows per window) reach the driver.
     """
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
     spec = [(float(lo), float(hi), (hi - lo) / bins) for lo, hi in windows]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -561,7 +561,7 @@ def sampled_quantiles(vecs: DataFrame, ps: list[float], pairs: int = SAMPLED_PAI
     def score(batches):
         for pdf in batches:
             if len(pdf):
-                yield pd.DataFrame({"score": np.clip(np.einsum("ij,ij->i", _unit_rows(pdf["a"].to_list()), _unit_rows(pdf["b"].to_list())), -1.0, 1.0)})
+                yield pd.DataFrame({"score": np.clip(np.einsum("ij,ij->i", unit_rows(pdf["a"].to_list()), unit_rows(pdf["b"].to_list())), -1.0, 1.0)})
 
     scored = a.join(vecs.select(F.col(id_col).alias("other"), F.col("vector").alias("b")), "other").select("a", "b").mapInPandas(score, "score double")
     return list(zip(ps, scored.agg(F.percentile_approx("score", ps, 100_000)).first()[0]))
@@ -570,7 +570,7 @@ def sampled_quantiles(vecs: DataFrame, ps: list[float], pairs: int = SAMPLED_PAI
 def pairs_in_range(vecs: DataFrame, lo: float, hi: float, id_col: str = "id",
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All pairs (id_a < id_b) whose cosine lies in [lo, hi]."""
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         a, b, sc = _upper_pairs(pdf)
@@ -690,7 +690,7 @@ def approx_neighbors(vecs: DataFrame, n: int, recall: float = 0.95, bits: int |
     tagged = _grouped_self_tasks(lsh_signatures(vecs, tables, bits), block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ta, tb, a, b = _split_task(pdf)
+        ta, tb, a, b = split_task(pdf)
         parts = [_chunked_row_top(a, b, n, True)]
         if ta != tb:
             parts.append(_chunked_row_top(b, a, n, True))
@@ -726,10 +726,10 @@ def all_pairs_checked(vecs: DataFrame, id_col: str = "id", block_rows: int = DEF
     Score is null when either vector is null, holds a null or NaN, or the two
     lengths differ; 0.0 when either vector is all zeros.
     """
-    tagged, _ = _self_tasks(vecs, id_col, block_rows)
+    tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ta, tb, a, b = _split_task(pdf)
+        ta, tb, a, b = split_task(pdf)
         ia, ib = a["id"].to_numpy(), b["id"].to_numpy()
         scores = np.full((len(a), len(b)), np.nan)
         la = np.array([len(v) if _valid_vector(v) else -1 for v in a["vector"]])
@@ -738,8 +738,8 @@ def all_pairs_checked(vecs: DataFrame, id_col: str = "id", block_rows: int = DEF
             if length < 0:
                 continue
             ra, rb = np.where(la == length)[0], np.where(lb == length)[0]
-            ua = _unit_rows([a["vector"].iloc[i] for i in ra]) if length else np.zeros((len(ra), 0))
-            ub = _unit_rows([b["vector"].iloc[i] for i in rb]) if length else np.zeros((len(rb), 0))
+            ua = unit_rows([a["vector"].iloc[i] for i in ra]) if length else np.zeros((len(ra), 0))
+            ub = unit_rows([b["vector"].iloc[i] for i in rb]) if length else np.zeros((len(rb), 0))
             scores[np.ix_(ra, rb)] = np.clip(ua @ ub.T, -1.0, 1.0) if length else 0.0
         ga = ia[:, None].repeat(len(b), axis=1)
         gb = ib[None, :].repeat(len(a), axis=0)

@@ -160,6 +160,33 @@ def test_category_pair_report(spark, ref, pages):
         assert own[own.kind == "mean"]["rank"].tolist() == [1]
 
 
+@pytest.mark.parametrize("block_rows", [None, 100])
+def test_baseline_comparison(spark, ref, monkeypatch, block_rows):
+    from conceptspace.operators import baselines
+    if block_rows:
+        monkeypatch.setattr(similarity, "choose_block_rows", lambda n: block_rows)
+    holds = np.zeros(ref["a"].shape)
+    for r in wq.tfidf_weights(spark, ref["dir"]).collect():
+        holds[r.doc_id, r.term_id] = 1
+    own = np.flatnonzero(holds.any(1))
+    page, names = (np.array([getattr(ref["corpus"][i], c) for i in own]) for c in ("page_id", "category"))
+    both = holds[own] @ holds[own].T
+    n = holds[own].sum(1)
+    scores = {"concepts": units(ref["dv"][own]), "tfidf": units(ref["a"][own])}
+    scores = {k: x @ x.T for k, x in scores.items()} | {"jaccard": both / (n[:, None] + n - both)}
+    lists = {}
+    for method, s in scores.items():
+        key = np.where(page[:, None] == page, np.inf, -np.round(s, 6))
+        lists[method] = np.argsort(key, axis=1, kind="stable")[:, :10]
+    found = {(r.method, r.category): r for r in rq.baseline_comparison(spark, ref["dir"]).collect()}
+    assert len(found) == 3 * len(set(names))
+    for (method, category), r in found.items():
+        rows = np.flatnonzero(names == category)
+        assert r.documents == len(rows)
+        assert abs(r.same_category - np.mean(names[lists[method][rows]] == category)) < 2e-3  # scores at the cut can round either way
+        assert abs(r.agreement - np.mean([len(set(lists[method][i]) & set(lists["concepts"][i])) / 10 for i in rows])) < 2e-3
+
+
 def test_approximate_search_finds_most(spark, ref):
     exact = wq.keyword_search_fold_in(spark, ref["dir"], n=10).toPandas()
     found = rq.keyword_search_approx(spark, ref["dir"], n=10, cells=12).toPandas()
