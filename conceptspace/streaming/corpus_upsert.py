@@ -1,13 +1,12 @@
 """Keep the corpus current from the revision feed, and fold documents into a saved model.
 
-The feed is joined with the static page exports and aggregated per document
-(page_id, category) with ``max(struct(rev_ts, rev_id, ...))``: the state
-store keeps one row per document, so late or repeated revisions change
-nothing and the result does not depend on batching.  Each micro-batch's
-updated documents are written with ``foreachBatch`` to a folder named by the
-batch id; a replayed batch after a restart overwrites its own folder, so no
-change is applied twice.  Reading the table takes the newest row per
-document over all batch folders (merge on read).
+Each micro-batch is reduced to its newest revision per document (page_id,
+category) and written with ``foreachBatch`` to a folder named by the batch id.
+A replayed batch after a restart overwrites its own folder, so no change is
+applied twice, and no texts are kept in streaming state.  The table is the
+newest row per document over all folders, so late or repeated revisions change
+nothing and the result does not depend on batching.  ``compact`` writes it as a
+snapshot, which later reads and runs start from.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ CORPUS_COLUMNS = ["page_id", "category", "title", "rev_id", "body", "text"]
 
 
 def latest_per_document(revisions: DataFrame, pages: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest revision of each (page_id, category)."""
+    """The newest revision of each (page_id, category) among ``revisions``."""
     p = distinct_pages(pages).select("page_id", "category", "title")
     joined = revisions.where(F.col("page_id").isNotNull()).join(p, "page_id")
     return (joined.groupBy("page_id", "category")
@@ -45,13 +44,11 @@ def _write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 def start_corpus_upsert(revisions: DataFrame, pages: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the upsert of the revision stream into the corpus table at ``table_path``."""
-    latest = latest_per_document(revisions, pages)
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("page_id", "category", "title", "rev_ts", "rev_id", "body")
+        rows = latest_per_document(batch, pages).select("page_id", "category", "title", "rev_ts", "rev_id", "body")
         _write_batch(rows.withColumn("text", compose_text(F.col("body"), F.col("title"))), table_path, batch_id)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = revisions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -123,13 +120,12 @@ def start_doc_fold_in(revisions: DataFrame, pages: DataFrame, model: ConceptMode
     tf x idf x the term's unscaled factor row; documents without vocabulary
     terms get zeros.  Rows are upserted by (page_id, category) like the corpus.
     """
-    latest = latest_per_document(revisions, pages)
     k = model.n_concepts
     checkpoint_root(revisions.sparkSession)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # A reliable checkpoint fixes the per-batch ids, so recomputing a lost partition cannot renumber rows.
-        docs = batch.select(F.monotonically_increasing_id().alias("doc_id"), "page_id", "category", "rev_ts",
+        docs = latest_per_document(batch, pages).select(F.monotonically_increasing_id().alias("doc_id"), "page_id", "category", "rev_ts",
                             "rev_id", compose_text(F.col("body"), F.col("title")).alias("text")).checkpoint(eager=True)
         terms = normalize_documents(docs.select("doc_id", "text"), lex, keep_columns=())
         vecs = fold_in(model, terms.withColumnRenamed("doc_id", "qid")).withColumnRenamed("qid", "doc_id")
@@ -138,7 +134,7 @@ def start_doc_fold_in(revisions: DataFrame, pages: DataFrame, model: ConceptMode
             "page_id", "category", "rev_ts", "rev_id", F.coalesce(F.col("vector"), zeros).alias("vector"))
         _write_batch(out, table_path, batch_id)
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = revisions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

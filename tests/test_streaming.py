@@ -146,3 +146,19 @@ def test_term_pair_stream_equals_batch(spark, data_root):
     want = sorted(tuple(r) for r in wq.term_pair_score(spark, data_dir).collect())
     assert got == want
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_jobs_go_on_in_their_folder(spark, data_root, scratch):
+    """A second call reads only what is new in the feed and gives the same table as one run over all of it."""
+    data_dir = os.path.join(data_root, "odd")
+    revisions = spark.read.schema(SCHEMAS["wiki_revisions"]).parquet(os.path.join(data_dir, "wiki_revisions.parquet"))
+    feed, key = os.path.join(scratch, "feed"), lambda df: sorted(str(tuple(r)) for r in df.drop("vector").collect())
+    revisions.where("rev_id % 3 = 0").write.parquet(feed)
+    run = {job: lambda job=job: job(spark, data_dir, feed=feed, work=os.path.join(scratch, job.__name__)) for job in (sq.incremental_corpus_upsert, sq.stream_doc_fold_in)}
+    first = {job: key(start()) for job, start in run.items()}
+    revisions.where("rev_id % 3 > 0").write.mode("append").parquet(feed)
+    for job, start in run.items():
+        after = key(start())
+        assert after != first[job] and after == key(start()) == key(job(spark, data_dir))
+    folders = os.listdir(os.path.join(scratch, "stream_doc_fold_in", "table"))
+    assert sum(f.startswith("batch=") for f in folders) == 2
