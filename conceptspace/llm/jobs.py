@@ -28,7 +28,7 @@ def tokenizer_file() -> str:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes of each document, so that the sources meet their target weights."""
     from conceptspace.llm.mixing import mix, words_taken
-    return words_taken(*mix(documents(spark, data_dir))).select("doc_id", "size", "source_size", "target", "taken")
+    return words_taken(*mix(documents(spark, data_dir))).select("doc_id", "size", "source_size", "target", "taken", "n_shards")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

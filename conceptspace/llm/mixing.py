@@ -134,16 +134,20 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
 
 def words_taken(placed: DataFrame, segments: DataFrame) -> DataFrame:
-    """The documents of ``mix`` with ``taken``: how many words the mix takes of each, repeats counted."""
-    taken = segments.groupBy("source_no", F.col("first").alias("at")).agg(F.sum("words").alias("words"))
+    """The documents of ``mix`` with ``taken``: how many words the mix takes of each, repeats counted, and n_shards: to how many output shards."""
+    taken = (segments.groupBy("source_no", F.col("first").alias("at"))
+             .agg(F.sum("words").alias("words"), F.size(F.collect_set("shard")).cast("long").alias("n_shards")))
     held = placed.size > 0  # an empty document starts where the next one does
     return (placed.join(taken, held & (placed.source_no == taken.source_no) & (placed["first"] == taken["at"]), "left")
-            .select(placed["*"], F.coalesce("words", F.lit(0)).alias("taken")))
+            .select(placed["*"], F.coalesce("words", F.lit(0)).alias("taken"), F.coalesce("n_shards", F.lit(0)).alias("n_shards")))
 
 
-def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                into: str | None = None, **options) -> DataFrame:
     """``docs`` as the mix holds them: one row per document and pass, its text cut to the words taken.
 
+    With ``into``, the output shard that each block was drawn for is added under that name, and a document has a row for each.
+
     Other columns stay. A document taken whole keeps its text as it is; of one taken in part, the
     words of neighbouring blocks stay together with the white space behind them. Documents that
     the mix doesn't take are absent. Rows whose id is null or shared count as documents of their own.
@@ -153,12 +157,19 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     rows = rows.withColumn("_row", row_hash(rows))
     named = rows.withColumn("_name", F.struct(F.col(doc_id).alias("id"), F.col("_row").alias("row")))
     placed, segments = mix(named, "_name", text, source, **options)
-    runs = (segments.groupBy("source_no", "first", "pass")
+    shard = ["shard"] if into else []
+    runs = (segments.groupBy("source_no", "first", "pass", *shard)
             .agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("_runs"))
             .join(placed.select("source_no", "first", "size", F.col("doc_id.row").alias("_row")).where("size > 0"), ["source_no", "first"])
-            .select("_row", "_words", "_runs", F.col("size").alias("_size")))
+            .select("_row", "_words", "_runs", F.col("size").alias("_size"), *shard))
     words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), F.lit(1))
     pieces = F.transform("_runs", lambda r: F.array_join(F.slice(words, (r.from_word + 1).cast("int"), r["words"].cast("int")), ""))
     cut = F.when(F.col("_words") == F.col("_size"), F.col(f"`{text}`")).otherwise(F.array_join(pieces, ""))
     # Equal rows have runs of their own, so one copy of the text serves them all
-    return rows.dropDuplicates(["_row"]).join(runs, "_row").withColumn(text, cut).select(*[f"c{i}" for i in range(len(docs.columns))]).toDF(*docs.columns)
+    return rows.dropDuplicates(["_row"]).join(runs, "_row").withColumn(text, cut).select(*[f"c{i}" for i in range(len(docs.columns))], *shard).toDF(*docs.columns, *[into] * len(shard))
+
+
+def write_mix(docs: DataFrame, path: str, **options) -> None:
+    """Write the mix of ``docs`` with one folder per output shard, whose sources are a multinomial draw at their target weights."""
+    mixed = mixed_texts(docs, into="shard", **options)
+    mixed.repartition("shard", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]) % 8).write.partitionBy("shard").parquet(path)

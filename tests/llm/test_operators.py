@@ -114,6 +114,23 @@ def test_mix_meets_targets(docs, empty):
     assert texts.columns == docs.columns and texts.where("text is null").count() == 0
 
 
+def test_mix_is_written_by_shard(spark, scratch):
+    """Made-up texts: shards hold the words that were drawn for them, and each has about its share of every source."""
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(40)), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"block": 8, "shard_words": 1500}
+    mixing.write_mix(docs, f"{scratch}/mix", **options)
+    placed, segments = mixing.mix(docs, **options)
+    drawn = {(r.shard, r.source_no): r.n for r in segments.groupBy("shard", "source_no").agg(F.sum("words").alias("n")).collect()}
+    found = spark.read.parquet(f"{scratch}/mix").groupBy("shard", "source").agg(F.sum(F.size(F.split(F.trim("text"), " +"))).alias("n")).collect()
+    assert {(r.shard, "abc".index(r.source)): r.n for r in found} == drawn and len(drawn) == 24
+    targets = {r.source_no: r.target for r in placed.select("source_no", "target").distinct().collect()}
+    for (_, source), n in drawn.items():
+        assert abs(n - targets[source] / 8) < 5 * 8 * (targets[source] / 8 / 8) ** 0.5
+    for r in mixing.words_taken(placed, segments).collect():
+        assert (r.n_shards > 0) == (r.taken > 0) and r.n_shards <= 8
+
+
 def test_shuffled_index_is_a_permutation(spark):
     for n in (1, 2, 7, 64, 1000):
         got = spark.range(n).select(mixing.shuffled_index(F.col("id"), F.lit(n), F.lit(5)).alias("i")).collect()
