@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = None
 SENT_FLOATS = 2_000_000  # of query vectors that go to every task (16 MB)
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 4096
+PRUNED_FROM = 16    # blocks; the few pairs of fewer blocks are all compared, which saves preparing them
+MOST_BLOCKS = 4096  # whose pairs are listed on the driver; they grow with more rows than fill them
 CHUNK_ROWS = 1024
 RANK_DECIMALS = 9
 SAMPLED_PAIRS = 8_000_000  # that show the percentiles of all pairs
@@ -155,20 +157,130 @@ def _chunked_top(pdf: pd.DataFrame, n: int | None, ascending: bool) -> pd.DataFr
     return _pair_frame(*best)
 
 
+def cut_space(sample: np.ndarray, depth: int) -> list[tuple[int, float]]:
+    """Coordinate and median of each cut of a k-d tree; children of cut i are 2i+1 and 2i+2."""
+    cuts, shares = [], [sample]
+    for i in range(2**depth - 1):
+        own = shares[i] if len(shares[i]) else sample
+        at = int(own.var(axis=0).argmax())
+        cuts.append((at, float(np.median(own[:, at]))))
+        high = shares[i][:, at] > cuts[-1][1]
+        shares += [shares[i][~high], shares[i][high]]
+    return cuts
+
+
+def _near_blocks(vecs: DataFrame, n_blocks: int, sample: int = 20_000) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """(rows, low, high): unit-length neighbours share a block, and each block's coordinates lie between its low and high.
+
+    Leaves of the tree that hold far more rows than others, as copies do, are cut by a hash of the id.
+    """
+    depth = max(1, math.ceil(math.log2(n_blocks)))
+    some = vecs.orderBy(F.xxhash64("id")).limit(sample).toPandas()
+    cuts = cut_space(unit_rows(some["vector"].to_list()), depth)
+
+    def assign(batches):
+        for pdf in batches:
+            if len(pdf):
+                unit = unit_rows(pdf["vector"].to_list())
+                at, value = np.array([c[0] for c in cuts]), np.array([c[1] for c in cuts])
+                node = np.zeros(len(pdf), np.int64)
+                for _ in range(depth):
+                    node = 2 * node + 1 + (unit[np.arange(len(pdf)), at[node]] > value[node])
+                yield pdf.assign(leaf=node.astype(np.int32))
+
+    def extent(batches):
+        low, high, count = {}, {}, {}
+        for pdf in batches:
+            for leaf, own in pdf.groupby("leaf"):
+                unit = unit_rows(own["vector"].to_list())
+                low[leaf] = np.minimum(low.get(leaf, np.inf), unit.min(0))
+                high[leaf] = np.maximum(high.get(leaf, -np.inf), unit.max(0))
+                count[leaf] = count.get(leaf, 0) + len(own)
+        yield pd.DataFrame({"leaf": np.array(list(count), np.int32), "n": np.array(list(count.values()), np.int64), "low": list(low.values()), "high": list(high.values())})
+
+    dealt = vecs.mapInPandas(assign, "id bigint, vector array<double>, leaf int").checkpoint()
+    every = lambda name, pick: F.reduce(F.collect_list(name), F.first(name), lambda a, b: F.zip_with(a, b, lambda p, q: pick(p, q))).alias(name)
+    leaves = (dealt.mapInPandas(extent, "leaf int, n bigint, low array<double>, high array<double>").groupBy("leaf")
+              .agg(F.sum("n").alias("n"), every("low", F.least), every("high", F.greatest)).orderBy("leaf").toPandas())  # one row per leaf
+    parts = np.maximum(1, np.round(leaves["n"].to_numpy() * n_blocks / max(1, leaves["n"].sum()))).astype(np.int64)
+    first = np.cumsum(parts) - parts
+    numbers = vecs.sparkSession.createDataFrame(pd.DataFrame({"leaf": leaves["leaf"], "first": first, "parts": parts}))
+    rows = dealt.join(F.broadcast(numbers), "leaf").select("id", "vector", (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int").alias("blk"))
+    return rows, *(np.repeat(np.vstack(leaves[c].to_list()), parts, axis=0) for c in ("low", "high"))
+
+
+def best_possible(low: np.ndarray, high: np.ndarray, ascending: bool) -> np.ndarray:
+    """The highest (or lowest) cosine that rows of every two blocks can have.
+
+    Vectors of length one or zero that lie g apart have a product of at most 1 - g²/2. For the lowest, one side is mirrored.
+    """
+    out = np.empty((len(low), len(low)))
+    other_low, other_high = (-high, -low) if ascending else (low, high)
+    for i in range(len(low)):
+        gap = np.maximum(0.0, np.maximum(low[i] - other_high, other_low - high[i]))
+        out[i] = 1.0 - (gap * gap).sum(1) / 2
+    return -out if ascending else out
+
+
+def _top_of_blocks(rows: DataFrame, pairs: np.ndarray, n: int, ascending: bool) -> DataFrame:
+    """The n best pairs of rows over some pairs of blocks (ta <= tb)."""
+    from conceptspace.session import broadcast_if_small
+    sides = np.concatenate([np.column_stack([pairs[:, 0], pairs]), np.column_stack([pairs[:, 1], pairs])[pairs[:, 0] != pairs[:, 1]]])
+    tasks = rows.sparkSession.createDataFrame(pd.DataFrame(sides.astype(np.int32), columns=["blk", "ta", "tb"]), "blk int, ta int, tb int")
+    tagged = rows.join(broadcast_if_small(tasks), "blk")
+    local = tagged.groupBy("ta", "tb").applyInPandas(lambda pdf: _chunked_top(pdf, n, ascending), PAIR_SCHEMA)
+    return local.orderBy(*_pair_order(ascending)).limit(n)
+
+
+def _pair_order(ascending: bool) -> list:
+    key = rank_key(F.col("score"))
+    return [key.asc() if ascending else key.desc(), F.col("id_a").asc(), F.col("id_b").asc()]
+
+
+def _pruned_top_pairs(vecs: DataFrame, n: int, ascending: bool, n_blocks: int) -> DataFrame:
+    """The n best pairs, without the pairs of blocks that can't hold any.
+
+    Each block is first compared with the one that promises most. The n-th best score found then rules out the others.
+    """
+    rows, low, high = _near_blocks(vecs, n_blocks)
+    bound = best_possible(low, high, ascending)
+    promising = np.column_stack([np.arange(len(bound)), bound.argmin(1) if ascending else bound.argmax(1)])
+    if not ascending:
+        promising[:, 1] = promising[:, 0]
+    done = np.unique(np.sort(promising, axis=1), axis=0)
+    best = _top_of_blocks(rows, done, n, ascending).checkpoint()
+    scores = sorted((r["score"] for r in best.select("score").collect()), reverse=not ascending)
+    wanted = np.triu(np.ones(bound.shape, bool))
+    wanted[done[:, 0], done[:, 1]] = False
+    if len(scores) == n:
+        slack = 2 * 10.0**-RANK_DECIMALS
+        wanted &= bound <= scores[-1] + slack if ascending else bound >= scores[-1] - slack
+    rest = np.argwhere(wanted)
+    if len(rest):
+        best = best.union(_top_of_blocks(rows, rest, n, ascending))
+    return best.orderBy(*_pair_order(ascending)).limit(n)
+
+
 def top_pairs(vecs: DataFrame, n: int | None, ascending: bool = False, id_col: str = "id",
               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The n unordered pairs (id_a < id_b) with the highest (or lowest) cosine.
 
     Returns (rank, id_a, id_b, score).  ``n=None`` returns every pair.
     """
+    from conceptspace.session import checkpoint_root
+    checkpoint_root(vecs.sparkSession)
+    order = _pair_order(ascending)
+    if n:
+        n_blocks = min(MOST_BLOCKS, _block_count(vecs.count(), block_rows))
+        if n_blocks > PRUNED_FROM:
+            top = _pruned_top_pairs(vecs.select(F.col(id_col).cast("bigint").alias("id"), "vector"), n, ascending, n_blocks)
+            return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id_a", "id_b", "score")
     tagged, _ = self_tasks(vecs, id_col, block_rows)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _chunked_top(pdf, n, ascending)
 
     local = tagged.groupBy("ta", "tb").applyInPandas(run, PAIR_SCHEMA)
-    key = rank_key(F.col("score"))
-    order = [key.asc() if ascending else key.desc(), F.col("id_a").asc(), F.col("id_b").asc()]
     if n is None:
         from conceptspace.operators.numbering import dense_number
         return dense_number(local, order, "rank", start=1).select(

@@ -228,3 +228,24 @@ def test_approximate_neighbors_keep_their_recall_with_many_buckets(spark, bits):
     upper = np.sort(scores[np.triu_indices(1500, 1)])[-100]
     top = sim.approx_top_pairs(df, 100, bits=bits).collect()
     assert len(top) == 100 and sum(r["score"] >= upper - 1e-9 for r in top) >= 90
+
+
+@pytest.mark.parametrize("ascending", [False, True])
+def test_top_pairs_skip_blocks(spark, monkeypatch, ascending):
+    """Clusters, copies (ties) and zero vectors: equal to all pairs, though most pairs of blocks are never compared."""
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(12, 3)), 50, axis=0) + 0.02 * rng.normal(size=(600, 3))
+    x[:40] = x[0]
+    x[100:110] = -3 * x[0]
+    x[200:205] = 0
+    vecs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    unit = sim.unit_rows(list(x))
+    s = np.round(np.clip(unit @ unit.T, -1, 1), 9)
+    expect = sorted((s[i, j] if ascending else -s[i, j], i, j) for i, j in zip(*np.triu_indices(600, 1)))
+    compared, scored = [], sim._top_of_blocks
+    monkeypatch.setattr(sim, "_top_of_blocks", lambda rows, pairs, *a: compared.append(len(pairs)) or scored(rows, pairs, *a))
+    for n in (5, 300, 900):
+        compared.clear()
+        found = sim.top_pairs(vecs, n, ascending, block_rows=20).orderBy("rank").collect()
+        assert [(r.id_a, r.id_b) for r in found] == [(i, j) for _, i, j in expect[:n]]
+        assert sum(compared) < 0.5 * 30 * 31 / 2
