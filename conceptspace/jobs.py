@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conceptspace.plans import insight_queries as iq
 from conceptspace.plans import relation_queries as rq
 from conceptspace.plans import stream_queries as sq
 from conceptspace.plans import table_queries as tq
@@ -21,7 +22,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
-    for module in (wq, rq, tq, sq):
+    for module in (wq, rq, iq, tq, sq):
         for name in dir(module):
             fn = getattr(module, name)
             if (inspect.isfunction(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__

@@ -18,8 +18,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conceptspace.functions.text import wiki_plain_text
 from conceptspace.model import ConceptModel
-from conceptspace.operators.corpus import build_corpus
+from conceptspace.operators.corpus import build_corpus, compose_text
 from conceptspace.operators.normalize import normalize_documents
 from conceptspace.operators.weighting import term_counts
 from conceptspace.session import checkpoint_root, file_system, path_exists, rename_path, ship_package
@@ -90,7 +91,8 @@ class Settings:
     """What a study covers, how its texts become terms and how large its model is.
 
     ``categories`` are the exports to take (default: all). Without ``keep_tail``, text after the last clause delimiter is
-    dropped. ``tag_map`` holds (tag, word class) pairs that replace the usual ones.
+    dropped. ``tag_map`` holds (tag, word class) pairs that replace the usual ones. With ``clean_markup``, page bodies are
+    freed of wiki and HTML markup first.
     """
 
     categories: tuple[str, ...] | None = None
@@ -98,11 +100,12 @@ class Settings:
     k: int = 100
     keep_tail: bool = True
     tag_map: tuple[tuple[str, str], ...] | None = None
+    clean_markup: bool = False
 
     def terms_key(self) -> str:
         """Names the stages that these settings change; empty for the usual ones. Model sizes are in the model's own name."""
-        chosen = (self.categories and sorted(set(self.categories)), self.keep_tail, self.tag_map and sorted(self.tag_map))
-        if chosen == (None, True, None):
+        chosen = (self.categories and sorted(set(self.categories)), self.keep_tail, self.tag_map and sorted(self.tag_map), self.clean_markup)
+        if chosen == (None, True, None, False):
             return ""
         return f"/study-{hashlib.sha1(repr(chosen).encode()).hexdigest()[:12]}"
 
@@ -153,6 +156,9 @@ class Study:
 
     def corpus(self) -> DataFrame:
         """(doc_id, page_id, category, title, rev_id, body, text)."""
+        if "corpus" not in self._cache and self.settings.clean_markup:
+            raw = Study.open(self.spark, self, clean_markup=False).corpus()
+            self._cache["corpus"] = raw.withColumn("text", compose_text(wiki_plain_text(F.col("body")), F.col("title")))
         if "corpus" not in self._cache:
             built = build_corpus(self.table("wiki_pages"), self.table("wiki_revisions"), self.settings.categories)
             self._cache["corpus"] = write_once(built, f"{self.store}/corpus")
