@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from conceptspace.operators.corpus import CORPUS_COLUMNS, build_corpus, export_id_check
 from conceptspace.session import ship_package
 from conceptspace.sources.tables import SCHEMAS
-from conceptspace.sources.wiki_xml import read_exports
+from conceptspace.sources.wiki_xml import read_exports, revision_text
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,7 @@ def tables_from_xml(spark: SparkSession, exports_path: str) -> tuple[DataFrame,
         F.col("r.timestamp").alias("rev_ts"), F.col("r.contributor.id").alias("contributor_id"),
         F.col("r.contributor.username").alias("contributor_name"), F.col("r.minor").alias("minor"),
         F.col("r.comment").alias("comment"), F.col("r.text._bytes").alias("text_bytes"),
-        F.when(F.col("r.text._deleted").isNotNull() | F.col("r.text").isNull(), F.lit(None).cast("string"))
-         .otherwise(F.coalesce(F.col("r.text._VALUE"), F.lit(""))).alias("text"),
+        revision_text().alias("text"),
         F.lit(None).cast("timestamp").alias("loaded_at"))
     return pages, revs
 
