@@ -825,27 +825,21 @@ def approx_neighbors(vecs: DataFrame, n: int, recall: float = 0.95, bits: int |
     return _rank_neighbors(found.join(full, "id", "left_semi").unionByName(again).unionByName(zero_nb), n)
 
 
-def _valid_vector(v) -> bool:
-    if v is None:
-        return False
-    arr = list(v)
-    return all(x is not None and not (isinstance(x, float) and math.isnan(x)) for x in arr)
-
-
 def all_pairs_checked(vecs: DataFrame, id_col: str = "id", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every unordered pair (id_a < id_b) of a vector table with input checks.
 
     Score is null when either vector is null, holds a null or NaN, or the two
     lengths differ; 0.0 when either vector is all zeros.
     """
-    tagged, _ = self_tasks(vecs, id_col, block_rows)
+    unusable = F.col("vector").isNull() | F.exists("vector", lambda x: x.isNull() | F.isnan(x))
+    checked = vecs.withColumn("length", F.when(unusable, -1).otherwise(F.size("vector")))
+    tagged, _ = self_tasks(checked, id_col, block_rows, also=("length",))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ta, tb, a, b = split_task(pdf)
         ia, ib = a["id"].to_numpy(), b["id"].to_numpy()
         scores = np.full((len(a), len(b)), np.nan)
-        la = np.array([len(v) if _valid_vector(v) else -1 for v in a["vector"]])
-        lb = np.array([len(v) if _valid_vector(v) else -1 for v in b["vector"]])
+        la, lb = a["length"].to_numpy(), b["length"].to_numpy()
         for length in set(la.tolist()) & set(lb.tolist()):
             if length < 0:
                 continue
