@@ -42,26 +42,32 @@ def compose_text(body: F.Column, title: F.Column) -> F.Column:
     return F.concat(F.coalesce(body, F.lit("")), F.lit(" "), F.coalesce(title, F.lit("")))
 
 
+def with_texts(pages: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Pages that have a revision, with ``rev_id``, ``body`` and ``text`` of their latest one."""
+    docs = pages.join(latest_revisions(revisions), "page_id", "inner")
+    return docs.withColumn("text", compose_text(F.col("body"), F.col("title")))
+
+
 def assemble_corpus(pages: DataFrame, revisions: DataFrame,
                     categories: list[str] | None = None) -> DataFrame:
     """Corpus rows without ``doc_id``: latest revision of every exported page."""
     p = distinct_pages(pages)
     if categories is not None:
         p = p.where(F.col("category").isin(list(categories)))
-    docs = p.join(latest_revisions(revisions), "page_id", "inner")
-    return docs.select("page_id", "category", "title", "rev_id", "body",
-                       compose_text(F.col("body"), F.col("title")).alias("text"))
-
-
-def number_corpus(docs: DataFrame) -> DataFrame:
-    """Number documents 0..N-1 by (category, page_id), by code point."""
-    numbered = dense_number(docs, [F.col("category").asc(), F.col("page_id").asc()], "doc_id")
-    return numbered.select(*CORPUS_COLUMNS)
+    return with_texts(p, revisions).select("page_id", "category", "title", "rev_id", "body", "text")
 
 
 def build_corpus(pages: DataFrame, revisions: DataFrame,
                  categories: list[str] | None = None) -> DataFrame:
-    return number_corpus(assemble_corpus(pages, revisions, categories))
+    """The corpus, numbered 0..N-1 by (category, page_id), by code point.
+
+    Only the pages' keys are sorted and numbered. Texts move once, to their pages.
+    """
+    keys = pages if categories is None else pages.where(F.col("category").isin(list(categories)))
+    known = revisions.select("page_id").distinct()
+    numbered = dense_number(distinct_pages(keys).join(known, "page_id", "left_semi"),
+                            [F.col("category").asc(), F.col("page_id").asc()], "doc_id")
+    return with_texts(numbered, revisions).select(*CORPUS_COLUMNS)
 
 
 def export_id_check(pages: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
 """Text normalization: clauses, tokens, stop words, part of speech and lemmas.
 
-Tagging and lemmatizing are lexicon joins rather than per-row library calls:
-every distinct token is tagged and lemmatized once, and the resulting
-token-to-lemma table is joined back onto the token stream.  The lexicons are
-fixed-size lookup tables and are broadcast.
+Tagging and lemmatizing are lexicon joins rather than per-row library calls.
+The lexicons alone tell which tokens can have a lemma other than themselves, so
+that table is made without reading the corpus, and texts are normalized in one
+pass without a shuffle.  The lexicons are fixed-size lookup tables and are
+broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conceptspace.functions.text import clause_array, token_array, without_tail
-from conceptspace.session import broadcast_if_small
+from conceptspace.session import BROADCAST_ROW_LIMIT
 from conceptspace.sources.tables import Lexicons
 
 # Part-of-speech tag to word class, matched exactly on the upper-cased tag.
@@ -126,51 +129,65 @@ def kept_token_stream(docs: DataFrame, stop_words: DataFrame, small: bool = Fals
     return toks.join(stop_list(stop_words, small), "token", "left_anti")
 
 
-def lemma_stream(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
-                 keep: list | None = None, tag_map: dict[str, str] | None = None) -> DataFrame:
-    """(doc_id, tpos, lemma): the lemma of every kept token.
+def inflected_tokens(lex: Lexicons) -> DataFrame:
+    """(token): every token that an exception or a suffix rule can turn into another word.
 
-    Distinct tokens are tagged and lemmatized once; the token-to-lemma table
-    is broadcast when a count proves it small, else joined by shuffle.  When
-    ``keep`` is a list, the token stream and the lemma table are persisted
-    (so the text is tokenized once) and appended to it for the caller to
-    release after use.
+    Rules are applied backwards to the dictionary, so the size depends on the lexicons alone.
     """
-    stream = kept_token_stream(docs, lex.stop_words, lex.is_small("stop_words"))
-    distinct_tokens = stream.select("token").distinct()
-    if keep is not None:
-        # Fill the caches before the lemma plan's branches run concurrently,
-        # so the text is tokenized once rather than once per branch.
-        stream = stream.persist(StorageLevel.MEMORY_AND_DISK)
-        keep.append(stream)
-        stream.count()
-        distinct_tokens = stream.select("token").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        keep.append(distinct_tokens)
-        distinct_tokens.count()
+    rules = join_side(lex.suffix_rules.select("pos", "suffix", F.coalesce("replacement", F.lit("")).alias("replacement")).distinct(),
+                      lex.is_small("suffix_rules"))
+    words = (lex.lemma_dictionary.join(rules, "pos")
+             .where(F.endswith("lemma", "replacement") & (F.char_length("lemma") > F.char_length("replacement"))))
+    stem = F.expr("substring(lemma, 1, char_length(lemma) - char_length(replacement))")
+    return (words.select(F.concat(stem, "suffix").alias("token"))
+            .unionByName(lex.lemma_exceptions.select("token")).distinct())
+
+
+def token_changes(lex: Lexicons, lemmatize_terms: bool = True, tag_map: dict[str, str] | None = None) -> DataFrame:
+    """(token, term) for the tokens that don't stand for themselves; the term of a stop word is null."""
+    stops = lex.stop_words.select(F.col("word").alias("token")).where(F.col("token").isNotNull()).distinct()
+    dropped = stops.select("token", F.lit(None).cast("string").alias("term"))
     if not lemmatize_terms:
-        return stream.select("doc_id", "tpos", F.col("token").alias("lemma"))
-    lemma_map = token_lemmas(distinct_tokens, lex, tag_map).select("token", "lemma")
-    if keep is not None:
-        lemma_map = lemma_map.persist(StorageLevel.MEMORY_AND_DISK)
-        keep.append(lemma_map)
-    return stream.join(broadcast_if_small(lemma_map), "token").select("doc_id", "tpos", "lemma")
+        return dropped
+    lemmas = token_lemmas(inflected_tokens(lex), lex, tag_map).where(F.col("lemma") != F.col("token"))
+    return lemmas.join(stops, "token", "left_anti").select("token", F.col("lemma").alias("term")).unionByName(dropped)
+
+
+def replaced_tokens(changes: pa.Table):
+    """An Arrow function that replaces the tokens of each list by their terms and drops those without one."""
+    def replace(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten()
+        at = pc.index_in(flat, value_set=changes["token"].combine_chunks().cast(flat.type))
+        terms = pc.if_else(at.is_valid(), changes["term"].combine_chunks().cast(flat.type).take(at), flat)
+        before = np.concatenate([[0], np.cumsum(terms.is_valid().to_numpy(zero_copy_only=False))])
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        return pa.ListArray.from_arrays(pa.array(before[ends], pa.int32()), terms.drop_null())
+    return F.arrow_udf(replace, "array<string>")
 
 
 def normalize_documents(docs: DataFrame, lex: Lexicons, lemmatize_terms: bool = True,
-                        keep_columns: tuple[str, ...] = ("category",), keep: list | None = None,
-                        keep_tail: bool = True, tag_map: dict[str, str] | None = None) -> DataFrame:
+                        keep_columns: tuple[str, ...] = ("category",), keep_tail: bool = True,
+                        tag_map: dict[str, str] | None = None) -> DataFrame:
     """(doc_id, *keep_columns, terms): each document's lemmas in text order with repeats.
 
     Documents without any kept token get an empty array.  With
     ``lemmatize_terms=False`` the terms are the kept tokens themselves. Without
     ``keep_tail``, what follows a text's last clause delimiter has no terms.
+    Lexicons too large to send to every task are joined token by token instead.
     """
-    texts = docs if keep_tail else docs.withColumn("text", without_tail(F.col("text")))
-    stream = lemma_stream(texts, lex, lemmatize_terms, keep, tag_map)
-    grouped = (stream.groupBy("doc_id")
-               .agg(F.array_sort(F.collect_list(F.struct("tpos", "lemma"))).alias("seq"))
-               .select("doc_id", F.col("seq.lemma").alias("terms")))
-    base = docs.select("doc_id", *keep_columns)
-    out = base.join(grouped, "doc_id", "left")
-    return out.select("doc_id", *keep_columns,
-                      F.coalesce(F.col("terms"), F.array().cast("array<string>")).alias("terms"))
+    text = F.col("text") if keep_tail else without_tail(F.col("text"))
+    tokens = docs.select("doc_id", *keep_columns, token_array(text).alias("terms"))
+    key = (lemmatize_terms, tag_map and tuple(sorted(tag_map.items())))
+    if key not in lex.changes:
+        found = token_changes(lex, lemmatize_terms, tag_map).limit(BROADCAST_ROW_LIMIT + 1).toArrow()
+        lex.changes[key] = found if found.num_rows <= BROADCAST_ROW_LIMIT else None
+    if lex.changes[key] is not None:
+        return tokens.withColumn("terms", replaced_tokens(lex.changes[key])("terms"))
+    placed = tokens.select("doc_id", F.posexplode("terms").alias("at", "token"))
+    changes = token_changes(lex, lemmatize_terms, tag_map).withColumn("changed", F.lit(True))
+    terms = (placed.join(changes, "token", "left")
+             .select("doc_id", "at", F.when(F.col("changed"), F.col("term")).otherwise(F.col("token")).alias("term"))
+             .where(F.col("term").isNotNull())
+             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "term")))["term"].alias("terms")))
+    return (tokens.drop("terms").join(terms, "doc_id", "left")
+            .withColumn("terms", F.coalesce("terms", F.array().cast("array<string>"))))

@@ -23,7 +23,7 @@ from conceptspace.model import ConceptModel
 from conceptspace.operators.corpus import build_corpus, compose_text
 from conceptspace.operators.normalize import normalize_documents
 from conceptspace.operators.weighting import term_counts
-from conceptspace.session import checkpoint_root, file_system, path_exists, rename_path, ship_package
+from conceptspace.session import checkpoint_root, file_system, path_exists, rename_path, ship_package, spread
 from conceptspace.sources.tables import Lexicons, read_table, table_path
 
 _OPEN: dict[tuple, "Study"] = {}
@@ -70,11 +70,6 @@ def _input_signature(spark: SparkSession, data_dir: str, names: list[str]) -> st
     return h.hexdigest()[:16]
 
 
-def release(frames: list) -> None:
-    for df in frames:
-        df.unpersist()
-
-
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a finished copy is there; return the stored table."""
     spark = df.sparkSession
@@ -167,11 +162,9 @@ class Study:
     def normalized(self) -> DataFrame:
         """(doc_id, category, terms)."""
         if "normalized" not in self._cache:
-            keep: list = []
-            norm = normalize_documents(self.corpus().select("doc_id", "category", "text"), self.lexicons(),
-                                       keep=keep, **self.term_rules())
+            norm = normalize_documents(spread(self.corpus().select("doc_id", "category", "text")), self.lexicons(),
+                                       **self.term_rules())
             self._cache["normalized"] = write_once(norm, f"{self.store}/normalized")
-            release(keep)
         return self._cache["normalized"]
 
     def term_rules(self) -> dict:

@@ -65,6 +65,8 @@ class Lexicons:
         self.suffix_rules = suffix_rules
         self.lemma_dictionary = lemma_dictionary
         self._small: dict[str, bool] = {}
+        #: Tokens that the lexicons drop or replace, kept by ``normalize_documents`` per settings.
+        self.changes: dict = {}
 
     def is_small(self, name: str) -> bool:
         """Whether a count (taken once per table) proves the table small enough to broadcast."""

@@ -1,5 +1,7 @@
 """Clause splitting, tokenizing, lexicon tagging and lemmatizing, markup removal."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,11 +91,27 @@ def test_tags_and_classes(spark, lex):
     assert got == {"running": ("VBG", "n"), "fast": ("JJ", "a"), "xyzzy": ("NN", "n"), "polluted": ("VBD", "v")}
 
 
-def test_lemmatized_sentence(spark, lex):
-    df = spark.createDataFrame([(1, "The cities, mice and polluted running xyzzy."), (2, "of the")],
+@pytest.mark.parametrize("limit", [2_000_000, 0])
+def test_lemmatized_sentence(spark, lex, monkeypatch, limit):
+    """Also where the lexicons are too large to send to every task."""
+    monkeypatch.setattr(N, "BROADCAST_ROW_LIMIT", limit)
+    monkeypatch.setattr(lex, "changes", {})
+    df = spark.createDataFrame([(1, "The cities, mice and polluted running xyzzy."), (2, "of the"), (3, None), (4, "Cities cities of mice")],
                                "doc_id bigint, text string")
-    got = {r["doc_id"]: r["terms"] for r in N.normalize_documents(df, lex, keep_columns=()).collect()}
-    assert got == {1: ["city", "mouse", "pollute", "running", "xyzzy"], 2: []}
+    found = N.normalize_documents(df, lex, keep_columns=())
+    assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == (limit == 0)
+    assert {r["doc_id"]: r["terms"] for r in found.collect()} == {
+        1: ["city", "mouse", "pollute", "running", "xyzzy"], 2: [], 3: [], 4: ["city", "city", "mouse"]}
+
+
+def test_lexicons_name_every_token_with_another_lemma(spark, data_root):
+    lex = Lexicons.read(spark, os.path.join(data_root, "odd"))
+    endings = [r.suffix for r in lex.suffix_rules.collect()]
+    words = {r.lemma for r in lex.lemma_dictionary.collect()} | {r.token for r in lex.lemma_exceptions.collect()}
+    tokens = {w[:n] + e for w in words for n in range(max(1, len(w) - 3), len(w) + 1) for e in ["", *endings]}
+    lemmas = N.token_lemmas(spark.createDataFrame([(t,) for t in tokens], "token string"), lex)
+    changed = {r.token for r in lemmas.where("lemma != token").collect()}
+    assert changed and changed <= {r.token for r in N.inflected_tokens(lex).collect()}
 
 
 def test_lemma_rules_prefer_shortest(spark, lex):
