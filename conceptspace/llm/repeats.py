@@ -1,11 +1,9 @@
 """Remove passages that repeat across documents, found by a suffix order of the collection.
 
 Two strings of ``match`` bytes are equal if they share a prefix of that length in
-the sorted list of all suffixes. That list is built column by column: each round puts
-one more symbol in front of every string and updates the Burrows-Wheeler
-transform and the common prefixes of the whole collection, which lie in a file
-that is read and written anew from start to end. The number of rounds is the
-length of the longest string, so whole documents would take too many. They are cut first:
+the sorted list of all suffixes. Suffixes are sorted by doubling: once they are in order by some number
+of symbols, two such ranks give their order by twice as many. Whole documents would take many rounds and
+much memory, so they are cut first:
 
 1. Every window of ``match`` bytes is named by the least hash of the short grams in
    it. Equal windows have equal names, and neighbours mostly share theirs.
@@ -40,6 +38,7 @@ AT_ONCE = 1 << 16       # bytes of text looked at together
 NAMES_AT_ONCE = 1 << 21  # names that a task gathers before it passes them on
 COMMON = 1 << 15        # documents with a name from which its stretches would fill a bucket
 COUNTED = 1 << 10       # one document of so many is counted to find such names
+ORDERED = 1 << 16       # bytes of strings that are put into one suffix order
 FACTORS = np.random.default_rng(11).integers(1 << 62, size=(8,), dtype=np.uint64) | np.uint64(1)
 BYTE_CODES = np.random.default_rng(12).integers(1 << 62, size=(256,), dtype=np.uint64)
 
@@ -131,74 +130,91 @@ def split_by(keys: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:
         yield int(keys[a]), *[x[a:b] for x in arrays]
 
 
+def pair_order(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Places of two lists of numbers sorted by the first, then the second, then the place.
+
+    A number and a place must fit into 64 bits together: sorting plain numbers is many times faster than sorting places.
+    """
+    bits = np.uint64(len(first).bit_length())
+    place, low = np.arange(len(first), dtype=np.uint64), (np.uint64(1) << bits) - np.uint64(1)
+    order = (np.sort(second.astype(np.uint64) << bits | place) & low).astype(np.int64)
+    return order[(np.sort(first[order].astype(np.uint64) << bits | place) & low).astype(np.int64)]
+
+
 def suffix_order(strings: list[bytes], folder: Path) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform and common prefixes of all suffixes of some short strings.
 
     Symbols are bytes plus 1, 0 stands before a string's start (valid UTF-8 has no byte 255). The first
-    ``len(strings)`` suffixes are the empty ones, in the order of the strings. In the files a suffix is a
-    16-bit number: above, the prefix that it shares with the suffix before it, below, the symbol in front of it.
+    ``len(strings)`` suffixes are the empty ones, in the order of the strings. Suffixes are sorted by a few symbols first,
+    then by twice as many each time. ``folder`` keeps their ranks at each of these depths until the common prefixes are read.
+    """
+    lengths = np.array([len(s) for s in strings])
+    text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)  # each string ends with a 0
+    end = np.repeat(np.cumsum(lengths + 1) - 1, lengths + 1).astype(np.int32)
+    place = np.arange(len(text), dtype=np.int32)
+    width = (64 - len(text).bit_length()) // 8  # symbols sorted as one number
+    word = np.zeros(len(text), np.uint64)
+    for k in range(width):
+        word = word << np.uint64(8) | text[np.minimum(place + k, end)]
+    first, depth, depths = word, width, []
+    while True:
+        second = first[np.minimum(place + depth, end)]
+        order = pair_order(first, second)
+        depth *= 2
+        if depth >= lengths.max():
+            break
+        a, b = first[order], second[order]
+        rank = np.zeros(len(text), np.int32)
+        rank[order[1:]] = np.cumsum((a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+        rank.tofile(folder / str(depth))
+        depths.append(depth)
+        first = rank
+    order = order.astype(np.int32)
+    stop = end[order]
+    low, high = order[:-1].copy(), order[1:].copy()
+    for depth in reversed(depths):
+        rank = np.fromfile(folder / str(depth), np.int32)
+        for _ in range(2 if depth == depths[-1] else 1):
+            same = np.int32(depth) * (rank[low] == rank[high])
+            low, high = np.minimum(low + same, stop[:-1]), np.minimum(high + same, stop[1:])
+    for _ in range(2):
+        other = word[low] ^ word[high]
+        same = sum((other >> np.uint64(8 * k) == 0).astype(np.int32) for k in range(width))
+        low, high = np.minimum(low + same, stop[:-1]), np.minimum(high + same, stop[1:])
+    common = np.append(0, np.minimum(low - order[:-1], high - order[1:]))
+    return text[order - 1], common.astype(np.uint8)
+
+
+def first_owners(strings: list[bytes], owners: np.ndarray, match: int) -> np.ndarray:
+    """For every window of ``match`` bytes, string by string, the smallest owner of a string that holds it.
+
+    The windows of a string must share a name. Equal windows do, so strings are ordered in groups of names, small enough
+    for a processor's cache.
     """
-    n, lengths = len(strings), np.array([len(s) for s in strings])
-    text = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + np.uint16(1)
-    ends = np.cumsum(lengths)
-    source, target = folder / "suffixes", folder / "next"
-    np.where(lengths > 0, text[np.maximum(ends - 1, 0)], 0).astype(np.uint16).tofile(source)
-    live = np.flatnonzero(lengths > 0)
-    rank = live.copy()  # of each live string's longest suffix so far
-    for size in range(1, int(lengths.max(initial=0)) + 1):
-        known = np.fromfile(source, np.uint16)
-        before = known.astype(np.uint8)
-        # A suffix with its symbol in front comes after all smaller symbols, then in the order it had
-        order = np.argsort(before, kind="stable")
-        ended = int(np.searchsorted(before[order[:n]], 1))
-        latest, owner = np.zeros(len(before), bool), np.empty(len(before), np.int32)
-        latest[rank], owner[rank] = True, live
-        new = np.flatnonzero(latest.take(order))
-        live, new = owner[order[new]], new + (n - ended)  # places in the longer list, which begins with the empty suffixes
-        symbol = np.where(lengths[live] > size, text[np.maximum(ends[live] - size - 1, 0)], 0).astype(np.uint16)
-        after, old = np.empty(len(known) + len(new), np.uint16), np.ones(len(known) + len(new), bool)
-        old[new] = False
-        after[old], after[new] = known, symbol
-        # Only the new suffixes and those right behind them have a new neighbour
-        changed = np.concatenate([new, new[np.append(np.diff(new) > 1, new[-1:] + 1 < len(after))] + 1])
-        after[changed] &= 255
-        changed = changed[changed > n]
-        low, high = order[changed - n + ended - 1], order[changed - n + ended]
-        same = before[low] == before[high]
-        if same.any():
-            # the least number of a stretch has the shortest prefix above; from the back, so that gaps between stretches cost nothing
-            spans = np.stack([low[same] + 1, high[same] + 1], 1)[::-1].ravel()
-            least = np.minimum.reduceat(np.append(known, np.uint16(0)), spans)[::2] >> 8
-            after[changed[same][::-1]] |= (least + np.uint16(1)) << 8
-        after.tofile(target)
-        source, target = target, source
-        more = symbol > 0
-        live, rank = live[more], new[more]
-    known = np.fromfile(source, np.uint16)
-    return known.astype(np.uint8), (known >> 8).astype(np.uint8)
-
-
-def first_owners(strings: list[bytes], owners: np.ndarray, match: int) -> list[np.ndarray]:
-    """For every window of ``match`` bytes of each string, the smallest owner of a string that holds it."""
+    lengths = np.array([len(s) for s in strings])
+    windows = lengths - match + 1
+    begin = np.cumsum(windows) - windows
+    out = np.zeros(windows.sum(), np.int64)
+    which, name, _, _ = stretches(strings, match)
+    groups = np.uint64(-(-int(lengths.sum()) // ORDERED))
+    mixed = (name * FACTORS[0]) >> np.uint64(32)
     with tempfile.TemporaryDirectory() as folder:
-        transform, common = suffix_order(strings, Path(folder))
-    n, lengths = len(strings), np.array([len(s) for s in strings])
-    step = np.empty(len(transform), np.int64)  # from a suffix to the one with its symbol in front
-    order = np.argsort(transform, kind="stable")
-    step[order] = np.arange(len(order)) - np.count_nonzero(transform == 0) + n
-    group = np.cumsum(common < match)
-    first = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    out = [np.zeros(max(0, k - match + 1), np.int64) for k in lengths]
-    live, rank, seen = np.arange(n), np.arange(n), []
-    for size in range(1, int(lengths.max()) + 1):
-        more = lengths[live] >= size
-        live, rank = live[more], step[rank[more]]
-        if size >= match:
-            np.minimum.at(first, group[rank], owners[live])
-            seen.append((size, live, group[rank]))
-    for size, live, groups in seen:
-        for i, at, owner in zip(live.tolist(), (lengths[live] - size).tolist(), first[groups].tolist()):
-            out[i][at] = owner
+        for _, own in split_by((mixed % groups).astype(np.int64), which):
+            transform, common = suffix_order([strings[i] for i in own], Path(folder))
+            step = np.empty(len(transform), np.int64)  # from a suffix to the one with its symbol in front
+            order = np.argsort(transform, kind="stable")
+            step[order] = np.arange(len(order)) - np.count_nonzero(transform == 0) + len(own)
+            alike = np.cumsum(common < match)
+            first = np.full(alike[-1] + 1, np.iinfo(np.int64).max)
+            live, rank, seen = own, np.arange(len(own)), []
+            for size in range(1, int(lengths[own].max()) + 1):
+                more = lengths[live] >= size
+                live, rank = live[more], step[rank[more]]
+                if size >= match:
+                    seen.append((begin[live] + lengths[live] - size, alike[rank], owners[live]))
+            at, group, owner = (np.concatenate(x) for x in zip(*seen))
+            np.minimum.at(first, group, owner)
+            out[at] = first[group]
     return out
 
 
@@ -353,9 +369,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             smallest = np.full(len(number), np.iinfo(np.int64).max)
             np.minimum.at(smallest, which, own)
             # Different strings of one window each have nothing in common
-            firsts = first_owners(list(number), smallest, match) if length.max() > match else smallest[:, None]
-            begin = np.cumsum([0, *map(len, firsts)])
-            flat = np.concatenate(firsts)
+            flat = first_owners(list(number), smallest, match) if length.max() > match else smallest
+            begin = np.cumsum([0, *(len(s) - match + 1 for s in number)])
             n = length - match + 1
             row = np.repeat(np.arange(len(own)), n)
             window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)

@@ -99,6 +99,26 @@ def test_suffix_order_is_sorted(tmp_path):
     assert common.tolist() == [0, *[prefix(a[0], b[0]) for a, b in zip(suffixes, suffixes[1:])]]
 
 
+def test_windows_are_compared_in_small_groups(monkeypatch):
+    """However many strings there are, each suffix order takes a few; every window still finds its first owner."""
+    rng, match, sizes, order = random.Random(4), 50, [], repeats.suffix_order
+    monkeypatch.setattr(repeats, "ORDERED", 4000, raising=False)
+    monkeypatch.setattr(repeats, "suffix_order", lambda strings, folder: sizes.append(sum(map(len, strings))) or order(strings, folder))
+    passages = [bytes(rng.choices(b"abcd", k=200)) for _ in range(20)]
+    texts = [passages[i % 20][rng.randint(0, 60):rng.randint(120, 200)] for i in range(200)]
+    which, _, at, n = repeats.stretches(texts, match)
+    held = {}
+    for i, a, k in zip(which.tolist(), at.tolist(), n.tolist()):
+        held.setdefault(texts[i][a:a + k + match - 1], i)
+    first = {}
+    for s, i in held.items():
+        for p in range(len(s) - match + 1):
+            first[s[p:p + match]] = min(i, first.get(s[p:p + match], i))
+    found = repeats.first_owners(list(held), np.array(list(held.values())), match)
+    assert found.tolist() == [first[s[p:p + match]] for s in held for p in range(len(s) - match + 1)]
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
 def test_mix_meets_targets(docs, empty):
     placed, segments = mixing.mix(docs, block=16)
     rows = mixing.words_taken(placed, segments).join(placed.select("source_no", F.col("source_no").alias("s")).distinct(), "source_no").collect()
