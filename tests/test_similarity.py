@@ -5,8 +5,10 @@ The vector sets include zero vectors, exact copies and negative scores.
 """
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +251,37 @@ def test_top_pairs_skip_blocks(spark, monkeypatch, ascending):
         found = sim.top_pairs(vecs, n, ascending, block_rows=20).orderBy("rank").collect()
         assert [(r.id_a, r.id_b) for r in found] == [(i, j) for _, i, j in expect[:n]]
         assert sum(compared) < 0.5 * 30 * 31 / 2
+
+
+def test_best_columns_are_those_of_a_full_sort():
+    rng = np.random.default_rng(6)
+    for columns in (3, 40, 5000):
+        s = np.round(rng.standard_normal((30, columns)), 2)  # many ties
+        s[rng.random(s.shape) < 0.1] = -np.inf
+        row, column = sim.best_columns(s, 7, 6)
+        for i in range(len(s)):
+            wanted = [c for c in np.argsort(-s[i], kind="stable")[:7] if s[i, c] > -np.inf]
+            assert column[row == i].tolist() == wanted
+
+
+def test_neighbour_search_holds_few_scores_at_once():
+    rng = np.random.default_rng(7)
+    rows = lambda n: pd.DataFrame({"id": np.arange(n), "vector": list(rng.standard_normal((n, 4)))})
+    a, b = rows(1000), rows(30_000)
+    tracemalloc.start()
+    try:
+        assert len(sim._chunked_row_top(a, b, 10, True)) == 10_000
+        assert tracemalloc.get_traced_memory()[1] < 60e6  # all scores would be 240 MB
+    finally:
+        tracemalloc.stop()
+
+
+def test_top_pairs_hold_few_scores_at_once():
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"id": np.arange(8000), "vector": list(rng.standard_normal((8000, 4))), "blk": np.repeat([0, 1], 4000), "ta": 0, "tb": 1})
+    tracemalloc.start()
+    try:
+        assert len(sim._chunked_top(pdf, 20, False)) == 20
+        assert tracemalloc.get_traced_memory()[1] < 140e6  # all scores would be 128 MB, with two ids each 384 MB
+    finally:
+        tracemalloc.stop()
