@@ -285,3 +285,18 @@ def test_top_pairs_hold_few_scores_at_once():
         assert tracemalloc.get_traced_memory()[1] < 140e6  # all scores would be 128 MB, with two ids each 384 MB
     finally:
         tracemalloc.stop()
+
+
+def test_rows_of_groups_go_to_few_tasks(spark, monkeypatch):
+    """Copies of a row grow with the blocks of all other groups, so larger corpora need larger blocks."""
+    monkeypatch.setattr(sim, "MIN_BLOCK_ROWS", 4)
+    monkeypatch.setattr(sim, "MAX_BLOCK_ROWS", 4)
+    from pyspark.sql.group import GroupedData
+    sent, apply = [], GroupedData.applyInPandas
+    monkeypatch.setattr(GroupedData, "applyInPandas", lambda self, func, schema: sent.append(self._df.count()) or apply(self, func, schema))
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(3).tolist(), "ab"[i % 2]) for i in range(400)]
+    found = sim.group_top_pairs(spark.createDataFrame(rows, "id long, vector array<double>, grp string"), 5).collect()
+    unit = np.array([r[1] for r in rows]) / np.linalg.norm([r[1] for r in rows], axis=1)[:, None]
+    assert np.allclose(sorted(r.score for r in found), np.sort((unit[::2] @ unit[1::2].T).ravel())[-5:])
+    assert sent[0] <= 400 * sim.STRIPS
