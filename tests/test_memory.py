@@ -1,8 +1,24 @@
 """Steps that tasks run on many rows at once keep only a part of them in memory in full."""
 
+import tracemalloc
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from conceptspace.operators import normalize
+from conceptspace.operators import factorize, normalize
+
+
+def test_fit_makes_few_rows_dense_together():
+    rng = np.random.default_rng(0)
+    rows = pd.DataFrame({"term_ids": list(rng.integers(0, 50, (20_000, 1)) + np.arange(0, 1000, 50)), "weights": list(rng.random((20_000, 20)))})
+    tracemalloc.start()
+    r, frob2 = factorize.r_of_rows([rows], 1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000  # all rows would take 160 MB, and their QR several times that
+    weights = np.vstack(rows["weights"])
+    assert np.isclose(frob2, (weights**2).sum()) and np.isclose((r**2).sum(), frob2)
 
 
 def test_replacing_tokens_holds_little_beside_the_texts():
