@@ -264,6 +264,30 @@ def test_best_columns_are_those_of_a_full_sort():
             assert column[row == i].tolist() == wanted
 
 
+@pytest.mark.parametrize("n", [4, 40])
+def test_blocks_compare_each_pair_once_for_both_sides(monkeypatch, n):
+    """Small tiles, so that the best partners come from several; with copies, zero vectors and ids in both blocks."""
+    monkeypatch.setattr(sim, "TILE_ROWS", 16)
+    rng = np.random.default_rng(12)
+    x = rng.integers(-2, 3, (150, 3)).astype(float)
+    x[rng.random(150) < 0.2] = x[0]
+    x[rng.random(150) < 0.2] = 0
+    ids = rng.permutation(150)
+    part = lambda some: pd.DataFrame({"id": ids[some], "vector": list(x[some])}).sort_values("id")
+    a, b = part(slice(0, 90)), part(slice(70, 150))
+    multiplied, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda p, q, **out: multiplied.append(len(p) * q.shape[1]) or matmul(p, q, **out))
+    found = sim._tiled_top(a, b, n, True, True)
+    assert sum(multiplied) == 90 * 80
+    unit = dict(zip(ids, sim.unit_rows(list(x))))
+    expect = []
+    for own, others in ((a, b), (b, a)):
+        for i in own["id"]:
+            best = sorted((-round(float(unit[i] @ unit[j]), 9) + 0.0, j) for j in others["id"] if j != i)[:n]
+            expect += [(i, j, -score) for score, j in best]
+    assert sorted(zip(found["id"], found["neighbor_id"], found["score"].round(9))) == sorted(expect)
+
+
 def test_neighbour_search_holds_few_scores_at_once():
     rng = np.random.default_rng(7)
     rows = lambda n: pd.DataFrame({"id": np.arange(n), "vector": list(rng.standard_normal((n, 4)))})
