@@ -324,3 +324,21 @@ def test_rows_of_groups_go_to_few_tasks(spark, monkeypatch):
     unit = np.array([r[1] for r in rows]) / np.linalg.norm([r[1] for r in rows], axis=1)[:, None]
     assert np.allclose(sorted(r.score for r in found), np.sort((unit[::2] @ unit[1::2].T).ravel())[-5:])
     assert sent[0] <= 400 * sim.STRIPS
+
+
+def test_joined_rows_are_copied_to_few_tasks(spark, monkeypatch):
+    copies = []
+    tasks = sim.self_tasks
+
+    def counted(*args, **more):
+        tagged, blocks = tasks(*args, **more)
+        copies.append(blocks)
+        return tagged, blocks
+
+    monkeypatch.setattr(sim, "self_tasks", counted)
+    monkeypatch.setattr(sim, "SCORES_AT_ONCE", 1 << 12)
+    df = spark.range(1500).selectExpr("id", "array(float(id % 7), float(id % 3 - 1)) as vector")
+    found = sim.all_pairs_checked(df).selectExpr("count(*)", "count_if(id_a < id_b)", "count(score)", "count(distinct id_a * 1500 + id_b)").first()
+    assert list(found) == [1500 * 1499 // 2] * 4
+    sim.all_pairs_checked(spark.range(60_000).selectExpr("id", "array(1.0D) as vector"))
+    assert copies == [3, 8]
