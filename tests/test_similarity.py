@@ -342,3 +342,8 @@ def test_joined_rows_are_copied_to_few_tasks(spark, monkeypatch):
     assert list(found) == [1500 * 1499 // 2] * 4
     sim.all_pairs_checked(spark.range(60_000).selectExpr("id", "array(1.0D) as vector"))
     assert copies == [3, 8]
+
+
+def test_rows_of_a_bucket_are_not_copied(spark):
+    rows = spark.range(5000).selectExpr("id", "array(1.0D) as vector", "'a' as grp")
+    assert sim._grouped_self_tasks(rows, None).count() == 5000
