@@ -44,3 +44,10 @@ def test_replaced_tokens_are_the_same_in_any_pieces(monkeypatch):
         assert found.to_pylist() == [["x"], [], [], [], ["c", "x", "c", "d"], ["x"], []]
         assert normalize.replace_tokens(lists.slice(4), pa.array(["a", "b"]), pa.array(["x", None])).to_pylist() == [["c", "x", "c", "d"], ["x"], []]
     assert normalize.replace_tokens(lists.slice(0, 0), pa.array(["a"]), pa.array(["x"])).to_pylist() == []
+
+
+def test_normalized_texts_leave_a_task_in_pieces(monkeypatch):
+    monkeypatch.setattr(normalize, "TOKENS_AT_ONCE", 10)
+    batch = pa.record_batch([pa.array(range(20)), pa.array([["a", "b", "c"]] * 20)], ["doc_id", "terms"])
+    parts = list(normalize.replaced_tokens(pa.table({"token": ["a", "b"], "term": ["x", None]}))([batch]))
+    assert len(parts) > 4 and pa.Table.from_batches(parts).to_pydict() == {"doc_id": list(range(20)), "terms": [["x", "c"]] * 20}
