@@ -26,7 +26,7 @@ from conceptspace.operators.similarity import RANK_DECIMALS, unit_rows
 from conceptspace.operators.weighting import sparse_rows, term_counts
 from conceptspace.plans.relation_queries import utc_year, yearly_texts
 from conceptspace.plans.study import Study, write_once
-from conceptspace.session import broadcast_if_small, checkpoint_root, path_exists
+from conceptspace.session import broadcast_if_small, checkpoint_root, path_exists, small_table
 
 
 # -- markup ------------------------------------------------------------------------------
@@ -110,7 +110,7 @@ def hidden_connections(spark: SparkSession, data_dir: str, n: int = 200, links:
         linking = [x for x in np.argsort(-strength, kind="stable")[:links].tolist() if strength[x] > 0]
         found = [(names[x], float(strength[x])) for x in linking] or [(None, None)]
         out += [(rank, names[i], names[j], float(score[i, j]), place, *link) for place, link in enumerate(found, 1)]
-    return spark.createDataFrame(out, "rank int, term_a string, term_b string, score double, link_rank int, link string, strength double")
+    return small_table(spark, out, "rank int, term_a string, term_b string, score double, link_rank int, link string, strength double")
 
 
 # -- topics ------------------------------------------------------------------------------
@@ -136,7 +136,7 @@ def group_by_direction(docs: DataFrame, model: ConceptModel, topics: int, n_word
         centre = t["centre"].toArray()
         words = np.argsort(-np.round(model.v @ centre, RANK_DECIMALS), kind="stable")[:n_words]
         rows.append((int(t["found"]), topic, ", ".join(names[i] for i in words), (centre / (np.linalg.norm(centre) or 1.0)).tolist()))
-    about = F.broadcast(spark.createDataFrame(rows, "found int, topic int, label string, centre array<double>"))
+    about = F.broadcast(small_table(spark, rows, "found int, topic int, label string, centre array<double>"))
     return grouped.join(about, "found").select("doc_id", "title", "category", "topic", "label",
                                                dot(vector_to_array("vector"), F.col("centre")).alias("score"))
 
@@ -203,7 +203,7 @@ def model_aging(spark: SparkSession, data_dir: str) -> DataFrame:
              .checkpoint())
     vocabularies = yearly_vocabularies(stats, n_docs, st.settings.m)
     known = {term: i for i, term in enumerate(sorted(set(vocabularies["term"])))}
-    ids = F.broadcast(spark.createDataFrame(list(known.items()), "term string, term_id int"))
+    ids = F.broadcast(small_table(spark, list(known.items()), "term string, term_id int"))
     rows = sparse_rows(counts.join(ids, "term"), "tf").join(spans, "doc_id").checkpoint()
 
     models: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -242,12 +242,12 @@ def model_aging(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("model_year", "since", "until").agg(F.sum("kept").alias("kept"), F.sum("whole").alias("whole"))
               .select("model_year", "kept", "whole", standing).groupBy("model_year", "year").agg(F.sum("kept"), F.sum("whole")))
     energy = {(r[0], r[1]): r[2] / r[3] for r in judged.collect() if r[3]}  # one row per pair of years
-    vocabulary = F.broadcast(spark.createDataFrame(vocabularies[["year", "term"]].rename(columns={"year": "model_year"}), "model_year int, term string"))
+    vocabulary = F.broadcast(small_table(spark, vocabularies[["year", "term"]].rename(columns={"year": "model_year"}), "model_year int, term string"))
     covered = {(r[0], r[1]): r[2] for r in stats.join(vocabulary, "term").groupBy("model_year", "year").agg(F.sum("total_count")).collect()}
     total = {r[0]: r[1] for r in stats.groupBy("year").agg(F.sum("total_count")).collect()}
     out = [(a, b, n_docs[b], covered.get((a, b), 0) / total[b] if total.get(b) else None, energy.get((a, b)))
            for a in sorted(n_docs) for b in sorted(n_docs) if a <= b]
-    return spark.createDataFrame(out, "model_year int, corpus_year int, documents long, term_share double, energy_share double")
+    return small_table(spark, out, "model_year int, corpus_year int, documents long, term_share double, energy_share double")
 
 
 # -- editors -----------------------------------------------------------------------------

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from conceptspace.operators import factorize, normalize
+from conceptspace.session import small_table
 
 
 def test_fit_makes_few_rows_dense_together():
@@ -46,6 +47,13 @@ def test_replaced_tokens_are_the_same_in_any_pieces(monkeypatch):
     assert normalize.replace_tokens(lists.slice(0, 0), pa.array(["a"]), pa.array(["x"])).to_pylist() == []
 
 
+def test_tables_from_the_driver_need_no_python_workers(spark):
+    found = small_table(spark, [(1, "a", [1.0, 2.0]), (2, None, [])], "id int, name string, vector array<double>")
+    assert [tuple(r) for r in found.collect()] == [(1, "a", [1.0, 2.0]), (2, None, [])]
+    assert "LocalTableScan" in found._jdf.queryExecution().executedPlan().toString()
+    assert small_table(spark, [], "id int, vector array<double>").collect() == []
+
+
 def test_normalized_texts_leave_a_task_in_pieces(monkeypatch):
     monkeypatch.setattr(normalize, "TOKENS_AT_ONCE", 10)
     batch = pa.record_batch([pa.array(range(20)), pa.array([["a", "b", "c"]] * 20)], ["doc_id", "terms"])
